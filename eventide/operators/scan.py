@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 # Session setting that overrides the bucket size (rows per scan bucket).
-ROWS_PER_BUCKET_CONF = "eventide.scan.rowsPerBucket"
+ROWS_PER_BUCKET_CONF = "spark.eventide.scan.rowsPerBucket"
 
 _KEY = "__scan_key"
 _BUCKET = "__scan_bucket"
