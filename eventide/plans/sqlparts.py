@@ -22,3 +22,34 @@ EDIT_WM = (
     "SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     " - INTERVAL 10 MINUTE AS wm FROM edit_events"
 )
+
+
+# Decoded view of a topic dump: ``j`` is the value text when it holds one JSON object.
+def topic_json(table: str) -> str:
+    return (f"SELECT *, CASE WHEN value IS NOT NULL AND json_valid(decode(value)) "
+            f"AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS j FROM {table}")
+
+
+def jint(path: str, j: str = "j") -> str:
+    """Integer at a JSON path (64-bit), else NULL."""
+    return (f"CASE WHEN json_type({j}, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract({j}, '{path}') AS BIGINT) END")
+
+
+def jstr(path: str, j: str = "j") -> str:
+    return f"CASE WHEN json_type({j}, '{path}') = 'VARCHAR' THEN json_extract_string({j}, '{path}') END"
+
+
+def jnum(path: str, j: str = "j") -> str:
+    return (f"CASE WHEN json_type({j}, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN json_extract({j}, '{path}')::DOUBLE END")
+
+
+# Metric messages decoded; ``valid`` marks a non-empty string name and an integer timestamp.
+METRICS = f"""
+m0 AS ({topic_json('metric_messages')}),
+m1 AS (SELECT *, {jstr('$.name')} AS name, {jint('$.timestamp')} AS event_ms,
+              {jstr('$.tags.host_ip')} AS host_ip, {jstr('$.tags.cluster')} AS cluster,
+              {jnum('$.fields.used_percent')} AS used_percent FROM m0),
+metrics AS (SELECT *, (name IS NOT NULL AND name <> '' AND event_ms IS NOT NULL) AS valid FROM m1)
+"""
