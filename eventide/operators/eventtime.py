@@ -103,3 +103,58 @@ def window_end_of(ts: Column, size_us: int) -> Column:
 def rank_within(keys: list[str], order: list[Column]) -> Column:
     """1-based rank in ``order`` within ``keys`` (for small per-window groups)."""
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+
+
+def merged_partition_watermark(valid: DataFrame, partitions: DataFrame, delay_ms: int,
+                               rows_per_bucket: int | None = None) -> DataFrame:
+    """Per-partition watermarks merged by minimum, as each message arrives.
+
+    ``valid`` holds ``timestamp, partition, offset, event_ms`` (arrival order is
+    timestamp, partition, offset); ``partitions`` lists every partition of the
+    topic.  A partition's watermark is the largest ``event_ms`` of its earlier
+    messages minus ``delay_ms``; the topic watermark is the minimum over all
+    partitions, null while any of them has none.
+
+    Buckets of arrival time are processed in parallel.  Each bucket receives
+    the per-partition maxima of all earlier buckets (one row per partition)
+    and walks its own rows in order; the carried state is one value per
+    partition, never the rows themselves.
+    """
+    import pandas as pd
+
+    n_partitions = partitions.select("partition").distinct().count()  # topic partition count
+    kwargs = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
+    bucket = range_buckets(valid, F.unix_micros("timestamp"), **kwargs)
+    rows = valid.select(F.unix_micros("timestamp").alias("t"), "partition", "offset", "event_ms",
+                        bucket.alias("b"))
+    per_bucket = rows.groupBy("b", "partition").agg(F.max("event_ms").alias("m"))
+    by_partition = Window.partitionBy("partition").orderBy("b")
+    last_bucket = per_bucket.agg(F.max("b")).scalar()
+    upto = (per_bucket
+            .withColumn("upto", F.max("m").over(by_partition.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("until", F.coalesce(F.lead("b").over(by_partition), last_bucket)))
+    # The maximum up to bucket b is the carry of buckets b+1 .. next bucket with that partition.
+    carry = upto.where(F.col("b") < F.col("until")).select(
+        F.explode(F.sequence(F.col("b") + 1, F.col("until"))).alias("b"), "partition",
+        F.col("upto").alias("carry"))
+
+    def walk(frame: pd.DataFrame, carried: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values(["t", "partition", "offset"], kind="mergesort")
+        state = dict(zip(carried["partition"].tolist(), carried["carry"].tolist()))
+        low = min(state.values()) if len(state) == n_partitions else None
+        wms, lates = [], []
+        for p, e in zip(frame["partition"].tolist(), frame["event_ms"].tolist()):
+            wm = None if low is None else low - delay_ms
+            wms.append(wm)
+            lates.append(wm is not None and e <= wm)
+            old = state.get(p)
+            if old is None or e > old:
+                state[p] = e
+                if len(state) == n_partitions and (low is None or old is None or old == low):
+                    low = min(state.values())
+        return pd.DataFrame({"partition": frame["partition"].astype("int32"), "offset": frame["offset"],
+                             "event_ms": frame["event_ms"], "wm": pd.array(wms, dtype="Int64"),
+                             "late": lates})
+
+    return (rows.groupBy("b").cogroup(carry.groupBy("b"))
+            .applyInPandas(walk, "partition int, offset long, event_ms long, wm long, late boolean"))
