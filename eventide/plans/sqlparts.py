@@ -53,3 +53,9 @@ m1 AS (SELECT *, {jstr('$.name')} AS name, {jint('$.timestamp')} AS event_ms,
               {jnum('$.fields.used_percent')} AS used_percent FROM m0),
 metrics AS (SELECT *, (name IS NOT NULL AND name <> '' AND event_ms IS NOT NULL) AS valid FROM m1)
 """
+
+# Product messages decoded; ``valid_price`` marks integer id and integer price.
+PRODUCTS = f"""
+p0 AS ({topic_json('product_messages')}),
+products AS (SELECT *, {jint('$.id')} AS id, {jint('$.price')} AS price, {jint('$.status')} AS status FROM p0)
+"""
