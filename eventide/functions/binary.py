@@ -21,8 +21,8 @@ def hex_to_bytes(hex_text: Column) -> Column:
 
 
 def bytes_to_long_be(key: Column) -> Column:
-    """Decode an 8-byte big-endian signed long; null for other lengths."""
-    unsigned = F.conv(F.hex(key), 16, 10).cast("decimal(20,0)")
-    signed = F.when(unsigned >= F.lit(2 ** 63).cast("decimal(20,0)"),
-                    unsigned - F.lit(2 ** 64).cast("decimal(20,0)")).otherwise(unsigned)
-    return F.when(F.octet_length(key) == 8, signed.cast("long"))
+    """Decode an 8-byte big-endian signed long; null for other lengths.
+
+    ``conv`` with a negative target base reads the 64 bits as two's complement.
+    """
+    return F.when(F.octet_length(key) == 8, F.conv(F.hex(key), 16, -10).cast("long"))

@@ -59,3 +59,17 @@ PRODUCTS = f"""
 p0 AS ({topic_json('product_messages')}),
 products AS (SELECT *, {jint('$.id')} AS id, {jint('$.price')} AS price, {jint('$.status')} AS status FROM p0)
 """
+
+# User messages decoded with the load checks; ``reason`` is null for a loadable message.
+USERS = f"""
+u0 AS ({topic_json('user_messages')}),
+u1 AS (SELECT *, {jint('$.id')} AS id, {jstr('$.username')} AS username, {jint('$.age')} AS age_l,
+              json_type(j, '$.createDate') AS cd_type, {jint('$.createDate')} AS create_ms FROM u0),
+users AS (SELECT *, CASE
+  WHEN j IS NULL THEN 'not_json'
+  WHEN id IS NULL OR id < 0 OR id > 4294967295 THEN 'bad_id'
+  WHEN username IS NULL OR length(username) > 100 THEN 'bad_username'
+  WHEN age_l IS NULL OR age_l < -2147483648 OR age_l > 2147483647 THEN 'bad_age'
+  WHEN cd_type IS NOT NULL AND cd_type <> 'NULL' AND create_ms IS NULL THEN 'bad_create_date'
+  END AS reason FROM u1)
+"""
