@@ -33,8 +33,9 @@ def weekday_weekend(ts: Column) -> Column:
 
     Returns ``struct<start, end>`` in UTC.
     """
-    day = F.date_trunc("day", ts)
-    dow = F.dayofweek(ts)  # 1 = Sunday, 7 = Saturday
+    days = F.floor(F.unix_micros(ts) / F.lit(DAY_US))
+    day = F.timestamp_micros(days * F.lit(DAY_US))
+    dow = F.pmod(days + 4, 7) + 1  # 1 = Sunday ... 7 = Saturday (1970-01-01 was a Thursday)
     start = (F.when(dow == 7, day)
              .when(dow == 1, F.timestamp_micros(F.unix_micros(day) - F.lit(DAY_US)))
              .otherwise(day))

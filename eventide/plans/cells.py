@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.binary import bytes_to_long_be
 from eventide.functions.json import utf8_text
+from eventide.functions.time import HOUR_US, floor_time
 from eventide.sources.cells import latest_cells, lookup_rows, scan_column, text_prefix
 from eventide.sources.tables import read_table
 
@@ -47,7 +48,7 @@ def stream_cells_decode(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("family") == "info_stream") & (F.col("qualifier") == "test") & (F.octet_length("row_key") == 8))
     series = cells.select(F.timestamp_millis(bytes_to_long_be(F.col("row_key"))).alias("write_time"),
                           F.expr("try_cast(make_valid_utf8(cast(value as string)) as double)").alias("x"))
-    return (series.groupBy(F.date_trunc("hour", "write_time").alias("hour_start"))
+    return (series.groupBy(floor_time(F.col("write_time"), HOUR_US).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("cells"), F.count("x").alias("numeric"),
                  F.sum("x").alias("sum_value"), F.max("x").alias("max_value")))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.time import DAY_US, HOUR_US, MINUTE_US
+from eventide.functions.time import DAY_US, HOUR_US, MINUTE_US, floor_time
 from eventide.operators.panes import early_panes, keep_newest, keep_recent
 from eventide.operators.windows import sessions, tumbling, weekday_weekend
 from eventide.plans.sqlparts import DAY, HOUR, MINUTE, SECOND, bucket
@@ -68,7 +68,7 @@ FROM edit_events WHERE "user" IS NOT NULL GROUP BY 1
 def edit_hours_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly edit counts per wiki over the generated sequence of hours from its
     first to its last edit, with zero for hours without edits."""
-    edits = _edits(spark, data_dir, "wiki", "ts", "byte_diff").withColumn("hour_start", F.date_trunc("hour", "ts"))
+    edits = _edits(spark, data_dir, "wiki", "ts", "byte_diff").withColumn("hour_start", floor_time(F.col("ts"), HOUR_US))
     counts = edits.groupBy("wiki", "hour_start").agg(F.count(F.lit(1)).alias("edits"),
                                                      F.sum(_bytes()).alias("bytes"))
     hours = (counts.groupBy("wiki").agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
@@ -157,7 +157,7 @@ def early_daily_edit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 EARLY_DAILY_EDIT_TOTALS_SQL = f"""
 WITH r AS (SELECT wiki, {bucket('ts', DAY)} AS ws, ts, coalesce(byte_diff, 0) AS b FROM edit_events WHERE ts IS NOT NULL),
 g AS (SELECT wiki, ws, min(ts) AS f FROM r GROUP BY 1, 2),
-p AS (SELECT wiki, ws, unnest(generate_series({bucket('f', HOUR)} + INTERVAL 1 HOUR, ws + INTERVAL 1 DAY,
+p AS (SELECT wiki, ws, unnest(generate_series({bucket('f', HOUR)} + INTERVAL 1 HOUR, ws + to_microseconds({DAY}),
                                               INTERVAL 1 HOUR)) AS pane_end FROM g)
 SELECT p.wiki, p.ws AS window_start, p.pane_end, count(r.ts) AS edits, coalesce(sum(r.b), 0)::BIGINT AS bytes
 FROM p LEFT JOIN r ON r.wiki = p.wiki AND r.ws = p.ws AND r.ts < p.pane_end GROUP BY 1, 2, 3
@@ -172,7 +172,7 @@ def edit_bytes_daily_offset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EDIT_BYTES_DAILY_OFFSET_SQL = f"""
 SELECT wiki, {bucket('ts', DAY, -8 * HOUR)} AS window_start,
-       {bucket('ts', DAY, -8 * HOUR)} + INTERVAL 1 DAY AS window_end,
+       {bucket('ts', DAY, -8 * HOUR)} + to_microseconds({DAY}) AS window_end,
        count(*) AS edits, sum(coalesce(byte_diff, 0))::BIGINT AS bytes
 FROM edit_events WHERE ts IS NOT NULL GROUP BY 1, 2, 3
 """
@@ -229,11 +229,11 @@ def weekday_weekend_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WEEKDAY_WEEKEND_WINDOWS_SQL = f"""
-WITH r AS (SELECT wiki, {bucket('ts', DAY)} AS d, isodow(ts) AS dow, coalesce(byte_diff, 0) AS b
+WITH r AS (SELECT wiki, {bucket('ts', DAY)} AS d, (epoch_us(ts) // {DAY} + 3) % 7 + 1 AS dow, coalesce(byte_diff, 0) AS b
            FROM edit_events WHERE ts IS NOT NULL),
-w AS (SELECT wiki, b, CASE WHEN dow = 6 THEN d WHEN dow = 7 THEN d - INTERVAL 1 DAY ELSE d END AS ws,
+w AS (SELECT wiki, b, CASE WHEN dow = 7 THEN d - to_microseconds({DAY}) ELSE d END AS ws,
              CASE WHEN dow >= 6 THEN 2 ELSE 1 END AS len FROM r)
-SELECT wiki, ws AS window_start, ws + to_days(len::INTEGER) AS window_end, count(*) AS edits, sum(b)::BIGINT AS bytes
+SELECT wiki, ws AS window_start, ws + to_microseconds(len * {DAY}) AS window_end, count(*) AS edits, sum(b)::BIGINT AS bytes
 FROM w GROUP BY 1, 2, 3
 """
 

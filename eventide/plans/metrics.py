@@ -8,11 +8,14 @@ then partition, then offset.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import json as J
 from eventide.functions.binary import int_be, long_be
+from eventide.functions.time import DAY_US, floor_time
 from eventide.operators.scan import Running, range_buckets, running
 from eventide.plans.sqlparts import METRICS, jint, jstr, topic_json
 from eventide.sources.tables import read_table
@@ -308,7 +311,7 @@ def metric_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     and metric name (rank error at most 0.01% of the readings)."""
     readings = _metrics(spark, data_dir).where(
         F.col("valid") & F.col("host_ip").isNotNull() & F.col("used_percent").isNotNull())
-    day = F.date_trunc("day", F.timestamp_millis("event_ms"))
+    day = floor_time(F.timestamp_millis("event_ms"), DAY_US)
     q = F.percentile_approx("used_percent", [0.5, 0.95, 0.99], 10000)
     return (readings.groupBy("host_ip", "name", day.alias("day_start"))
             .agg(F.count(F.lit(1)).alias("readings"), q.alias("__q"))
@@ -348,7 +351,8 @@ def topic_start_from_timestamp(spark: SparkSession, data_dir: str,
 
 def start_from_timestamp(messages: DataFrame, start: str) -> DataFrame:
     """Messages at or after each partition's start offset for timestamp ``start``."""
-    at = F.to_timestamp(F.lit(start))
+    when = datetime.datetime.fromisoformat(start).replace(tzinfo=datetime.timezone.utc)
+    at = F.timestamp_micros(F.lit(int(when.timestamp()) * 1_000_000 + when.microsecond))
     starts = (messages.where(F.col("timestamp") >= at).groupBy("partition")
               .agg(F.min("offset").alias("__start")))
     # One row per topic partition: small and bounded by the partition count.

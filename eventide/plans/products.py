@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import json as J
+from eventide.functions.time import DAY_US, floor_time
 from eventide.operators.panes import keep_near_last
 from eventide.operators.scan import Running, range_buckets, running
 from eventide.operators.sequential import fold_sorted
-from eventide.plans.sqlparts import PRODUCTS, jint, jstr
+from eventide.plans.sqlparts import DAY, PRODUCTS, bucket, jint, jstr
 from eventide.sources.tables import read_table
 from eventide.sources.topics import arrival_key, arrival_order, decode_prices
 
@@ -184,7 +185,7 @@ def delta_evictor_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delta evictor: per product and arrival day, average only prices within 1000
     cents of the day's last price."""
     valid = _prices(spark, data_dir).where("valid_price") \
-        .withColumn("window_start", F.date_trunc("day", "timestamp"))
+        .withColumn("window_start", floor_time(F.col("timestamp"), DAY_US))
     kept = keep_near_last(valid, ["id", "window_start"], arrival_key(), "price", 1000)
     return (kept.groupBy("id", "window_start")
             .agg(F.count(F.lit(1)).alias("kept"), F.first("last_value").alias("last_price"),
@@ -193,7 +194,7 @@ def delta_evictor_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DELTA_EVICTOR_WINDOW_SQL = f"""
 WITH {PRODUCTS},
-v AS (SELECT *, date_trunc('day', "timestamp") AS window_start FROM products WHERE id IS NOT NULL AND price IS NOT NULL),
+v AS (SELECT *, {bucket('"timestamp"', DAY)} AS window_start FROM products WHERE id IS NOT NULL AND price IS NOT NULL),
 l AS (SELECT *, last_value(price) OVER (PARTITION BY id, window_start ORDER BY "timestamp", partition, "offset"
                  ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_price FROM v)
 SELECT id, window_start, count(*) AS kept, any_value(last_price) AS last_price, avg(price) AS avg_kept_price

@@ -56,7 +56,7 @@ def users_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 USERS_TOPIC_TO_TABLE_SQL = f"""
 WITH {USERS},
-f AS (SELECT id, arg_min({{'u': username, 'a': age_l::INTEGER, 'd': CAST(to_timestamp(create_ms / 1000) AS DATE)}},
+f AS (SELECT id, arg_min({{'u': username, 'a': age_l::INTEGER, 'd': (DATE '1970-01-01' + (create_ms // 86400000)::INTEGER)}},
                          ("timestamp", partition, "offset")) AS r
       FROM users WHERE reason IS NULL GROUP BY id)
 SELECT id, username, age, create_date FROM app_users
@@ -102,7 +102,7 @@ def users_to_topic_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_messages(table: DataFrame) -> DataFrame:
     """Topic records for user rows: ``key`` null, ``value`` the JSON text, and the id."""
-    create_ms = F.unix_millis(F.to_timestamp(F.col("create_date")))
+    create_ms = F.unix_date(F.col("create_date")).cast("long") * 86_400_000  # 00:00 UTC
     value = F.to_json(F.struct("id", "username", "age", create_ms.alias("createDate")))
     return table.select("id", F.lit(None).cast("binary").alias("key"), value.alias("value"))
 

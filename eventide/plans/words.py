@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.time import DAY_US, floor_time
 from eventide.functions.text import whitespace_tokens, word_tokens
 from eventide.operators.scan import Running, range_buckets, running
 from eventide.operators.windows import sliding
@@ -143,7 +144,7 @@ def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct words per day (HyperLogLog++, 1% relative standard error)
     with the exact token count."""
     lines = read_table(spark, data_dir, "text_lines", "ts", "value")
-    words = lines.select(F.date_trunc("day", "ts").alias("day_start"),
+    words = lines.select(floor_time(F.col("ts"), DAY_US).alias("day_start"),
                          F.explode(word_tokens(F.col("value"), drop_empty=True)).alias("word"))
     return words.groupBy("day_start").agg(F.count(F.lit(1)).alias("tokens"),
                                           F.approx_count_distinct("word", 0.01).alias("words_est"))

@@ -113,6 +113,6 @@ def decode_users(df: DataFrame) -> DataFrame:
         J.get_int(doc, "$.id").alias("id"),
         J.get_string(doc, "$.username").alias("username"),
         J.get_int(doc, "$.age").cast("int").alias("age"),
-        F.to_date(F.timestamp_millis(create_ms)).alias("create_date"),
+        F.date_from_unix_date(F.floor(create_ms / 86_400_000).cast("int")).alias("create_date"),
         user_reject_reason(doc).alias("reason"),
     )
