@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import DAY_US, HOUR_US, MINUTE_US, floor_time
+from eventide.operators.approx import distinct_estimate
 from eventide.operators.panes import early_panes, keep_newest, keep_recent
 from eventide.operators.windows import sessions, tumbling, weekday_weekend
 from eventide.plans.sqlparts import DAY, HOUR, MINUTE, SECOND, bucket
@@ -139,11 +140,15 @@ FROM edit_events WHERE ts IS NOT NULL AND "user" IS NOT NULL GROUP BY 1
 
 
 def hourly_active_editors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct editors per hour (HyperLogLog++, 1% relative standard
-    error) with the exact edit count; no per-editor shuffle."""
+    """Estimated distinct editors per hour with the exact edit count.
+
+    A HyperLogLog sketch per hour (``lgConfigK = 14``: about 0.8% relative
+    standard error, and exact coupon lists while a window is small) is built
+    per task and merged, so no per-editor shuffle happens.
+    """
     edits = _edits(spark, data_dir, "user", "ts", need_user=True)
     return (edits.groupBy(tumbling("ts", "1 hour").start.alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("edits"), F.approx_count_distinct("user", 0.01).alias("editors_est")))
+            .agg(F.count(F.lit(1)).alias("edits"), distinct_estimate("user").alias("editors_est")))
 
 
 def early_daily_edit_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventide.functions import json as J
 from eventide.functions.binary import int_be, long_be
 from eventide.functions.time import DAY_US, floor_time
+from eventide.operators.approx import quantiles
 from eventide.operators.scan import Running, range_buckets, running
 from eventide.plans.sqlparts import METRICS, jint, jstr, topic_json
 from eventide.sources.tables import read_table
@@ -312,7 +313,7 @@ def metric_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = _metrics(spark, data_dir).where(
         F.col("valid") & F.col("host_ip").isNotNull() & F.col("used_percent").isNotNull())
     day = floor_time(F.timestamp_millis("event_ms"), DAY_US)
-    q = F.percentile_approx("used_percent", [0.5, 0.95, 0.99], 10000)
+    q = quantiles("used_percent", [0.5, 0.95, 0.99])
     return (readings.groupBy("host_ip", "name", day.alias("day_start"))
             .agg(F.count(F.lit(1)).alias("readings"), q.alias("__q"))
             .select("host_ip", "name", "day_start", "readings", F.col("__q")[0].alias("p50"),
@@ -385,3 +386,11 @@ WITH {METRICS}
 SELECT partition, "offset", name, to_timestamp(0) + to_microseconds(event_ms * 1000) AS event_time,
        host_ip, cluster, used_percent FROM metrics WHERE valid
 """
+
+
+def valid_reading_rows(spark: SparkSession, data_dir: str) -> list:
+    """Small helper for checks: (host_ip, name, event_ms, used_percent) of valid
+    readings, collected; only for small tables."""
+    readings = _metrics(spark, data_dir).where(
+        F.col("valid") & F.col("host_ip").isNotNull() & F.col("used_percent").isNotNull())
+    return readings.select("host_ip", "name", "event_ms", "used_percent").collect()

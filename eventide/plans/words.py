@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import DAY_US, floor_time
 from eventide.functions.text import whitespace_tokens, word_tokens
+from eventide.operators.approx import distinct_estimate
 from eventide.operators.scan import Running, range_buckets, running
 from eventide.operators.windows import sliding
 from eventide.sources.tables import read_table
@@ -141,13 +142,13 @@ SELECT * FROM r WHERE rank <= 5
 
 
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct words per day (HyperLogLog++, 1% relative standard error)
+    """Estimated distinct words per day (HyperLogLog sketch merged across tasks)
     with the exact token count."""
     lines = read_table(spark, data_dir, "text_lines", "ts", "value")
     words = lines.select(floor_time(F.col("ts"), DAY_US).alias("day_start"),
                          F.explode(word_tokens(F.col("value"), drop_empty=True)).alias("word"))
     return words.groupBy("day_start").agg(F.count(F.lit(1)).alias("tokens"),
-                                          F.approx_count_distinct("word", 0.01).alias("words_est"))
+                                          distinct_estimate("word").alias("words_est"))
 
 
 def lines_to_cells_seq_key(spark: SparkSession, data_dir: str) -> DataFrame:
