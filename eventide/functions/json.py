@@ -15,6 +15,9 @@ INTEGER_KIND = "BIGINT"
 STRING_KIND = "STRING"
 NULL_KIND = "VOID"
 
+# The four whitespace characters JSON allows around values: space, tab, CR, LF.
+JSON_WHITESPACE = " \t\r\n"
+
 LONG_MIN = -(2 ** 63)
 LONG_MAX = 2 ** 63 - 1
 
@@ -37,7 +40,7 @@ def parse_object(text: Column) -> Column:
     Leading and trailing JSON whitespace are allowed.  The brace checks keep
     a valid object followed by trailing text from being accepted.
     """
-    trimmed = F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    trimmed = F.trim(text, F.lit(JSON_WHITESPACE))
     looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
     return F.when(looks_like_object, F.try_parse_json(trimmed))
 

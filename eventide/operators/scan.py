@@ -80,7 +80,11 @@ def running(df: DataFrame, keys: list[str], order: list[Column], aggs: list[Runn
         part = [_KEY, _BUCKET]
     else:
         part = [_BUCKET]
+    # One shuffle by (key, bucket) feeds the local window, the bucket summary
+    # and the join with the carry, so the input is read and shuffled once.
+    data = data.repartition(*part)
 
+    summary = data.groupBy(*part).agg(*[_LOCAL[agg.op](agg.expr).alias(f"__total_{agg.name}") for agg in aggs])
     within = Window.partitionBy(*part).orderBy(*order)
     local_cols = []
     for agg in aggs:
@@ -88,12 +92,6 @@ def running(df: DataFrame, keys: list[str], order: list[Column], aggs: list[Runn
         local_cols.append(_LOCAL[agg.op](agg.expr).over(frame).alias(f"__local_{agg.name}"))
     data = data.select("*", *local_cols)
 
-    summary = (df.withColumn(_BUCKET, bucket)
-               .select(*([F.struct(*[F.col(k) for k in keys]).alias(_KEY)] if keys else []),
-                       _BUCKET, *[agg.expr.alias(f"__v_{agg.name}") for agg in aggs])
-               .groupBy(*part)
-               .agg(*[_LOCAL[agg.op](F.col(f"__v_{agg.name}")).alias(f"__total_{agg.name}")
-                      for agg in aggs]))
     before = (Window.partitionBy(*part[:-1]) if keys else Window.partitionBy()) \
         .orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*part, *[

@@ -62,7 +62,7 @@ def inactivity_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     desc_us = -F.unix_micros("ts")
     scanned = running(times, ["user"], [desc_us.asc()],
                       [Running("__next", "min", F.col("ts"), inclusive=False)],
-                      range_buckets(times, desc_us))
+                      range_buckets(edits, desc_us))
     fires = F.col("__next").isNull() | (F.unix_micros("__next") > F.unix_micros("ts") + F.lit(HOUR_US))
     return scanned.where(fires).select(
         "user", F.col("ts").alias("last_edit_ts"),

@@ -60,10 +60,10 @@ FROM metrics
 def heartbeat_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Punctuated watermark: heartbeat messages advance event time; every other
     valid metric is flagged when it arrives behind it."""
-    valid = _metrics(spark, data_dir).where("valid") \
-        .select("timestamp", "partition", "offset", "name", "event_ms")
+    raw = read_table(spark, data_dir, "metric_messages")
+    valid = decode_metrics(raw).where("valid").select("timestamp", "partition", "offset", "name", "event_ms")
     is_marker = F.col("name") == "heartbeat"
-    bucket = range_buckets(valid, F.unix_micros("timestamp"))
+    bucket = range_buckets(raw, F.unix_micros("timestamp"))
     scanned = running(valid, [], arrival_order(),
                       [Running("wm", "max", F.when(is_marker, F.col("event_ms")), inclusive=False)], bucket)
     return (scanned.where(~is_marker)
@@ -84,10 +84,11 @@ FROM v WHERE name <> 'heartbeat'
 def ascending_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, valid messages whose event time is below the highest seen
     earlier in that partition (offset order); the message keeps its own time."""
-    valid = _metrics(spark, data_dir).where("valid").select("partition", "offset", "event_ms")
+    raw = read_table(spark, data_dir, "metric_messages")
+    valid = decode_metrics(raw).where("valid").select("partition", "offset", "event_ms")
     scanned = running(valid, ["partition"], [F.col("offset")],
                       [Running("running_max", "max", F.col("event_ms"), inclusive=False)],
-                      range_buckets(valid, F.col("offset")))
+                      range_buckets(raw, F.col("offset")))
     return (scanned.where(F.col("event_ms") < F.col("running_max"))
             .select("partition", "offset", "event_ms", "running_max",
                     (F.col("running_max") - F.col("event_ms")).alias("behind_ms")))
@@ -143,13 +144,14 @@ def readings_to_cells(readings: DataFrame) -> DataFrame:
 
 def rolling_metric_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count and mean of used_percent per host and metric name, per reading."""
-    decoded = _metrics(spark, data_dir)
+    raw = read_table(spark, data_dir, "metric_messages")
+    decoded = decode_metrics(raw)
     readings = decoded.where(F.col("doc").isNotNull() & (F.length("name") > 0)
                              & F.col("host_ip").isNotNull() & F.col("used_percent").isNotNull()) \
         .select("timestamp", "partition", "offset", "host_ip", "name", "used_percent")
     scanned = running(readings, ["host_ip", "name"], arrival_order(),
                       [Running("n", "count", F.lit(1)), Running("__sum", "sum", F.col("used_percent"))],
-                      range_buckets(readings, F.unix_micros("timestamp")))
+                      range_buckets(raw, F.unix_micros("timestamp")))
     return scanned.select("partition", "offset", "host_ip", "name", "n",
                           (F.col("__sum") / F.col("n")).alias("mean_used"))
 

@@ -20,11 +20,16 @@ from eventide.sources.topics import arrival_key, arrival_order, decode_prices
 
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_prices(read_table(spark, data_dir, "product_messages"))
+    return decode_prices(_raw(spark, data_dir))
 
 
-def _arrival_bucket(df: DataFrame):
-    return range_buckets(df, F.unix_micros("timestamp"))
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "product_messages")
+
+
+def _arrival_bucket(spark: SparkSession, data_dir: str):
+    """Scan buckets by arrival time, sized from the raw topic (no decoding needed)."""
+    return range_buckets(_raw(spark, data_dir), F.unix_micros("timestamp"))
 
 
 def latest_prices(valid: DataFrame) -> DataFrame:
@@ -51,7 +56,7 @@ def rolling_price_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = _prices(spark, data_dir).where("valid_price").select("timestamp", "partition", "offset", "id", "price")
     scanned = running(valid, ["id"], arrival_order(),
                       [Running("min_price", "min", F.col("price")), Running("max_price", "max", F.col("price"))],
-                      _arrival_bucket(valid))
+                      _arrival_bucket(spark, data_dir))
     return scanned.select("partition", "offset", "id", "price", "min_price", "max_price")
 
 
@@ -134,7 +139,7 @@ def product_status_changes_fold(spark: SparkSession, data_dir: str) -> DataFrame
     """Each product's status messages folded into a running count of status changes."""
     decoded = _prices(spark, data_dir).where(F.col("id").isNotNull() & F.col("status").isNotNull()) \
         .select("timestamp", "partition", "offset", "id", F.col("status").cast("int").alias("status"))
-    bucket = _arrival_bucket(decoded)
+    bucket = _arrival_bucket(spark, data_dir)
     prev = running(decoded, ["id"], arrival_order(),
                    [Running("__prev", "max", F.struct(arrival_key().alias("k"), F.col("status")), inclusive=False)],
                    bucket)

@@ -35,7 +35,7 @@ def rolling_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "text_lines", "seq", "value")
     tokens = lines.select("seq", F.posexplode(word_tokens(F.col("value"))).alias("pos", "word"))
     counted = running(tokens, ["word"], [F.col("seq"), F.col("pos")],
-                      [Running("count", "count", F.lit(1))], range_buckets(tokens, F.col("seq")))
+                      [Running("count", "count", F.lit(1))], range_buckets(lines, F.col("seq")))
     return counted.select("seq", F.col("pos").cast("int").alias("pos"), "word", "count")
 
 

@@ -35,6 +35,17 @@ def with_doc(df: DataFrame) -> DataFrame:
     return df.withColumn("doc", J.parse_object_bytes("value"))
 
 
+def with_fields(df: DataFrame, fields: list[Column]) -> DataFrame:
+    """Add the decoded ``fields`` (expressions over ``doc``) as columns.
+
+    The fields are produced by a one-row generator over a struct.  The
+    optimizer does not push filters on generated columns below a generator,
+    so a later ``where`` on a decoded field cannot inline the JSON parse into
+    the filter: every message is parsed exactly once.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*fields))))
+
+
 def value_text(df: DataFrame) -> DataFrame:
     """Add ``line``: the value decoded as UTF-8 (invalid bytes become U+FFFD)."""
     return df.withColumn("line", J.utf8_text("value"))
@@ -51,8 +62,7 @@ def decode_metrics(df: DataFrame) -> DataFrame:
     doc = F.col("doc")
     name = J.get_string(doc, "$.name")
     event_ms = J.get_int(doc, "$.timestamp")
-    return d.select(
-        "*",
+    return with_fields(d, [
         name.alias("name"),
         event_ms.alias("event_ms"),
         J.get_string(doc, "$.tags.host_ip").alias("host_ip"),
@@ -60,7 +70,7 @@ def decode_metrics(df: DataFrame) -> DataFrame:
         J.get_number(doc, "$.fields.used_percent").alias("used_percent"),
         (doc.isNotNull() & name.isNotNull() & (F.length(name) > 0) & event_ms.isNotNull())
         .alias("valid"),
-    )
+    ])
 
 
 def valid_metrics(df: DataFrame) -> DataFrame:
@@ -75,9 +85,8 @@ def decode_prices(df: DataFrame) -> DataFrame:
     d = with_doc(df)
     doc = F.col("doc")
     pid, price = J.get_int(doc, "$.id"), J.get_int(doc, "$.price")
-    return d.select("*", pid.alias("id"), price.alias("price"),
-                    J.get_int(doc, "$.status").alias("status"),
-                    (pid.isNotNull() & price.isNotNull()).alias("valid_price"))
+    return with_fields(d, [pid.alias("id"), price.alias("price"), J.get_int(doc, "$.status").alias("status"),
+                           (pid.isNotNull() & price.isNotNull()).alias("valid_price")])
 
 
 def valid_prices(df: DataFrame) -> DataFrame:
@@ -108,11 +117,10 @@ def decode_users(df: DataFrame) -> DataFrame:
     d = with_doc(df)
     doc = F.col("doc")
     create_ms = J.get_int(doc, "$.createDate")
-    return d.select(
-        "*",
+    return with_fields(d, [
         J.get_int(doc, "$.id").alias("id"),
         J.get_string(doc, "$.username").alias("username"),
-        J.get_int(doc, "$.age").cast("int").alias("age"),
+        J.get_int(doc, "$.age").try_cast("int").alias("age"),
         F.date_from_unix_date(F.floor(create_ms / 86_400_000).cast("int")).alias("create_date"),
         user_reject_reason(doc).alias("reason"),
-    )
+    ])
