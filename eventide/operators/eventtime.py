@@ -124,7 +124,7 @@ def merged_partition_watermark(valid: DataFrame, partitions: DataFrame, delay_ms
 
     n_partitions = partitions.select("partition").distinct().count()  # topic partition count
     kwargs = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
-    bucket = range_buckets(valid, F.unix_micros("timestamp"), **kwargs)
+    bucket = range_buckets(valid, F.unix_micros("timestamp"), **kwargs).column
     rows = valid.select(F.unix_micros("timestamp").alias("t"), "partition", "offset", "event_ms",
                         bucket.alias("b"))
     per_bucket = rows.groupBy("b", "partition").agg(F.max("event_ms").alias("m"))

@@ -47,7 +47,15 @@ _LOCAL = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _MERGE = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 
 
-def range_buckets(df: DataFrame, value: Column, rows_per_bucket: int | None = None) -> Column:
+class Buckets:
+    """A bucket column together with the number of buckets it can take."""
+
+    def __init__(self, column: Column, count: int):
+        self.column = column
+        self.count = count
+
+
+def range_buckets(df: DataFrame, value: Column, rows_per_bucket: int | None = None) -> Buckets:
     """A bucket number from equal-width ranges of a long ``value``.
 
     One small aggregate (min, max, count) sizes the buckets so that, for
@@ -61,19 +69,29 @@ def range_buckets(df: DataFrame, value: Column, rows_per_bucket: int | None = No
                    F.count(value).alias("n")).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     if lo is None:
-        return F.lit(0).cast("long")
+        return Buckets(F.lit(0).cast("long"), 1)
     buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
     width = max(1, (int(hi) - int(lo)) // buckets + 1)
-    return F.coalesce(F.floor((value - F.lit(int(lo))) / F.lit(width)).cast("long"), F.lit(-1).cast("long"))
+    column = F.coalesce(F.floor((value - F.lit(int(lo))) / F.lit(width)).cast("long"), F.lit(-1).cast("long"))
+    return Buckets(column, buckets)
 
 
 def running(df: DataFrame, keys: list[str], order: list[Column], aggs: list[Running],
-            bucket: Column) -> DataFrame:
+            bucket: Buckets | Column) -> DataFrame:
     """Add one column per ``Running`` with its running value along ``order``.
 
     ``bucket`` must be non-decreasing along ``order`` (a range of the order
-    value).  ``keys`` may be empty for a scan over the whole input.
+    value).  ``keys`` may be empty for a scan over the whole input.  When the
+    input fits one bucket, the scan is a single analytic window per key.
     """
+    if isinstance(bucket, Buckets):
+        if bucket.count == 1 and keys:
+            within = Window.partitionBy(*keys).orderBy(*order)
+            return df.select("*", *[
+                _LOCAL[agg.op](agg.expr).over(within.rowsBetween(Window.unboundedPreceding,
+                                                                 0 if agg.inclusive else -1)).alias(agg.name)
+                for agg in aggs])
+        bucket = bucket.column
     data = df.withColumn(_BUCKET, bucket)
     if keys:
         data = data.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))

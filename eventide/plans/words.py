@@ -15,7 +15,7 @@ from eventide.functions.text import whitespace_tokens, word_tokens
 from eventide.operators.approx import distinct_estimate
 from eventide.operators.scan import Running, range_buckets, running
 from eventide.operators.windows import sliding
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, spread
 
 # DuckDB form of the word split: full lower-casing (DuckDB's lower uses simple
 # case mapping, so the one multi-character mapping, U+0130 to "i" + U+0307, is
@@ -33,7 +33,7 @@ _WHITESPACE_SQL = f"""CASE WHEN {{c}} = '' THEN [''] WHEN regexp_replace({{c}},
 def rolling_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every word occurrence, the running count of that word so far in arrival order."""
     lines = read_table(spark, data_dir, "text_lines", "seq", "value")
-    tokens = lines.select("seq", F.posexplode(word_tokens(F.col("value"))).alias("pos", "word"))
+    tokens = spread(lines).select("seq", F.posexplode(word_tokens(F.col("value"))).alias("pos", "word"))
     counted = running(tokens, ["word"], [F.col("seq"), F.col("pos")],
                       [Running("count", "count", F.lit(1))], range_buckets(lines, F.col("seq")))
     return counted.select("seq", F.col("pos").cast("int").alias("pos"), "word", "count")
@@ -61,7 +61,7 @@ def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_word_counts(lines: DataFrame) -> DataFrame:
     """The windowed count itself; also runs on a streaming DataFrame of lines."""
-    tokens = lines.select("ts", F.explode(whitespace_tokens(F.col("value"))).alias("word"))
+    tokens = spread(lines).select("ts", F.explode(whitespace_tokens(F.col("value"))).alias("word"))
     return (tokens.groupBy(sliding("ts", "5 seconds", "1 second").alias("w"), "word")
             .agg(F.count(F.lit(1)).alias("count"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -78,7 +78,7 @@ SELECT ws AS window_start, ws + INTERVAL 5 SECOND AS window_end, word, count(*)
 
 def word_totals(lines: DataFrame, text: str = "value") -> DataFrame:
     """Final count per non-empty lower-cased word."""
-    words = lines.select(F.explode(word_tokens(F.col(text), drop_empty=True)).alias("word"))
+    words = spread(lines).select(F.explode(word_tokens(F.col(text), drop_empty=True)).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -122,7 +122,7 @@ FROM t WHERE word <> '' GROUP BY word
 def trending_words_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five words in every 1-hour window sliding by 15 minutes."""
     lines = read_table(spark, data_dir, "text_lines", "ts", "value")
-    words = lines.select("ts", F.explode(word_tokens(F.col("value"), drop_empty=True)).alias("word"))
+    words = spread(lines).select("ts", F.explode(word_tokens(F.col("value"), drop_empty=True)).alias("word"))
     counts = (words.groupBy(sliding("ts", "1 hour", "15 minutes").start.alias("window_start"), "word")
               .agg(F.count(F.lit(1)).alias("count")))
     rank = F.row_number().over(Window.partitionBy("window_start")
@@ -145,7 +145,7 @@ def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct words per day (HyperLogLog sketch merged across tasks)
     with the exact token count."""
     lines = read_table(spark, data_dir, "text_lines", "ts", "value")
-    words = lines.select(floor_time(F.col("ts"), DAY_US).alias("day_start"),
+    words = spread(lines).select(floor_time(F.col("ts"), DAY_US).alias("day_start"),
                          F.explode(word_tokens(F.col("value"), drop_empty=True)).alias("word"))
     return words.groupBy("day_start").agg(F.count(F.lit(1)).alias("tokens"),
                                           distinct_estimate("word").alias("words_est"))
@@ -159,7 +159,7 @@ def lines_to_cells_seq_key(spark: SparkSession, data_dir: str) -> DataFrame:
     keys unique and stable when a task is retried.
     """
     lines = read_table(spark, data_dir, "text_lines", "seq", "value")
-    shard = range_buckets(lines, F.col("seq"))
+    shard = range_buckets(lines, F.col("seq")).column
     keyed = lines.withColumn("__shard", shard).withColumn(
         "__n", F.row_number().over(Window.partitionBy("__shard").orderBy("seq")) - 1)
     return keyed.select("seq", F.concat_ws("-", F.col("__shard").cast("string"), F.col("__n").cast("string"))

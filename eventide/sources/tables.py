@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; naming columns prunes the scan to them."""
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return spread(df.select(*columns) if columns else df)
+    return df.select(*columns) if columns else df
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -16,9 +16,12 @@ def spread(df: DataFrame) -> DataFrame:
 
     Parquet splits at row-group boundaries, so a small file written as one row
     group is read by a single task.  Large inputs have many splits and pass
-    through unchanged; small ones are spread round-robin so parsing and
-    tokenizing run in parallel.
+    through unchanged; small ones are spread round-robin so CPU-heavy steps
+    (JSON parsing, tokenizing) run in parallel.  Jobs whose first step is a
+    shuffle do not need it.
     """
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions import json as J
+from eventide.sources.tables import spread
 
 # Arrival order of a topic: record timestamp, then partition, then offset.
 ARRIVAL = ["timestamp", "partition", "offset"]
@@ -32,7 +33,7 @@ def arrival_key() -> Column:
 
 def with_doc(df: DataFrame) -> DataFrame:
     """Add ``doc``: the value parsed as one UTF-8 JSON object, else null."""
-    return df.withColumn("doc", J.parse_object_bytes("value"))
+    return spread(df).withColumn("doc", J.parse_object_bytes("value"))
 
 
 def with_fields(df: DataFrame, fields: list[Column]) -> DataFrame:
