@@ -120,3 +120,118 @@ def product_state(messages: DataFrame) -> DataFrame:
     return valid.groupBy("id").applyInPandasWithState(
         update, "id long, messages long, max_price long, last_price long, last_partition int, last_offset long",
         "messages long, max_price long, last_price long", "update", GroupStateTimeout.NoTimeout)
+
+
+def prices_to_hash(messages: DataFrame, client_factory, rejects_sink, print_sink=None) -> StreamingQuery:
+    """Keep the latest price per product id in the hash ``redis-sink``.
+
+    Each micro-batch: accepted messages (integer id and price) are reduced to
+    the last one per id in arrival order and written as hash entries through
+    ``client_factory`` (one client per task, chunked); earlier batches are
+    overwritten by later ones, so the last write wins.  Rejected messages go
+    to ``rejects_sink(df)``; ``print_sink(df)`` receives the printable pairs.
+    """
+    from eventide.plans.products import latest_prices
+    from eventide.sinks.writers import write_partitions
+    from eventide.sources.topics import decode_prices
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_prices(batch).persist()
+        try:
+            entries = latest_prices(decoded.where("valid_price"))
+            write_partitions(entries, client_factory)
+            if print_sink is not None:
+                print_sink(entries.select(F.concat_ws(" : ", "field", "value").alias("line")))
+            rejects_sink(decoded.where(~F.col("valid_price")).select("topic", "partition", "offset", "value"))
+        finally:
+            decoded.unpersist()
+
+    return messages.writeStream.foreachBatch(per_batch).start()
+
+
+def metrics_to_search_index(messages: DataFrame, client_factory, rejects_sink,
+                            checkpoint: str, bulk_actions: int = 3000) -> StreamingQuery:
+    """Index every valid metric under an index named after it, in bulk requests
+    of at most ``bulk_actions``; document ids come from partition and offset,
+    so a replayed batch overwrites the same documents."""
+    from eventide.plans.metrics import search_documents, split_valid_metrics
+    from eventide.sinks.writers import write_partitions
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        routed = split_valid_metrics(decode_metrics(batch))
+        write_partitions(search_documents(routed["main"]), client_factory, batch_size=bulk_actions)
+        rejects_sink(routed["rejects"].select("topic", "partition", "offset", "reason"))
+
+    return (messages.writeStream.foreachBatch(per_batch)
+            .option("checkpointLocation", checkpoint).start())
+
+
+def users_to_table(messages: DataFrame, url: str, table: str, properties: dict[str, str],
+                   quarantine_sink, checkpoint: str) -> StreamingQuery:
+    """Insert new users decoded from the user topic into a relational table.
+
+    Each micro-batch keeps the first loadable message per id and inserts only
+    ids the table does not hold, so a replayed batch or a replayed topic
+    inserts nothing twice; failing messages go to ``quarantine_sink`` with
+    their reason.
+    """
+    from eventide.plans.users import USER_COLUMNS, first_valid_per_id
+    from eventide.sinks.jdbc import insert_new
+    from eventide.sources.topics import decode_users
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_users(batch)
+        insert_new(first_valid_per_id(decoded).select(*USER_COLUMNS), url, table, "id", properties)
+        quarantine_sink(decoded.where(F.col("reason").isNotNull())
+                        .select("topic", "partition", "offset", "reason"))
+
+    return (messages.writeStream.foreachBatch(per_batch)
+            .option("checkpointLocation", checkpoint).start())
+
+
+def dedup_edits(edits: DataFrame, delay: str = "7 hours") -> DataFrame:
+    """Drop redelivered edits on a stream, keeping the first arrival of each
+    edit id; state is kept for ``delay`` past the watermark (redeliveries
+    arrive within hours)."""
+    return edits.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["edit_id"])
+
+
+def inactivity_timeouts(edits: DataFrame, gap_ms: int = 3_600_000, delay: str = "10 minutes") -> DataFrame:
+    """Per editor, a timeout whenever ``gap_ms`` of event time passes without an edit.
+
+    Keyed state holds the editor's latest edit time and an event-time timer at
+    that time plus the gap.  New edits in a micro-batch are taken in time
+    order: a gap longer than ``gap_ms`` between consecutive edit times emits a
+    timeout for the earlier one; when the watermark passes the timer, the
+    timeout of the latest edit is emitted and the state is cleared.  Edits
+    older than the stored latest time do not re-arm the timer.
+    """
+    rows = (edits.where(F.col("ts").isNotNull() & F.col("user").isNotNull())
+            .select("user", "ts", F.unix_millis("ts").alias("ms")).withWatermark("ts", delay))
+
+    def on_edits(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        user = key[0]
+        if state.hasTimedOut:
+            (last,) = state.get
+            state.remove()
+            yield pd.DataFrame({"user": [user], "last_edit_ms": [last], "timeout_ms": [last + gap_ms]})
+            return
+        times = sorted({int(t) for frame in batches for t in frame["ms"].tolist()})
+        last = state.get[0] if state.exists else None
+        fired = []
+        for t in times:
+            if last is not None and t <= last:
+                continue
+            if last is not None and t - last > gap_ms:
+                fired.append(last)
+            last = t
+        state.update((last,))
+        state.setTimeoutTimestamp(last + gap_ms)
+        yield pd.DataFrame({"user": [user] * len(fired), "last_edit_ms": fired,
+                            "timeout_ms": [t + gap_ms for t in fired]})
+
+    fired = rows.groupBy("user").applyInPandasWithState(
+        on_edits, "user string, last_edit_ms long, timeout_ms long", "last long", "append",
+        GroupStateTimeout.EventTimeTimeout)
+    return fired.select("user", F.timestamp_millis("last_edit_ms").alias("last_edit_ts"),
+                        F.timestamp_millis("timeout_ms").alias("timeout_ts"))

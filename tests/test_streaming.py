@@ -82,3 +82,84 @@ def test_product_state_stream_equals_batch(spark, data_root, replay_dir):
     got = {tuple(r) for r in latest.values()}
     expected = {tuple(r) for r in products.product_state_table(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_prices_to_hash_stream_last_write_wins(spark, data_root, replay_dir):
+    import glob
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    _split(data_dir, "product_messages", [("timestamp", "ascending"), ("partition", "ascending"),
+                                          ("offset", "ascending")], 3, replay_dir)
+    store = os.path.join(replay_dir, "hash")
+    os.makedirs(store)
+    rejects = []
+
+    def client_factory(partition):
+        class FileHash:
+            # A stand-in for a key-value client: each write appends "field value" lines.
+            def __init__(self):
+                self.lines = []
+
+            def send(self, records):
+                self.lines.extend(f"{r['field']} {r['value']}" for r in records)
+
+            def close(self):
+                import uuid
+                with open(os.path.join(store, f"{uuid.uuid4().hex}.txt"), "w") as fh:
+                    fh.write("\n".join(self.lines))
+
+        return FileHash()
+
+    stream = table_stream(spark, replay_dir, "product_messages")
+    query = jobs.prices_to_hash(stream, client_factory, lambda df: rejects.append(df.count()))
+    _drain(query)
+    final = {}
+    for path in sorted(glob.glob(os.path.join(store, "*.txt")), key=os.path.getmtime):
+        for line in open(path).read().splitlines():
+            field, value = line.split(" ")
+            final[field] = value
+    expected = {r["field"]: r["value"] for r in products.prices_to_hash(spark, data_dir).collect()}
+    assert final == expected
+    total = spark.read.parquet(os.path.join(data_dir, "product_messages.parquet")).count()
+    valid = products.decode_prices(spark.read.parquet(os.path.join(data_dir, "product_messages.parquet"))) \
+        .where("valid_price").count()
+    assert sum(rejects) == total - valid
+
+
+def test_inactivity_timers_on_stream(spark, replay_dir):
+    import datetime
+
+    import pyarrow as pa
+
+    from eventide.streaming.sources import watched_folder
+
+    base = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc)
+
+    def at(minutes):
+        return base + datetime.timedelta(minutes=minutes)
+
+    # Made-up edits in time order; the last file's edit only advances event time.
+    files = [[("a", at(0)), ("a", at(30)), ("b", at(0))], [("a", at(150)), ("a", at(160))], [("z", at(600))]]
+    schema = pa.schema([("user", pa.string()), ("ts", pa.timestamp("us", tz="UTC"))])
+    folder = os.path.join(replay_dir, "edits")
+    os.makedirs(folder)
+    spark_schema = "user string, ts timestamp"
+    from pyspark.sql.types import _parse_datatype_string
+
+    query = None
+    for i, rows in enumerate(files):
+        table = pa.table({"user": [r[0] for r in rows], "ts": [r[1] for r in rows]}, schema=schema)
+        pq.write_table(table, os.path.join(folder, f"edits-{i}.parquet"))
+        stream = watched_folder(spark, folder, _parse_datatype_string(spark_schema), max_files_per_trigger=1)
+        if query is None:
+            query = (jobs.inactivity_timeouts(stream, delay="0 seconds").writeStream.format("memory")
+                     .queryName("timeouts").outputMode("append")
+                     .option("checkpointLocation", os.path.join(replay_dir, "_cp")).start())
+        query.processAllAvailable()
+    # One more trigger lets the timers fire against the final watermark.
+    pq.write_table(pa.table({"user": ["z"], "ts": [at(601)]}, schema=schema), os.path.join(folder, "edits-9.parquet"))
+    query.processAllAvailable()
+    query.stop()
+    got = {(r["user"], r["last_edit_ts"]) for r in spark.sql("SELECT * FROM timeouts").collect()}
+    naive = {(u, t.replace(tzinfo=None)) for u, t in [("a", at(30)), ("b", at(0)), ("a", at(160))]}
+    assert got == naive
