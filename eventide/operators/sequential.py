@@ -14,15 +14,18 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def fold_sorted(df: DataFrame, keys: list[str], order: list[Column], step: Callable,
-                init: Callable, schema: str, num_partitions: int | None = None) -> DataFrame:
+                init: Callable, schema: str, num_partitions: int | None = None,
+                finish: Callable | None = None) -> DataFrame:
     """Fold each key's rows in ``order`` with ``step(state, row) -> (state, out)``.
 
     ``init(row)`` builds the state from a key's first row and returns
     ``(state, out)``; ``out`` is a dict of output columns or None to emit
-    nothing.  Rows are plain dicts of the input columns.
+    nothing.  ``finish(key, state)`` may emit one more dict when a key ends.
+    Rows are plain dicts of the input columns.
     """
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartition(parts, *keys).sortWithinPartitions(*keys, *order)
@@ -36,6 +39,10 @@ def fold_sorted(df: DataFrame, keys: list[str], order: list[Column], step: Calla
             records = batch.to_dict("records")
             for key, row in zip(key_values, records):
                 if key != current:
+                    if current is not None and finish is not None:
+                        done = finish(current, state)
+                        if done is not None:
+                            rows.append(done)
                     current = key
                     state, out = init(row)
                 else:
@@ -43,5 +50,104 @@ def fold_sorted(df: DataFrame, keys: list[str], order: list[Column], step: Calla
                 if out is not None:
                     rows.append(out)
             yield pd.DataFrame(rows, columns=out_cols)
+        if current is not None and finish is not None:
+            done = finish(current, state)
+            if done is not None:
+                yield pd.DataFrame([done], columns=out_cols)
 
     return ordered.mapInPandas(run, schema)
+
+
+def halving_fold(df: DataFrame, key: str, order: list[str], value: str, bucket: Column,
+                 out: str = "acc") -> DataFrame:
+    """Per key, ``acc = first value``, then ``acc = (acc + value) / 2`` (64-bit,
+    truncating toward zero) in ``order``; every intermediate result is kept.
+
+    The step is monotone in ``acc`` and halves any difference between two
+    accumulators (up to rounding), so runs started from the smallest and the
+    largest value a key can carry meet after a few dozen rows; from there on
+    the result no longer depends on the carry.  That makes an exact parallel
+    fold possible:
+
+    1. each (key, bucket) runs both extreme trajectories and records its
+       result when they meet, or the values it cannot resolve without a carry;
+    2. per key, the carries into each bucket are resolved from these small
+       summaries in bucket order;
+    3. each (key, bucket) folds its rows from its true carry.
+
+    A busy key is thus folded by many tasks, each holding one bucket.
+    """
+    rows = df.withColumn("__b", bucket)
+    bounds = rows.groupBy(key).agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"),
+                                   F.min("__b").alias("__first_b"))
+    rows = rows.join(bounds, key)
+    order_cols = [F.col(c) for c in order]
+
+    def half(a: int, v: int) -> int:
+        t = a + v
+        return t // 2 if t >= 0 else -((-t) // 2)
+
+    # 1. Per (key, bucket): the result when both extreme runs meet, else the
+    #    values still waiting for a carry.  State: [first?, low, high, acc, pending].
+    def start(row):
+        v = int(row[value])
+        if row["__b"] == row["__first_b"]:
+            return [True, None, None, v, None], None
+        low, high = half(int(row["__lo"]), v), half(int(row["__hi"]), v)
+        if low == high:
+            return [False, None, None, low, None], None
+        return [False, low, high, None, [v]], None
+
+    def advance(state, row):
+        v = int(row[value])
+        if state[3] is not None:
+            state[3] = half(state[3], v)
+        else:
+            state[1], state[2] = half(state[1], v), half(state[2], v)
+            state[4].append(v)
+            if state[1] == state[2]:
+                state[3], state[4] = state[1], None
+        return state, None
+
+    def summary(group, state):
+        merged = state[3] is not None
+        return {key: group[0], "__b": group[1], "__final": state[3] if merged else None,
+                "__pending": None if merged else state[4]}
+
+    summaries = fold_sorted(rows, [key, "__b"], order_cols, advance, start,
+                            f"{key} long, __b long, __final long, __pending array<long>", finish=summary)
+
+    # 2. Per key, resolve the carry into each bucket from the summaries.
+    def resolve(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("__b", kind="mergesort")
+        carries, carry = [], None
+        for final, pending in zip(frame["__final"].tolist(), frame["__pending"].tolist()):
+            carries.append(carry)
+            if final is not None and final == final:
+                carry = int(final)
+            else:
+                for v in pending:
+                    carry = half(carry, int(v))
+        return pd.DataFrame({key: frame[key], "__b": frame["__b"],
+                             "__carry": pd.array(carries, dtype="Int64")})
+
+    carries = summaries.groupBy(key).applyInPandas(resolve, f"{key} long, __b long, __carry long")
+
+    # 3. Per (key, bucket): fold the rows from the true carry.
+    kept = [f for f in df.schema.fields]
+
+    def emit(row, acc):
+        return {**{f.name: row[f.name] for f in kept}, out: acc}
+
+    def first_row(row):
+        carry = row["__carry"]
+        acc = int(row[value]) if carry is None or carry != carry else half(int(carry), int(row[value]))
+        return acc, emit(row, acc)
+
+    def next_row(acc, row):
+        acc = half(acc, int(row[value]))
+        return acc, emit(row, acc)
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept)
+    return fold_sorted(rows.join(carries, [key, "__b"]), [key, "__b"], order_cols, next_row, first_row,
+                       f"{schema}, {out} long")

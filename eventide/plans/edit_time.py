@@ -70,24 +70,22 @@ def allowed_lateness_panes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Pane 0 holds the on-time rows; each accepted late row re-fires the window
     as one more pane (1, 2, ... in arrival order) with cumulative totals.
+    One analytic window per (wiki, hour) orders on-time rows before late ones
+    (on-time rows always arrive first), so every pane is a running total.
     """
-    rows = _hourly_classified(spark, data_dir)
-    on_time = (rows.where(F.col("lateness") == "on_time")
-               .groupBy("wiki", "window_start")
-               .agg(F.count(F.lit(1)).alias("edits"), F.sum(_bytes()).alias("bytes")))
-    late = rows.where(F.col("lateness") == "late").select("wiki", "window_start", "seq", _bytes().alias("b"))
-    by_arrival = Window.partitionBy("wiki", "window_start").orderBy("seq")
-    late_panes = (late
-                  .withColumn("pane_index", F.row_number().over(by_arrival).cast("long"))
-                  .withColumn("late_bytes", F.sum("b").over(
-                      by_arrival.rowsBetween(Window.unboundedPreceding, 0)))
-                  .join(on_time, ["wiki", "window_start"], "left")
-                  .select("wiki", "window_start", "pane_index",
-                          (F.coalesce(F.col("edits"), F.lit(0)) + F.col("pane_index")).alias("edits"),
-                          (F.coalesce(F.col("bytes"), F.lit(0)) + F.col("late_bytes")).alias("bytes")))
-    first_panes = on_time.select("wiki", "window_start", F.lit(0).cast("long").alias("pane_index"),
-                                 "edits", "bytes")
-    return first_panes.unionByName(late_panes)
+    rows = (_hourly_classified(spark, data_dir).where(F.col("lateness") != "dropped")
+            .withColumn("__late", (F.col("lateness") == "late").cast("int")))
+    window = Window.partitionBy("wiki", "window_start")
+    upto = window.orderBy("__late", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    panes = rows.select(
+        "wiki", "window_start", "__late",
+        F.count(F.lit(1)).over(upto).alias("edits"),
+        F.sum(_bytes()).over(upto).alias("bytes"),
+        F.sum(F.col("__late")).over(upto).cast("long").alias("pane_index"),
+        F.sum(1 - F.col("__late")).over(window).alias("__on_time"))
+    # Late rows fire their own pane; the last on-time row carries pane 0's totals.
+    fired = (F.col("__late") == 1) | ((F.col("pane_index") == 0) & (F.col("edits") == F.col("__on_time")))
+    return panes.where(fired).select("wiki", "window_start", "pane_index", "edits", "bytes")
 
 
 ALLOWED_LATENESS_PANES_SQL = f"""

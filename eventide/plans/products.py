@@ -13,7 +13,7 @@ from eventide.functions import json as J
 from eventide.functions.time import DAY_US, floor_time
 from eventide.operators.panes import keep_near_last
 from eventide.operators.scan import Running, range_buckets, running
-from eventide.operators.sequential import fold_sorted
+from eventide.operators.sequential import fold_sorted, halving_fold
 from eventide.plans.sqlparts import DAY, PRODUCTS, bucket, jint, jstr
 from eventide.sources.tables import read_table
 from eventide.sources.topics import arrival_key, arrival_order, decode_prices
@@ -70,16 +70,26 @@ WINDOW w AS (PARTITION BY id ORDER BY "timestamp", partition, "offset" ROWS UNBO
 
 def price_halving_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's prices reduced in arrival order with ``(a + b) / 2``
-    (64-bit, truncating), emitting every intermediate result."""
+    (64-bit, truncating), emitting every intermediate result.
+
+    The fold is split by arrival-time buckets and stays exact (see
+    ``operators.sequential.halving_fold``), so a product holding a large
+    share of the messages is folded by many tasks.
+    """
     valid = _prices(spark, data_dir).where("valid_price").select("timestamp", "partition", "offset", "id", "price")
+    buckets = _arrival_bucket(spark, data_dir)
+    if buckets.count > 1:
+        folded = halving_fold(valid, "id", ["timestamp", "partition", "offset"], "price", buckets.column)
+        return folded.select("partition", "offset", "id", "price", "acc")
 
+    # Small input: one sequential fold per product.
     def init(row):
         return row["price"], {"partition": row["partition"], "offset": row["offset"], "id": row["id"],
                               "price": row["price"], "acc": row["price"]}
 
     def step(acc, row):
         total = acc + row["price"]  # 64-bit halving that truncates toward zero
-        acc = abs(total) // 2 if total >= 0 else -(abs(total) // 2)
+        acc = total // 2 if total >= 0 else -((-total) // 2)
         return acc, {"partition": row["partition"], "offset": row["offset"], "id": row["id"],
                      "price": row["price"], "acc": acc}
 

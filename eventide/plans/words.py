@@ -99,9 +99,9 @@ FROM t WHERE word <> '' GROUP BY word
 
 def combined_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of the text lines and of edit titles, counted together and per side."""
-    lines = read_table(spark, data_dir, "text_lines", "value") \
+    lines = spread(read_table(spark, data_dir, "text_lines", "value")) \
         .select(F.explode(word_tokens(F.col("value"), drop_empty=True)).alias("word"), F.lit(1).alias("side"))
-    titles = read_table(spark, data_dir, "edit_events", "title") \
+    titles = spread(read_table(spark, data_dir, "edit_events", "title")) \
         .select(F.explode(word_tokens(F.col("title"), drop_empty=True)).alias("word"), F.lit(2).alias("side"))
     both = lines.unionByName(titles)
     return (both.groupBy("word")

@@ -155,3 +155,30 @@ def test_split_select_and_union(spark):
     tagged = df.withColumn("tags", tag([("even", F.col("value") % 2 == 0), ("big", F.col("value") > 4)]))
     assert sorted(r["value"] for r in select_tags(tagged, "tags", ["big"]).collect()) == [5, 6, 7, 8]
     assert union_all(df, df).count() == 16
+
+
+def test_parallel_halving_fold_matches_sequential(spark):
+    import random
+
+    from eventide.operators.sequential import halving_fold
+
+    rng = random.Random(7)
+    rows, seq = [], 0
+    for key, count in ((1, 900), (2, 40), (3, 1), (4, 130)):
+        for _ in range(count):
+            seq += 1
+            price = rng.choice([rng.randint(-500_000, 500_000), rng.randint(0, 3), 10_000, -1])
+            rows.append((key, seq, price))
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "id long, seq long, price long")
+    out = halving_fold(df, "id", ["seq"], "price", (F.col("seq") / 25).cast("long"))
+    got = {r["seq"]: r["acc"] for r in out.collect()}
+    expected, acc = {}, {}
+    for key, s, price in sorted(rows, key=lambda r: r[1]):
+        if key not in acc:
+            acc[key] = price
+        else:
+            total = acc[key] + price
+            acc[key] = total // 2 if total >= 0 else -((-total) // 2)
+        expected[s] = acc[key]
+    assert got == expected
