@@ -95,16 +95,6 @@ def running_max_before(df: DataFrame, keys: list[str], order: list[Column], orde
     return running(df, keys, order, [Running(out, "max", value, inclusive=False)], bucket)
 
 
-def window_end_of(ts: Column, size_us: int) -> Column:
-    us = F.unix_micros(ts)
-    return F.timestamp_micros(us - F.pmod(us, F.lit(size_us)) + F.lit(size_us))
-
-
-def rank_within(keys: list[str], order: list[Column]) -> Column:
-    """1-based rank in ``order`` within ``keys`` (for small per-window groups)."""
-    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-
-
 def merged_partition_watermark(valid: DataFrame, partitions: DataFrame, delay_ms: int,
                                rows_per_bucket: int | None = None) -> DataFrame:
     """Per-partition watermarks merged by minimum, as each message arrives.

@@ -17,7 +17,7 @@ from eventide.operators.panes import count_trigger_evict_after as evicting_count
 from eventide.operators.panes import fire_and_purge_on
 from eventide.operators.routing import select_tags, tag
 from eventide.operators.scan import Running, range_buckets, running
-from eventide.operators.windows import count_index, sliding_count_windows, tumbling_count_windows
+from eventide.operators.windows import sliding_count_windows, tumbling_count_windows
 from eventide.sources.tables import read_table
 
 

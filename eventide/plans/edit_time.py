@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.time import HOUR_US, MINUTE_US
+from eventide.functions.time import MINUTE_US
 from eventide.operators.eventtime import behind, bounded_watermark, lateness_class, periodic_watermark
 from eventide.plans.sqlparts import EDIT_WM, HOUR, MINUTE, bucket
 from eventide.sources.tables import read_table
