@@ -17,6 +17,7 @@ from eventide.operators.panes import count_trigger_evict_after as evicting_count
 from eventide.operators.panes import fire_and_purge_on
 from eventide.operators.routing import select_tags, tag
 from eventide.operators.scan import Running, range_buckets, running
+from eventide.operators.windows import inactivity_timeouts as timers
 from eventide.operators.windows import sliding_count_windows, tumbling_count_windows
 from eventide.sources.tables import read_table
 
@@ -57,16 +58,7 @@ def inactivity_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     editor has an edit in ``(t, t + 1 hour]``; pending timers fire at the end.
     """
     edits = _with_user(spark, data_dir, "user", "ts").where(F.col("ts").isNotNull())
-    times = edits.select("user", "ts").distinct()  # edits with equal ts share one timer
-    # The next edit time is the smallest later ts: a running min in descending time order.
-    desc_us = -F.unix_micros("ts")
-    scanned = running(times, ["user"], [desc_us.asc()],
-                      [Running("__next", "min", F.col("ts"), inclusive=False)],
-                      range_buckets(edits, desc_us))
-    fires = F.col("__next").isNull() | (F.unix_micros("__next") > F.unix_micros("ts") + F.lit(HOUR_US))
-    return scanned.where(fires).select(
-        "user", F.col("ts").alias("last_edit_ts"),
-        F.timestamp_micros(F.unix_micros("ts") + F.lit(HOUR_US)).alias("timeout_ts"))
+    return timers(edits, ["user"], "ts", HOUR_US).withColumnRenamed("last_ts", "last_edit_ts")
 
 
 INACTIVITY_TIMEOUTS_SQL = """

@@ -298,3 +298,18 @@ m AS (SELECT *, max(ts) OVER (PARTITION BY "user", window_start) AS mx FROM r)
 SELECT "user", window_start, count(*) AS kept, sum(b)::BIGINT AS bytes
 FROM m WHERE ts > mx - INTERVAL 10 MINUTE GROUP BY 1, 2
 """
+
+
+def bot_edit_share_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per wiki and event-time hour: edits, edits by bots, and the bots' share."""
+    edits = _edits(spark, data_dir, "wiki", "ts", "is_bot")
+    return (edits.groupBy("wiki", tumbling("ts", "1 hour").start.alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("edits"), F.count(F.when(F.col("is_bot"), 1)).alias("bot_edits"))
+            .withColumn("bot_share", F.col("bot_edits") / F.col("edits")))
+
+
+BOT_EDIT_SHARE_HOURLY_SQL = f"""
+SELECT wiki, {bucket('ts', HOUR)} AS window_start, count(*) AS edits, count(*) FILTER (WHERE is_bot) AS bot_edits,
+       count(*) FILTER (WHERE is_bot) / count(*) AS bot_share
+FROM edit_events WHERE ts IS NOT NULL GROUP BY 1, 2
+"""

@@ -396,3 +396,26 @@ def valid_reading_rows(spark: SparkSession, data_dir: str) -> list:
     readings = _metrics(spark, data_dir).where(
         F.col("valid") & F.col("host_ip").isNotNull() & F.col("used_percent").isNotNull())
     return readings.select("host_ip", "name", "event_ms", "used_percent").collect()
+
+
+def host_silence_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts that go quiet: a timeout whenever 5 minutes of event time pass
+    without a valid reading from the host (any metric name).  One row per
+    firing: host_ip, last_ts (the last reading's event time), timeout_ts."""
+    from eventide.functions.time import MINUTE_US
+    from eventide.operators.windows import inactivity_timeouts
+
+    readings = _metrics(spark, data_dir).where(F.col("valid") & F.col("host_ip").isNotNull()) \
+        .select("host_ip", F.timestamp_millis("event_ms").alias("event_time"))
+    return inactivity_timeouts(readings, ["host_ip"], "event_time", 5 * MINUTE_US).select(
+        "host_ip", "last_ts", "timeout_ts")
+
+
+HOST_SILENCE_TIMEOUTS_SQL = f"""
+WITH {METRICS},
+t AS (SELECT DISTINCT host_ip, event_ms FROM metrics WHERE valid AND host_ip IS NOT NULL),
+n AS (SELECT *, lead(event_ms) OVER (PARTITION BY host_ip ORDER BY event_ms) AS nxt FROM t)
+SELECT host_ip, to_timestamp(0) + to_microseconds(event_ms * 1000) AS last_ts,
+       to_timestamp(0) + to_microseconds((event_ms + 300000) * 1000) AS timeout_ts
+FROM n WHERE nxt IS NULL OR nxt > event_ms + 300000
+"""
