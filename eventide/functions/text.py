@@ -30,10 +30,13 @@ def word_tokens(text: Column, drop_empty: bool = False) -> Column:
     """Lower-case, then split on runs of non-word characters.
 
     With ``drop_empty`` the empty token (from a leading separator or an empty
-    line) is removed, as the word-count sinks do.
+    line) is removed, as the word-count sinks do; the leading/trailing rules
+    then no longer matter and a plain split suffices.
     """
-    tokens = split_keep_leading(F.lower(text), NON_WORD + "+")
-    return F.array_remove(tokens, "") if drop_empty else tokens
+    lowered = F.lower(text)
+    if drop_empty:
+        return F.array_remove(F.split(lowered, NON_WORD + "+"), "")
+    return split_keep_leading(lowered, NON_WORD + "+")
 
 
 def whitespace_tokens(text: Column) -> Column:
