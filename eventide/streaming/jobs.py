@@ -235,3 +235,66 @@ def inactivity_timeouts(edits: DataFrame, gap_ms: int = 3_600_000, delay: str =
         GroupStateTimeout.EventTimeTimeout)
     return fired.select("user", F.timestamp_millis("last_edit_ms").alias("last_edit_ts"),
                         F.timestamp_millis("timeout_ms").alias("timeout_ts"))
+
+
+def rule_governed_alerts(messages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Alerts for readings above the rule in force at their event time, with the
+    rule stream held as keyed state shared with the metric stream.
+
+    Both streams are merged into one stream keyed by (metric name, field).
+    The state of a key is its list of rules (small: one entry per rule
+    change); each micro-batch first adds the new rules, then checks the new
+    readings against the rule with the largest time not after the reading's
+    event time (larger rule id wins ties; a null threshold means no rule).
+    """
+    import json as _json
+
+    from eventide.functions import json as J
+
+    valid = decode_metrics(messages).where("valid")
+    readings = valid.select(
+        "partition", "offset", "name", "event_ms", "host_ip",
+        F.explode(J.number_map(F.col("doc"), "$.fields")).alias("field", "__v"))
+    readings = readings.select(
+        F.lit(1).alias("kind"), "name", "field", "partition", "offset", "event_ms", "host_ip",
+        F.when(J.is_number_kind(F.schema_of_variant("__v")), F.variant_get("__v", "$", "double")).alias("value"),
+        F.lit(None).cast("long").alias("rule_id"), F.lit(None).cast("long").alias("rule_us"),
+        F.lit(None).cast("double").alias("threshold"), F.lit(None).cast("string").alias("severity")) \
+        .where(F.col("value").isNotNull())
+    rule_rows = rules.select(
+        F.lit(0).alias("kind"), F.col("metric_name").alias("name"), "field",
+        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
+        F.lit(None).cast("long").alias("event_ms"), F.lit(None).cast("string").alias("host_ip"),
+        F.lit(None).cast("double").alias("value"), "rule_id", F.unix_micros("ts").alias("rule_us"),
+        "threshold", "severity")
+
+    def check(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frame = pd.concat(list(batches))
+        held = _json.loads(state.get[0]) if state.exists else []
+        new_rules = frame[frame["kind"] == 0]
+        for r in new_rules.itertuples():
+            threshold = None if pd.isna(r.threshold) else float(r.threshold)
+            held.append([int(r.rule_us), int(r.rule_id), threshold, r.severity])
+        held.sort()
+        state.update((_json.dumps(held),))
+        alerts = []
+        for r in frame[frame["kind"] == 1].itertuples():
+            at_us = int(r.event_ms) * 1000
+            in_force = None
+            for rule in held:
+                if rule[0] <= at_us:
+                    in_force = rule
+                else:
+                    break
+            if in_force is not None and in_force[2] is not None and r.value > in_force[2]:
+                alerts.append({"partition": int(r.partition), "offset": int(r.offset), "name": key[0],
+                               "event_ms": int(r.event_ms), "host_ip": None if pd.isna(r.host_ip) else r.host_ip,
+                               "field": key[1], "value": float(r.value), "threshold": in_force[2],
+                               "rule_id": in_force[1], "severity": in_force[3]})
+        yield pd.DataFrame(alerts, columns=["partition", "offset", "name", "event_ms", "host_ip", "field",
+                                            "value", "threshold", "rule_id", "severity"])
+
+    return readings.unionByName(rule_rows).groupBy("name", "field").applyInPandasWithState(
+        check, "partition int, offset long, name string, event_ms long, host_ip string, field string, "
+               "value double, threshold double, rule_id long, severity string",
+        "rules string", "append", GroupStateTimeout.NoTimeout)

@@ -163,3 +163,23 @@ def test_inactivity_timers_on_stream(spark, replay_dir):
     got = {(r["user"], r["last_edit_ts"]) for r in spark.sql("SELECT * FROM timeouts").collect()}
     naive = {(u, t.replace(tzinfo=None)) for u, t in [("a", at(30)), ("b", at(0)), ("a", at(160))]}
     assert got == naive
+
+
+def test_rule_alerts_stream_equals_batch(spark, data_root, replay_dir):
+    from eventide.plans import metric_joins
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    rules_dir, metrics_dir = os.path.join(replay_dir, "rules"), os.path.join(replay_dir, "metrics")
+    os.makedirs(rules_dir)
+    os.makedirs(metrics_dir)
+    _split(data_dir, "metric_rules", [("rule_id", "ascending")], 1, rules_dir)
+    _split(data_dir, "metric_messages", [("timestamp", "ascending"), ("partition", "ascending"),
+                                         ("offset", "ascending")], 3, metrics_dir)
+    rules = table_stream(spark, rules_dir, "metric_rules")
+    messages = table_stream(spark, metrics_dir, "metric_messages")
+    query = (jobs.rule_governed_alerts(messages, rules).writeStream.format("memory").queryName("alerts")
+             .outputMode("append").option("checkpointLocation", os.path.join(replay_dir, "_cp")).start())
+    _drain(query)
+    got = {tuple(r) for r in spark.sql("SELECT * FROM alerts").collect()}
+    expected = {tuple(r) for r in metric_joins.rule_governed_alerts(spark, data_dir).collect()}
+    assert got == expected
