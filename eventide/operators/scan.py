@@ -19,6 +19,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,11 +58,15 @@ class Buckets:
 
 
 def range_buckets(df: DataFrame, value: Column, rows_per_bucket: int | None = None) -> Buckets:
-    """A bucket number from equal-width ranges of a long ``value``.
-
-    One small aggregate (min, max, count) sizes the buckets so that, for
-    evenly spread values, each holds about ``rows_per_bucket`` rows.  The
-    bucket is a pure function of the row, so recomputed tasks agree.
+    """Bucket numbers from ranges of a long ``value`` (non-decreasing in it).
+
+    One small aggregate (min, max, count) sizes equal-width buckets of about
+    ``rows_per_bucket`` rows for evenly spread values.  When the values are
+    not evenly spread (the largest equal-width bucket holds more than four
+    times its share), the boundaries become approximate quantiles instead,
+    and each row's bucket is found by a vectorized binary search over them.
+    Either way the bucket is a pure function of the row, so recomputed tasks
+    agree.  Null values fall into the first bucket (they sort first).
     """
     if rows_per_bucket is None:
         rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF,
@@ -68,12 +74,30 @@ def range_buckets(df: DataFrame, value: Column, rows_per_bucket: int | None = No
     stats = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi"),
                    F.count(value).alias("n")).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if lo is None:
+    buckets = max(1, math.ceil(n / max(1, rows_per_bucket))) if lo is not None else 1
+    if buckets == 1:
         return Buckets(F.lit(0).cast("long"), 1)
-    buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
     width = max(1, (int(hi) - int(lo)) // buckets + 1)
-    column = F.coalesce(F.floor((value - F.lit(int(lo))) / F.lit(width)).cast("long"), F.lit(-1).cast("long"))
-    return Buckets(column, buckets)
+    column = F.coalesce(F.floor((value - F.lit(int(lo))) / F.lit(width)).cast("long"), F.lit(0).cast("long"))
+    largest = df.groupBy(column.alias("__b")).count().agg(F.max("count")).first()[0]
+    if largest <= 4 * rows_per_bucket:
+        return Buckets(column, buckets)
+    return quantile_buckets(df, value, buckets)
+
+
+def quantile_buckets(df: DataFrame, value: Column, buckets: int) -> Buckets:
+    """Buckets bounded by approximate quantiles of ``value`` (one boundary per
+    bucket, collected to the driver; the count is bounded by the bucket count)."""
+    probabilities = [i / buckets for i in range(1, buckets)]
+    cuts = df.select(value.cast("double").alias("__v")).approxQuantile("__v", probabilities, 1 / (4 * buckets))
+    bounds = np.unique(np.asarray(cuts, dtype="float64"))
+
+    @F.pandas_udf("long")
+    def locate(values: pd.Series) -> pd.Series:
+        filled = values.astype("float64").fillna(-np.inf).to_numpy()
+        return pd.Series(np.searchsorted(bounds, filled, side="right").astype("int64"))
+
+    return Buckets(locate(value), len(bounds) + 1)
 
 
 def running(df: DataFrame, keys: list[str], order: list[Column], aggs: list[Running],

@@ -182,3 +182,18 @@ def test_parallel_halving_fold_matches_sequential(spark):
             acc[key] = total // 2 if total >= 0 else -((-total) // 2)
         expected[s] = acc[key]
     assert got == expected
+
+
+def test_skewed_order_values_get_balanced_buckets(spark):
+    from eventide.operators.scan import range_buckets
+
+    # Made-up arrival keys: dense near zero plus a few huge outliers.
+    rows = [("k", i, 1) for i in range(3000)] + [("k", 10 ** 15 + i, 1) for i in range(3)]
+    df = spark.createDataFrame(rows, "k string, seq long, v long")
+    buckets = range_buckets(df, F.col("seq"), rows_per_bucket=300)
+    sizes = [r["count"] for r in df.groupBy(buckets.column.alias("b")).count().collect()]
+    assert max(sizes) <= 4 * 300
+    ordered = df.select("seq", buckets.column.alias("b")).orderBy("seq").collect()
+    assert all(a["b"] <= b["b"] for a, b in zip(ordered, ordered[1:]))
+    out = running(df, ["k"], [F.col("seq")], [Running("n", "count", F.lit(1))], buckets)
+    assert sorted(r["n"] for r in out.collect()) == list(range(1, 3004))
