@@ -17,7 +17,10 @@ def _split(data_dir, table, order, parts, target):
     data = pq.read_table(os.path.join(data_dir, f"{table}.parquet")).sort_by(order)
     size = -(-data.num_rows // parts)
     for i in range(parts):
-        pq.write_table(data.slice(i * size, size), os.path.join(target, f"{table}-{i:03d}.parquet"))
+        path = os.path.join(target, f"{table}-{i:03d}.parquet")
+        pq.write_table(data.slice(i * size, size), path)
+        # File streams take new files oldest first: give each file its own time.
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     return data.schema
 
 
