@@ -1,6 +1,6 @@
 """Tokenizers with the splitting rules of the classic word-count jobs.
 
-The split follows the usual JVM ``String.split`` contract: leading empty
+The split behaves like the JVM's ``String.split``: leading empty
 tokens are kept, trailing empty tokens are dropped, an empty string gives one
 empty token and a string made only of separators gives none.
 """

@@ -23,9 +23,11 @@ def cpu_mem_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return cpu_mem_pairs(valid)
 
 
-def cpu_mem_pairs(valid: DataFrame) -> DataFrame:
-    """The window join itself; runs on two streaming sides as well."""
-    window_start = F.window(F.timestamp_millis("event_ms"), "1 minute").start.alias("window_start")
+def cpu_mem_pairs(valid: DataFrame, event_time: str | None = None) -> DataFrame:
+    """The window join itself; runs on two streaming sides as well, where
+    ``event_time`` names the watermarked time column so join state expires."""
+    time = F.col(event_time) if event_time else F.timestamp_millis("event_ms")
+    window_start = F.window(time, "1 minute").start.alias("window_start")
     cpu = valid.where(F.col("name") == "cpu").select(
         "host_ip", window_start, F.col("partition").alias("cpu_partition"),
         F.col("offset").alias("cpu_offset"), F.col("used_percent").alias("cpu_used"))

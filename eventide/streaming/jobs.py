@@ -81,7 +81,7 @@ def cpu_mem_join(messages: DataFrame, delay: str = "2 minutes") -> DataFrame:
     """Stream-stream window join of cpu and mem readings per host and minute."""
     valid = decode_metrics(messages).where("valid").where(F.col("host_ip").isNotNull()) \
         .withColumn("event_time", F.timestamp_millis("event_ms")).withWatermark("event_time", delay)
-    return cpu_mem_pairs(valid)
+    return cpu_mem_pairs(valid, "event_time")
 
 
 def enrich_with_current_rules(messages: DataFrame, load_rules, sink) -> StreamingQuery:

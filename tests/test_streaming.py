@@ -186,3 +186,19 @@ def test_rule_alerts_stream_equals_batch(spark, data_root, replay_dir):
     got = {tuple(r) for r in spark.sql("SELECT * FROM alerts").collect()}
     expected = {tuple(r) for r in metric_joins.rule_governed_alerts(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_cpu_mem_join_on_streams_equals_batch(spark, data_root, replay_dir):
+    from eventide.plans import metric_joins
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    _split(data_dir, "metric_messages", [("timestamp", "ascending"), ("partition", "ascending"),
+                                         ("offset", "ascending")], 3, replay_dir)
+    stream = table_stream(spark, replay_dir, "metric_messages")
+    # A watermark delay longer than any lateness in the data keeps every pair.
+    query = (jobs.cpu_mem_join(stream, delay="7 hours").writeStream.format("memory").queryName("cpu_mem")
+             .outputMode("append").option("checkpointLocation", os.path.join(replay_dir, "_cp")).start())
+    _drain(query)
+    got = sorted(tuple(r) for r in spark.sql("SELECT * FROM cpu_mem").collect())
+    expected = sorted(tuple(r) for r in metric_joins.cpu_mem_window_join(spark, data_dir).collect())
+    assert got == expected
