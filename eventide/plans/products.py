@@ -217,9 +217,9 @@ FROM l WHERE abs(price - last_price) < 1000 GROUP BY 1, 2
 """
 
 
-def catalog_rows(decoded: DataFrame) -> DataFrame:
-    """Current catalog from product events: the last valid message per id decides;
-    a status of -3 deletes the product."""
+def catalog_changes(decoded: DataFrame) -> DataFrame:
+    """The last valid event per product id among ``decoded`` messages, with its
+    arrival key ``k`` (kept so later changes can be merged by arrival order)."""
     doc = F.col("doc")
     fields = decoded.where(F.col("id").isNotNull()).select(
         "id", arrival_key().alias("k"), "partition", "offset",
@@ -227,14 +227,31 @@ def catalog_rows(decoded: DataFrame) -> DataFrame:
         J.get_int(doc, "$.shopId").alias("shop_id"), J.get_string(doc, "$.brandName").alias("brand_name"),
         F.col("status").cast("int").alias("status"), F.col("price"),
         F.when(J.is_array(doc, "$.tags"), J.string_elements(doc, "$.tags")).alias("tags"))
-    payload = [c for c in fields.columns if c not in ("id", "k")]
-    last = fields.groupBy("id").agg(F.max(F.struct("k", *payload)).alias("l"))
-    current = last.select("id", *[F.col(f"l.{c}").alias(c) for c in payload])
-    return current.where(F.coalesce(F.col("status") != -3, F.lit(True))).select(
+    return merge_catalog(fields)
+
+
+def merge_catalog(events: DataFrame) -> DataFrame:
+    """Keep, per id, the event with the largest arrival key ``k`` (upsert by id).
+    Deleted products stay as tombstones so an older replayed event cannot
+    bring them back."""
+    payload = [c for c in events.columns if c not in ("id", "k")]
+    last = events.groupBy("id").agg(F.max(F.struct("k", *payload)).alias("l"))
+    return last.select("id", "l.k", *[F.col(f"l.{c}").alias(c) for c in payload])
+
+
+def catalog_view(state: DataFrame) -> DataFrame:
+    """The visible catalog: tombstones (status -3) removed."""
+    return state.where(F.coalesce(F.col("status") != -3, F.lit(True))).select(
         "id", "name", "code", "shop_id", "brand_name", "status", "price", "tags",
         F.col("partition").alias("last_partition"), F.col("offset").alias("last_offset"))
 
 
+def catalog_rows(decoded: DataFrame) -> DataFrame:
+    """Current catalog from product events: the last valid message per id decides;
+    a status of -3 deletes the product."""
+    return catalog_view(catalog_changes(decoded))
+
+
 def product_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product catalog after upserting every event by id and deleting status -3."""
     return catalog_rows(_prices(spark, data_dir))

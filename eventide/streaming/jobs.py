@@ -298,3 +298,49 @@ def rule_governed_alerts(messages: DataFrame, rules: DataFrame) -> DataFrame:
         check, "partition int, offset long, name string, event_ms long, host_ip string, field string, "
                "value double, threshold double, rule_id long, severity string",
         "rules string", "append", GroupStateTimeout.NoTimeout)
+
+
+def catalog_upsert(messages: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+    """Maintain the product catalog from product events, merged by id.
+
+    Each micro-batch merges its last event per id into the catalog state
+    (latest arrival wins, deletions kept as tombstones) and writes the new
+    state as version ``batch=<id>`` under ``table_path``.  A replayed batch
+    rewrites the same version with the same content, and replayed messages
+    never win over newer ones, so restarts are idempotent.  Read the current
+    catalog with ``read_catalog``.
+    """
+    from eventide.plans.products import catalog_changes, merge_catalog
+    from eventide.sources.topics import decode_prices
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changes = catalog_changes(decode_prices(batch))
+        previous = _latest_version(spark, table_path, before=batch_id)
+        state = changes if previous is None else merge_catalog(
+            spark.read.parquet(previous).unionByName(changes))
+        state.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id:012d}")
+
+    return (messages.writeStream.foreachBatch(per_batch)
+            .option("checkpointLocation", checkpoint).start())
+
+
+def _latest_version(spark, table_path: str, before: int | None = None) -> str | None:
+    """Path of the newest catalog version (optionally older than batch ``before``)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return None
+    versions = sorted(int(status.getPath().getName().split("=")[1]) for status in fs.listStatus(jvm_path)
+                      if status.getPath().getName().startswith("batch="))
+    versions = [v for v in versions if before is None or v < before]
+    if not versions:
+        return None
+    return f"{table_path}/batch={versions[-1]:012d}"
+
+
+def read_catalog(spark, table_path: str) -> DataFrame:
+    """The current catalog written by ``catalog_upsert`` (tombstones removed)."""
+    from eventide.plans.products import catalog_view
+
+    return catalog_view(spark.read.parquet(_latest_version(spark, table_path)))

@@ -202,3 +202,15 @@ def test_cpu_mem_join_on_streams_equals_batch(spark, data_root, replay_dir):
     got = sorted(tuple(r) for r in spark.sql("SELECT * FROM cpu_mem").collect())
     expected = sorted(tuple(r) for r in metric_joins.cpu_mem_window_join(spark, data_dir).collect())
     assert got == expected
+
+
+def test_catalog_upsert_stream_equals_batch(spark, data_root, replay_dir):
+    data_dir = os.path.join(data_root, "odd")
+    _split(data_dir, "product_messages", [("timestamp", "ascending"), ("partition", "ascending"),
+                                          ("offset", "ascending")], 3, replay_dir)
+    out = tempfile.mkdtemp(prefix="eventide-catalog-")
+    table, checkpoint = os.path.join(out, "catalog"), os.path.join(out, "_cp")
+    _drain(jobs.catalog_upsert(table_stream(spark, replay_dir, "product_messages"), table, checkpoint))
+    got = sorted(map(tuple, jobs.read_catalog(spark, table).collect()))
+    expected = sorted(map(tuple, products.product_catalog_upsert(spark, data_dir).collect()))
+    assert got == expected
