@@ -63,7 +63,18 @@ def rolling_word_count(lines: DataFrame) -> DataFrame:
         GroupStateTimeout.NoTimeout)
 
 
-def metrics_to_folder(messages: DataFrame, path: str, checkpoint: str, trigger_once: bool = False) -> StreamingQuery:
+def _checkpoint(messages: DataFrame, checkpoint: str | None, name: str) -> str:
+    """The query's checkpoint folder: as given, else below the cluster's shared
+    ``spark.checkpoint.dir``."""
+    if checkpoint:
+        return checkpoint
+    from eventide.session import checkpoint_root
+
+    return f"{checkpoint_root(messages.sparkSession)}/{name}"
+
+
+def metrics_to_folder(messages: DataFrame, path: str, checkpoint: str | None = None,
+                      trigger_once: bool = False) -> StreamingQuery:
     """Continuously decode metric messages into Parquet files under ``path``.
 
     The file sink commits each micro-batch atomically and records it in the
@@ -72,7 +83,8 @@ def metrics_to_folder(messages: DataFrame, path: str, checkpoint: str, trigger_o
     """
     rows = metric_table_rows(decode_metrics(messages))
     writer = (rows.writeStream.format("parquet").option("path", path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+              .option("checkpointLocation", _checkpoint(messages, checkpoint, "metrics_to_folder"))
+              .outputMode("append"))
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -84,7 +96,8 @@ def cpu_mem_join(messages: DataFrame, delay: str = "2 minutes") -> DataFrame:
     return cpu_mem_pairs(valid, "event_time")
 
 
-def enrich_with_current_rules(messages: DataFrame, load_rules, sink) -> StreamingQuery:
+def enrich_with_current_rules(messages: DataFrame, load_rules, sink,
+                              checkpoint: str | None = None) -> StreamingQuery:
     """Enrich each micro-batch of metrics with the rule set as it is *now*.
 
     ``load_rules()`` returns the rule stream's table; it is read again for
@@ -95,7 +108,8 @@ def enrich_with_current_rules(messages: DataFrame, load_rules, sink) -> Streamin
         valid = decode_metrics(batch).where("valid")
         sink(enrich_with_rules(valid, current_rules(load_rules())), batch_id)
 
-    return messages.writeStream.foreachBatch(per_batch).start()
+    return (messages.writeStream.foreachBatch(per_batch)
+            .option("checkpointLocation", _checkpoint(messages, checkpoint, "enrich_with_current_rules")).start())
 
 
 def product_state(messages: DataFrame) -> DataFrame:
@@ -122,7 +136,8 @@ def product_state(messages: DataFrame) -> DataFrame:
         "messages long, max_price long, last_price long", "update", GroupStateTimeout.NoTimeout)
 
 
-def prices_to_hash(messages: DataFrame, client_factory, rejects_sink, print_sink=None) -> StreamingQuery:
+def prices_to_hash(messages: DataFrame, client_factory, rejects_sink, print_sink=None,
+                   checkpoint: str | None = None) -> StreamingQuery:
     """Keep the latest price per product id in the hash ``redis-sink``.
 
     Each micro-batch: accepted messages (integer id and price) are reduced to
@@ -146,11 +161,12 @@ def prices_to_hash(messages: DataFrame, client_factory, rejects_sink, print_sink
         finally:
             decoded.unpersist()
 
-    return messages.writeStream.foreachBatch(per_batch).start()
+    return (messages.writeStream.foreachBatch(per_batch)
+            .option("checkpointLocation", _checkpoint(messages, checkpoint, "prices_to_hash")).start())
 
 
 def metrics_to_search_index(messages: DataFrame, client_factory, rejects_sink,
-                            checkpoint: str, bulk_actions: int = 3000) -> StreamingQuery:
+                            checkpoint: str | None = None, bulk_actions: int = 3000) -> StreamingQuery:
     """Index every valid metric under an index named after it, in bulk requests
     of at most ``bulk_actions``; document ids come from partition and offset,
     so a replayed batch overwrites the same documents."""
@@ -163,11 +179,11 @@ def metrics_to_search_index(messages: DataFrame, client_factory, rejects_sink,
         rejects_sink(routed["rejects"].select("topic", "partition", "offset", "reason"))
 
     return (messages.writeStream.foreachBatch(per_batch)
-            .option("checkpointLocation", checkpoint).start())
+            .option("checkpointLocation", _checkpoint(messages, checkpoint, "metrics_to_search_index")).start())
 
 
 def users_to_table(messages: DataFrame, url: str, table: str, properties: dict[str, str],
-                   quarantine_sink, checkpoint: str) -> StreamingQuery:
+                   quarantine_sink, checkpoint: str | None = None) -> StreamingQuery:
     """Insert new users decoded from the user topic into a relational table.
 
     Each micro-batch keeps the first loadable message per id and inserts only
@@ -186,7 +202,7 @@ def users_to_table(messages: DataFrame, url: str, table: str, properties: dict[s
                         .select("topic", "partition", "offset", "reason"))
 
     return (messages.writeStream.foreachBatch(per_batch)
-            .option("checkpointLocation", checkpoint).start())
+            .option("checkpointLocation", _checkpoint(messages, checkpoint, "users_to_table")).start())
 
 
 def dedup_edits(edits: DataFrame, delay: str = "7 hours") -> DataFrame:
@@ -300,7 +316,7 @@ def rule_governed_alerts(messages: DataFrame, rules: DataFrame) -> DataFrame:
         "rules string", "append", GroupStateTimeout.NoTimeout)
 
 
-def catalog_upsert(messages: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+def catalog_upsert(messages: DataFrame, table_path: str, checkpoint: str | None = None) -> StreamingQuery:
     """Maintain the product catalog from product events, merged by id.
 
     Each micro-batch merges its last event per id into the catalog state
@@ -322,7 +338,7 @@ def catalog_upsert(messages: DataFrame, table_path: str, checkpoint: str) -> Str
         state.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id:012d}")
 
     return (messages.writeStream.foreachBatch(per_batch)
-            .option("checkpointLocation", checkpoint).start())
+            .option("checkpointLocation", _checkpoint(messages, checkpoint, "catalog_upsert")).start())
 
 
 def _latest_version(spark, table_path: str, before: int | None = None) -> str | None:
