@@ -13,7 +13,7 @@ from eventide.functions import json as J
 from eventide.functions.time import DAY_US, floor_time
 from eventide.operators.panes import keep_near_last
 from eventide.operators.scan import Running, range_buckets, running
-from eventide.operators.sequential import fold_sorted, halving_fold
+from eventide.operators.sequential import delta_trigger, fold_sorted, halving_fold
 from eventide.plans.sqlparts import DAY, PRODUCTS, bucket, jint, jstr
 from eventide.sources.tables import read_table
 from eventide.sources.topics import arrival_key, arrival_order, decode_prices
@@ -115,7 +115,12 @@ def price_delta_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delta trigger: fire for a product whenever its price moves more than 1000
     cents from the last fired price (the first message is the first anchor)."""
     valid = _prices(spark, data_dir).where("valid_price").select("timestamp", "partition", "offset", "id", "price")
+    buckets = _arrival_bucket(spark, data_dir)
+    if buckets.count > 1:
+        fired = delta_trigger(valid, "id", ["timestamp", "partition", "offset"], "price", buckets.column, 1000)
+        return fired.select("partition", "offset", "id", "price", "anchor_price")
 
+    # Small input: one sequential fold per product.
     def init(row):
         return row["price"], None
 

@@ -197,3 +197,30 @@ def test_skewed_order_values_get_balanced_buckets(spark):
     assert all(a["b"] <= b["b"] for a, b in zip(ordered, ordered[1:]))
     out = running(df, ["k"], [F.col("seq")], [Running("n", "count", F.lit(1))], buckets)
     assert sorted(r["n"] for r in out.collect()) == list(range(1, 3004))
+
+
+def test_parallel_delta_trigger_matches_sequential(spark):
+    import random
+
+    from eventide.operators.sequential import delta_trigger
+
+    rng = random.Random(11)
+    rows, seq = [], 0
+    for key, count in ((1, 900), (2, 60), (3, 1), (4, 200)):
+        level = 0
+        for _ in range(count):
+            seq += 1
+            level += rng.choice([0, 0, 150, -150, 900, -900, 2500, -2500])
+            rows.append((key, seq, level + rng.randint(-400, 400)))
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "id long, seq long, price long")
+    out = delta_trigger(df, "id", ["seq"], "price", (F.col("seq") / 23).cast("long"), 1000)
+    got = {(r["seq"], r["anchor_price"]) for r in out.collect()}
+    expected, anchor = set(), {}
+    for key, s, price in sorted(rows, key=lambda r: r[1]):
+        if key not in anchor:
+            anchor[key] = price
+        elif abs(price - anchor[key]) > 1000:
+            expected.add((s, anchor[key]))
+            anchor[key] = price
+    assert got == expected
