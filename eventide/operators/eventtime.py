@@ -96,7 +96,7 @@ def running_max_before(df: DataFrame, keys: list[str], order: list[Column], orde
 
 
 def merged_partition_watermark(valid: DataFrame, partitions: DataFrame, delay_ms: int,
-                               rows_per_bucket: int | None = None) -> DataFrame:
+                               rows_per_bucket: int | None = None, sized_from: DataFrame | None = None) -> DataFrame:
     """Per-partition watermarks merged by minimum, as each message arrives.
 
     ``valid`` holds ``timestamp, partition, offset, event_ms`` (arrival order is
@@ -108,13 +108,15 @@ def merged_partition_watermark(valid: DataFrame, partitions: DataFrame, delay_ms
     Buckets of arrival time are processed in parallel.  Each bucket receives
     the per-partition maxima of all earlier buckets (one row per partition)
     and walks its own rows in order; the carried state is one value per
-    partition, never the rows themselves.
+    partition, never the rows themselves.  ``sized_from`` (for example the raw
+    topic) sizes the arrival buckets without decoding the messages again.
     """
     import pandas as pd
 
     n_partitions = partitions.select("partition").distinct().count()  # topic partition count
     kwargs = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
-    bucket = range_buckets(valid, F.unix_micros("timestamp"), **kwargs).column
+    bucket = range_buckets(sized_from if sized_from is not None else valid, F.unix_micros("timestamp"),
+                           **kwargs).column
     rows = valid.select(F.unix_micros("timestamp").alias("t"), "partition", "offset", "event_ms",
                         bucket.alias("b"))
     per_bucket = rows.groupBy("b", "partition").agg(F.max("event_ms").alias("m"))

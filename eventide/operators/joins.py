@@ -33,7 +33,7 @@ def window_join(left: DataFrame, right: DataFrame, keys: list[str], window_col:
 
 def asof_rules(events: DataFrame, rules: DataFrame, keys: list[str], event_time_us: Column,
                rule_time_us: Column, rule_payload: list[str], rule_order: list[str],
-               out: str = "rule") -> DataFrame:
+               out: str = "rule", buckets=None) -> DataFrame:
     """Attach to each event the rule in force at its time.
 
     For an event and its key, the rule in force is the one with the largest
@@ -41,6 +41,8 @@ def asof_rules(events: DataFrame, rules: DataFrame, keys: list[str], event_time_
     Events and rules are merged into one keyed stream ordered by time (rules
     first at equal times) and a running max carries the latest rule forward;
     the scan is bucketed by time, so a busy key is not pinned to one task.
+    ``buckets`` (micro-second scale) may be sized from a cheaper input, such as
+    the record times of the same messages.
     """
     rule_struct = F.struct(rule_time_us.alias("__t"), *[F.col(c) for c in rule_order],
                            *[F.col(c) for c in rule_payload])
@@ -48,6 +50,7 @@ def asof_rules(events: DataFrame, rules: DataFrame, keys: list[str], event_time_
     ev = events.select(*event_cols, event_time_us.alias("__time"), F.lit(1).alias("__kind"))
     rl = rules.select(*keys, rule_time_us.alias("__time"), F.lit(0).alias("__kind"), rule_struct.alias("__rule"))
     merged = ev.unionByName(rl, allowMissingColumns=True)
+    bucket = buckets.of(F.col("__time")) if buckets is not None else range_buckets(merged, F.col("__time"))
     scanned = running(merged, keys, [F.col("__time"), F.col("__kind")], [Running(out, "max", F.col("__rule"))],
-                      range_buckets(merged, F.col("__time")))
+                      bucket)
     return scanned.where(F.col("__kind") == 1).select(*event_cols, out)

@@ -50,11 +50,20 @@ _MERGE = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 
 
 class Buckets:
-    """A bucket column together with the number of buckets it can take."""
+    """A bucket column together with the number of buckets it can take.
 
-    def __init__(self, column: Column, count: int):
+    ``of(value)`` applies the same boundaries to another expression on the
+    same scale (for example event times bucketed by the ranges found on the
+    record times of the same messages).
+    """
+
+    def __init__(self, column: Column, count: int, assign=None):
         self.column = column
         self.count = count
+        self._assign = assign
+
+    def of(self, value: Column) -> Column:
+        return self._assign(value) if self._assign else F.lit(0).cast("long")
 
 
 def range_buckets(df: DataFrame, value: Column, rows_per_bucket: int | None = None) -> Buckets:
@@ -78,10 +87,14 @@ def range_buckets(df: DataFrame, value: Column, rows_per_bucket: int | None = No
     if buckets == 1:
         return Buckets(F.lit(0).cast("long"), 1)
     width = max(1, (int(hi) - int(lo)) // buckets + 1)
-    column = F.coalesce(F.floor((value - F.lit(int(lo))) / F.lit(width)).cast("long"), F.lit(0).cast("long"))
+
+    def linear(v: Column) -> Column:
+        return F.coalesce(F.floor((v - F.lit(int(lo))) / F.lit(width)).cast("long"), F.lit(0).cast("long"))
+
+    column = linear(value)
     largest = df.groupBy(column.alias("__b")).count().agg(F.max("count")).first()[0]
     if largest <= 4 * rows_per_bucket:
-        return Buckets(column, buckets)
+        return Buckets(column, buckets, linear)
     return quantile_buckets(df, value, buckets)
 
 
@@ -97,7 +110,7 @@ def quantile_buckets(df: DataFrame, value: Column, buckets: int) -> Buckets:
         filled = values.astype("float64").fillna(-np.inf).to_numpy()
         return pd.Series(np.searchsorted(bounds, filled, side="right").astype("int64"))
 
-    return Buckets(locate(value), len(bounds) + 1)
+    return Buckets(locate(value), len(bounds) + 1, locate)
 
 
 def running(df: DataFrame, keys: list[str], order: list[Column], aggs: list[Running],

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.functions import json as J
 from eventide.operators.eventtime import merged_partition_watermark
 from eventide.operators.joins import asof_rules, join_small, window_join
+from eventide.operators.scan import range_buckets
 from eventide.plans.sqlparts import METRICS
 from eventide.sources.tables import read_table
 from eventide.sources.topics import decode_metrics
@@ -90,7 +91,8 @@ FROM metrics m LEFT JOIN u ON m.name = u.metric_name WHERE m.valid
 def rule_governed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for readings above the rule in force at their event time, with rules
     changing over time (an as-of lookup into the rule stream)."""
-    valid = _valid(spark, data_dir)
+    raw = read_table(spark, data_dir, "metric_messages")
+    valid = decode_metrics(raw).where("valid")
     fields = valid.select("partition", "offset", "name", "event_ms", "host_ip",
                           F.explode(J.number_map(F.col("doc"), "$.fields")).alias("field", "__v"))
     readings = fields.select(
@@ -98,8 +100,11 @@ def rule_governed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(J.is_number_kind(F.schema_of_variant("__v")), F.variant_get("__v", "$", "double")).alias("value")) \
         .where(F.col("value").isNotNull())
     rules = read_table(spark, data_dir, "metric_rules").withColumnRenamed("metric_name", "name")
+    # Event times track record times, so the record times size the scan buckets
+    # without decoding the messages an extra time.
+    buckets = range_buckets(raw, F.unix_micros("timestamp"))
     matched = asof_rules(readings, rules, ["name", "field"], F.col("event_ms") * 1000, F.unix_micros("ts"),
-                         ["threshold", "severity"], ["rule_id"])
+                         ["threshold", "severity"], ["rule_id"], buckets=buckets)
     return (matched.where(F.col("value") > F.col("rule.threshold"))
             .select("partition", "offset", "name", "event_ms", "host_ip", "field", "value",
                     F.col("rule.threshold").alias("threshold"), F.col("rule.rule_id").alias("rule_id"),
@@ -127,7 +132,7 @@ def partition_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     in force as each valid metric message arrives."""
     messages = read_table(spark, data_dir, "metric_messages")
     valid = decode_metrics(messages).where("valid").select("timestamp", "partition", "offset", "event_ms")
-    return merged_partition_watermark(valid, messages.select("partition"), 10_000)
+    return merged_partition_watermark(valid, messages.select("partition"), 10_000, sized_from=messages)
 
 
 PARTITION_WATERMARK_SQL = f"""
