@@ -131,8 +131,13 @@ def merged_partition_watermark(valid: DataFrame, partitions: DataFrame, delay_ms
         F.col("upto").alias("carry"))
 
     def walk(frame: pd.DataFrame, carried: pd.DataFrame) -> pd.DataFrame:
+        if frame.empty:
+            return pd.DataFrame({"partition": pd.Series([], dtype="int32"), "offset": pd.Series([], dtype="int64"),
+                                 "event_ms": pd.Series([], dtype="int64"), "wm": pd.array([], dtype="Int64"),
+                                 "late": pd.Series([], dtype="bool")})
         frame = frame.sort_values(["t", "partition", "offset"], kind="mergesort")
-        state = dict(zip(carried["partition"].tolist(), carried["carry"].tolist()))
+        state = {} if carried.empty or "partition" not in carried.columns else \
+            dict(zip(carried["partition"].tolist(), carried["carry"].tolist()))
         low = min(state.values()) if len(state) == n_partitions else None
         wms, lates = [], []
         for p, e in zip(frame["partition"].tolist(), frame["event_ms"].tolist()):

@@ -27,8 +27,9 @@ def fold_sorted(df: DataFrame, keys: list[str], order: list[Column], step: Calla
     nothing.  ``finish(key, state)`` may emit one more dict when a key ends.
     Rows are plain dicts of the input columns.
     """
-    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartition(parts, *keys).sortWithinPartitions(*keys, *order)
+    # Without a fixed count, adaptive execution sizes the partitions.
+    spread = df.repartition(num_partitions, *keys) if num_partitions else df.repartition(*keys)
+    ordered = spread.sortWithinPartitions(*keys, *order)
     out_cols = [f.strip().split(" ")[0] for f in schema.split(",")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
