@@ -16,10 +16,6 @@ def int_be(value: Column) -> Column:
     return F.substring(F.lpad(F.hex(value.cast("int")), 16, "0"), -8, 8)
 
 
-def hex_to_bytes(hex_text: Column) -> Column:
-    return F.unhex(hex_text)
-
-
 def bytes_to_long_be(key: Column) -> Column:
     """Decode an 8-byte big-endian signed long; null for other lengths.
 

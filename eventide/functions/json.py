@@ -88,11 +88,6 @@ def is_present(doc: Column, path: str) -> Column:
     return kind(doc, path).isNotNull()
 
 
-def is_null_or_absent(doc: Column, path: str) -> Column:
-    k = kind(doc, path)
-    return k.isNull() | (k == NULL_KIND)
-
-
 def string_elements(doc: Column, path: str) -> Column:
     """String elements of a JSON array at ``path``; other elements are dropped."""
     items = F.variant_get(doc, path, "array<variant>")

@@ -1,4 +1,4 @@
-"""Event-time helpers: epoch milliseconds and epoch-aligned windows."""
+"""Event-time helpers: epoch-aligned windows over microsecond timestamps."""
 
 from __future__ import annotations
 
@@ -10,25 +10,8 @@ HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
 
 
-def from_millis(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
-
-
-def to_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)
-
-
 def floor_time(ts: Column, size_us: int, offset_us: int = 0) -> Column:
     """Start of the epoch-aligned window of ``size_us`` holding ``ts``."""
     us = F.unix_micros(ts) - F.lit(offset_us)
     start = us - F.pmod(us, F.lit(size_us))
     return F.timestamp_micros(start + F.lit(offset_us))
-
-
-def ceil_time(ts: Column, size_us: int) -> Column:
-    """Smallest window boundary strictly after ``ts``."""
-    return F.timestamp_micros(F.unix_micros(floor_time(ts, size_us)) + F.lit(size_us))
-
-
-def add_us(ts: Column, us: int) -> Column:
-    return F.timestamp_micros(F.unix_micros(ts) + F.lit(us))

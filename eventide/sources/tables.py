@@ -26,8 +26,3 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
-
-
-def table_schema(spark: SparkSession, data_dir: str, name: str):
-    """Schema of a table, used to read the same files as a stream."""
-    return read_table(spark, data_dir, name).schema

@@ -74,10 +74,6 @@ def decode_metrics(df: DataFrame) -> DataFrame:
     ])
 
 
-def valid_metrics(df: DataFrame) -> DataFrame:
-    return decode_metrics(df).where("valid")
-
-
 def decode_prices(df: DataFrame) -> DataFrame:
     """Decode product messages into ``id``, ``price``, ``status`` and ``valid_price``.
 
@@ -90,10 +86,6 @@ def decode_prices(df: DataFrame) -> DataFrame:
                            (pid.isNotNull() & price.isNotNull()).alias("valid_price")])
 
 
-def valid_prices(df: DataFrame) -> DataFrame:
-    return decode_prices(df).where("valid_price")
-
-
 def user_reject_reason(doc: Column) -> Column:
     """First failing check of a user message, or null when it can be loaded.
 

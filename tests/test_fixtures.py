@@ -224,3 +224,12 @@ def test_parallel_delta_trigger_matches_sequential(spark):
             expected.add((s, anchor[key]))
             anchor[key] = price
     assert got == expected
+
+
+def test_side_outputs_route_by_name(spark):
+    from eventide.operators.routing import side_outputs
+
+    df = spark.createDataFrame([(1, "main"), (2, "late"), (3, "main")], "id int, route string")
+    outputs = side_outputs(df, F.col("route"), ["main", "late"])
+    assert sorted(r["id"] for r in outputs["main"].collect()) == [1, 3]
+    assert [r["id"] for r in outputs["late"].collect()] == [2]

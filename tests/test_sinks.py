@@ -86,3 +86,11 @@ def test_fan_out_feeds_every_sink(spark):
     seen = []
     fan_out(lambda b: seen.append(b.count()), lambda b: seen.append(b.count()))(df, 0)
     assert seen == [10, 10]
+
+
+def test_write_each_batch_adapts_a_batch_sink(spark):
+    from eventide.sinks.writers import write_each_batch
+
+    seen = []
+    write_each_batch(lambda df: seen.append(df.count()))(spark.range(4), 7)
+    assert seen == [4]
