@@ -214,3 +214,37 @@ def test_catalog_upsert_stream_equals_batch(spark, data_root, replay_dir):
     got = sorted(map(tuple, jobs.read_catalog(spark, table).collect()))
     expected = sorted(map(tuple, products.product_catalog_upsert(spark, data_dir).collect()))
     assert got == expected
+
+
+def test_sliding_word_count_stream_complete_equals_batch(spark, data_root, replay_dir):
+    data_dir = os.path.join(data_root, "sf0.001")
+    _split(data_dir, "text_lines", [("seq", "ascending")], 3, replay_dir)
+    stream = table_stream(spark, replay_dir, "text_lines")
+    query = (jobs.sliding_word_count(stream, delay="1 day").writeStream.format("memory").queryName("sliding_words")
+             .outputMode("complete").option("checkpointLocation", os.path.join(replay_dir, "_cp")).start())
+    _drain(query)
+    got = {tuple(r) for r in spark.sql("SELECT * FROM sliding_words").collect()}
+    expected = {tuple(r) for r in words.sliding_word_count(spark, data_dir).collect()}
+    assert got == expected
+
+
+def test_user_topic_load_is_idempotent_across_replays(spark, data_root, replay_dir):
+    from eventide.plans import users
+    from eventide.sources.tables import read_table
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    url = "jdbc:derby:memory:eventide_stream_users;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    read_table(spark, data_dir, "app_users", *users.USER_COLUMNS) \
+        .write.option("createTableColumnTypes", "username VARCHAR(400)").jdbc(url, "app_user", "overwrite", properties=props)
+    _split(data_dir, "user_messages", [("timestamp", "ascending"), ("partition", "ascending"),
+                                       ("offset", "ascending")], 2, replay_dir)
+    quarantined = []
+    for run in range(2):  # the second run replays the whole topic from a fresh checkpoint
+        stream = table_stream(spark, replay_dir, "user_messages")
+        _drain(jobs.users_to_table(stream, url, "app_user", props, lambda df: quarantined.append(df.count()),
+                                   os.path.join(replay_dir, f"_cp{run}")))
+    final = spark.read.jdbc(url, "app_user", properties=props)
+    expected = users.users_topic_to_table(spark, data_dir)
+    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, expected.collect()))
+    assert sum(quarantined) > 0
