@@ -102,7 +102,7 @@ def sliding_count_windows(df: DataFrame, keys: list[str], seq: str, size: int, s
     return grouped.where(F.col("__last_rn") == F.col("__fire")).drop("__fire", "__last_rn")
 
 
-def inactivity_timeouts(df: DataFrame, keys: list[str], ts: str, gap_us: int) -> DataFrame:
+def inactivity_timeouts(df: DataFrame, keys: list[str], ts: str, gap_us: int, buckets=None) -> DataFrame:
     """Timers that fire when a key goes quiet: each event time ``t`` arms a timer
     at ``t + gap`` that fires unless the key has an event in ``(t, t + gap]``;
     timers still pending at the end of input fire too.
@@ -110,11 +110,13 @@ def inactivity_timeouts(df: DataFrame, keys: list[str], ts: str, gap_us: int) ->
     Events with equal times share one timer.  The next event time of each key
     is a running minimum in descending time order (a bucketed scan), so a
     busy key is spread over many tasks.  Returns keys, ``last_ts`` and ``timeout_ts``.
+    ``buckets`` (on negated micro-seconds) may be sized from a cheaper input.
     """
     times = df.select(*keys, ts).distinct()
     desc_us = -F.unix_micros(ts)
+    bucket = buckets.of(desc_us) if buckets is not None else range_buckets(df, desc_us)
     scanned = running(times, keys, [desc_us.asc()], [Running("__next", "min", F.col(ts), inclusive=False)],
-                      range_buckets(df, desc_us))
+                      bucket)
     fires = F.col("__next").isNull() | (F.unix_micros("__next") > F.unix_micros(ts) + F.lit(gap_us))
     return scanned.where(fires).select(
         *keys, F.col(ts).alias("last_ts"), F.timestamp_micros(F.unix_micros(ts) + F.lit(gap_us)).alias("timeout_ts"))

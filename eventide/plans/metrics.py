@@ -405,9 +405,12 @@ def host_silence_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     from eventide.functions.time import MINUTE_US
     from eventide.operators.windows import inactivity_timeouts
 
-    readings = _metrics(spark, data_dir).where(F.col("valid") & F.col("host_ip").isNotNull()) \
+    raw = read_table(spark, data_dir, "metric_messages")
+    readings = decode_metrics(raw).where(F.col("valid") & F.col("host_ip").isNotNull()) \
         .select("host_ip", F.timestamp_millis("event_ms").alias("event_time"))
-    return inactivity_timeouts(readings, ["host_ip"], "event_time", 5 * MINUTE_US).select(
+    # Event times track record times: size the scan buckets on the raw topic.
+    buckets = range_buckets(raw, -F.unix_micros("timestamp"))
+    return inactivity_timeouts(readings, ["host_ip"], "event_time", 5 * MINUTE_US, buckets).select(
         "host_ip", "last_ts", "timeout_ts")
 
 
