@@ -205,11 +205,43 @@ def users_to_table(messages: DataFrame, url: str, table: str, properties: dict[s
             .option("checkpointLocation", _checkpoint(messages, checkpoint, "users_to_table")).start())
 
 
-def dedup_edits(edits: DataFrame, delay: str = "7 hours") -> DataFrame:
-    """Drop redelivered edits on a stream, keeping the first arrival of each
-    edit id; state is kept for ``delay`` past the watermark (redeliveries
-    arrive within hours)."""
-    return edits.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["edit_id"])
+def dedup_edits(edits: DataFrame, keep_for: str = "7 hours") -> DataFrame:
+    """Drop redelivered edits on a stream, keeping the first arrival (smallest
+    ``seq``) of each edit id.
+
+    Keyed state per edit id remembers that it was delivered; within a
+    micro-batch copies are ordered by ``seq``.  The state expires ``keep_for``
+    of event time after the edit (redeliveries arrive within hours), so it
+    stays bounded.
+    """
+    keep_ms = _interval_ms(keep_for)
+    columns = edits.columns
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in edits.schema.fields)
+    watermarked = edits.withWatermark("ts", keep_for)
+
+    def first_only(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        frame = pd.concat(list(batches)).sort_values("seq", kind="mergesort")
+        if state.exists:
+            return
+        first = frame.iloc[:1]
+        state.update((True,))
+        ts = first["ts"].iloc[0]
+        if pd.notna(ts):
+            state.setTimeoutTimestamp(int(pd.Timestamp(ts).timestamp() * 1000) + keep_ms)
+        yield first[columns]
+
+    return watermarked.groupBy("edit_id").applyInPandasWithState(
+        first_only, schema, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def _interval_ms(text: str) -> int:
+    """Milliseconds of an interval such as ``"7 hours"`` or ``"30 minutes"``."""
+    amount, unit = text.split()
+    factors = {"second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
+    return int(amount) * factors[unit.rstrip("s")]
 
 
 def inactivity_timeouts(edits: DataFrame, gap_ms: int = 3_600_000, delay: str = "10 minutes") -> DataFrame:

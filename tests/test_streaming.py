@@ -248,3 +248,19 @@ def test_user_topic_load_is_idempotent_across_replays(spark, data_root, replay_d
     expected = users.users_topic_to_table(spark, data_dir)
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, expected.collect()))
     assert sum(quarantined) > 0
+
+
+def test_dedup_stream_keeps_first_arrival(spark, data_root, replay_dir):
+    from eventide.plans import edit_keyed
+
+    data_dir = os.path.join(data_root, "odd")
+    _split(data_dir, "edit_events", [("seq", "ascending")], 4, replay_dir)
+    stream = table_stream(spark, replay_dir, "edit_events")
+    # Keep state for longer than the replay spans, so every redelivery is caught.
+    query = (jobs.dedup_edits(stream, keep_for="60 days").writeStream.format("memory").queryName("dedup")
+             .outputMode("append").option("checkpointLocation", os.path.join(replay_dir, "_cp")).start())
+    _drain(query)
+    got = sorted(tuple(r) for r in spark.sql("SELECT * FROM dedup").collect())
+    expected = spark.read.parquet(os.path.join(data_dir, "edit_events.parquet"))
+    expected_rows = edit_keyed.edit_dedup_redelivery(spark, data_dir).select(*expected.columns).collect()
+    assert got == sorted(tuple(r) for r in expected_rows)
