@@ -9,10 +9,10 @@ equal.  ``WORDS`` words are kept of each sketch; a pair just at the threshold
 misses all of them with a chance below one in a hundred million.
 
 Documents with equal sets are one class from the start.  A group that meets at
-a word never expands into its pairs: each member is compared with two hubs,
-the member with most company and one drawn anew each turn.  Pairs whose sketches agree
-in too few words are dropped, the others verified on the full sets, and linked
-classes merge.  Only members of different classes are compared again, until
+a word never expands into its pairs: each member is compared with one hub, at
+first the member with most company, later one drawn anew each turn.  Pairs that
+meet at fewer than ``LEAST_EQUAL`` words are dropped, the others verified on the
+full sets, and linked classes merge.  Only members of different classes are compared again, until
 turns bring no new link.
 
 Defined cases: words are runs without ASCII white space, with A-Z lower-cased;
@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.batches import Remembered, sliced
@@ -41,8 +41,10 @@ SIMILAR_PERCENT = 80
 WORDS = 40
 #: Sketch words in which a pair must agree to be verified.
 LEAST_EQUAL = 2
+#: Independent orders from which a turn draws the hubs.
+HUB_ORDERS = 8
 #: Turns without a new link after which the search ends.
-QUIET_TURNS = 2
+QUIET_TURNS = 3
 REMEMBERED = 200_000
 
 _ODD = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)]
@@ -127,7 +129,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     texts = docs.select("doc_id", "text").join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"])).select(
         "set_id", "text")
-    return texts.mapInArrow(listed, "set_id long, shingles binary").dropDuplicates(["set_id"])
+    return texts.mapInArrow(listed, "set_id long, shingles binary")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -141,48 +143,40 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 linked.append(100 * common >= SIMILAR_PERCENT * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "ids")
+    sets = stored(sets.join(ids, "set_id", "left_semi"), "compared")
     sides = [sets.select(F.col("set_id").alias(key), F.col("shingles").alias(name))
              for key, name in (("a", "one"), ("b", "other"))]
     return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "one", "other").mapInArrow(
         verified, "a long, b long")
 
 
-def _hub(order: Column) -> Column:
-    return F.max(F.struct(order.alias("order"), F.col("set_id").alias("hub")))["hub"]
-
-
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` its ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of its class."""
     described = stored(document_sets(docs), "sets")
     distinct = stored(described.filter("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys")), "distinct-sets")
 
-    # Sketch words that two sets or more share, and who meets there.
+    # Who meets at which sketch words; a set that meets others at one word only resembles none.
     entries = distinct.select("set_id", F.explode("keys").alias("key"))
-    met = entries.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    met = stored(entries.join(met, "key"), "met")
-    company = met.groupBy("set_id").agg(F.sum("size").alias("company"))
-    met = stored(met.select("key", "set_id").join(company, "set_id"), "company")
+    met = stored(entries.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("key"))).filter("size > 1"), "met")
+    company = stored(met.groupBy("set_id").agg(F.sum("size").alias("company"), F.count(F.lit(1)).alias("n"))
+                     .filter(F.col("n") >= LEAST_EQUAL).drop("n"), "company")
     wanted = distinct.select("set_id", "doc_id").join(company, "set_id", "left_semi")
     sets = stored(_full_sets(docs, wanted), "shingles")
-    keys = distinct.join(company, "set_id", "left_semi").select("set_id", "keys")
+    met = stored(met.select("key", "set_id").join(company, "set_id"), "met")
 
     classes = stored(company.select("set_id", F.col("set_id").alias("class")), "classes")
     turn = quiet = 0
     while quiet < QUIET_TURNS:
         members = met.join(classes, "set_id")
-        orders = [F.struct("company", "set_id")] + [F.struct(F.xxhash64("set_id", "key", F.lit(turn)))] * (turn > 0)
-        hubs = members.groupBy("key").agg(*(_hub(order).alias(f"hub{i}") for i, order in enumerate(orders)),
-                                          F.min("class").alias("low"), F.max("class").alias("high"))
-        hubs = hubs.filter("low < high").select(
-            "key", F.explode(F.array(*(f"hub{i}" for i in range(len(orders))))).alias("hub"))
-        pairs = members.join(hubs, "key").select(
-            F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).filter("a < b").distinct()
-        for side in ("a", "b"):
-            pairs = pairs.join(classes.select(F.col("set_id").alias(side), F.col("class").alias(f"{side}_class")), side)
-            pairs = pairs.join(keys.select(F.col("set_id").alias(side), F.col("keys").alias(f"{side}_keys")), side)
-        likely = pairs.filter("a_class != b_class").filter(
-            F.size(F.array_intersect("a_keys", "b_keys")) >= LEAST_EQUAL).select("a", "b")
+        rank = F.xxhash64("set_id", F.pmod("key", F.lit(HUB_ORDERS)), F.lit(turn)) if turn else F.col("company")
+        hub = F.max(F.struct(rank.alias("rank"), F.col("set_id").alias("hub"), F.col("class").alias("hub_class")))
+        hubs = members.groupBy("key").agg(hub.alias("top"), F.min("class").alias("low"), F.max("class").alias("high"))
+        hubs = hubs.filter("low < high").select("key", "top.hub", "top.hub_class")
+        likely = members.join(hubs, "key").filter("class != hub_class").groupBy(
+            F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).count()
+        likely = stored(likely.filter(F.col("count") >= LEAST_EQUAL).select("a", "b"), "pairs")
         links = stored(_similar(likely, sets), "links")
         if links.isEmpty():
             quiet += 1
