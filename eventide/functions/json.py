@@ -37,12 +37,16 @@ def is_utf8(binary: Column | str) -> Column:
 def parse_object(text: Column) -> Column:
     """Parse text holding exactly one JSON object into a VARIANT, else null.
 
-    Leading and trailing JSON whitespace are allowed.  The brace checks keep
-    a valid object followed by trailing text from being accepted.
+    Leading and trailing JSON whitespace are allowed.  The parser ignores what
+    follows the first value, so the text is parsed as an array element and as
+    a member of an object: only a single value closes both.  An object that
+    repeats a key is ambiguous and gives null.
     """
     trimmed = F.trim(text, F.lit(JSON_WHITESPACE))
     looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(looks_like_object, F.try_parse_json(trimmed))
+    as_element = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
+    as_member = F.try_parse_json(F.concat(F.lit('{"v":'), trimmed, F.lit("}")))
+    return F.when(looks_like_object & as_element.isNotNull(), F.variant_get(as_member, "$.v", "variant"))
 
 
 def parse_object_bytes(binary: Column | str) -> Column:

@@ -18,14 +18,6 @@ NON_WORD = "[^A-Za-z0-9_]"
 WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
 
 
-def split_keep_leading(text: Column, separator: str) -> Column:
-    """Split ``text`` on the regex ``separator`` with trailing empties removed."""
-    stripped = F.regexp_replace(text, f"(?:{separator})+$", "")
-    return (F.when(text == "", F.array(F.lit("")))
-            .when(stripped == "", F.array().cast("array<string>"))
-            .otherwise(F.split(stripped, separator)))
-
-
 def word_tokens(text: Column, drop_empty: bool = False) -> Column:
     """Lower-case, then split on runs of non-word characters.
 
@@ -36,9 +28,16 @@ def word_tokens(text: Column, drop_empty: bool = False) -> Column:
     lowered = F.lower(text)
     if drop_empty:
         return F.array_remove(F.split(lowered, NON_WORD + "+"), "")
-    return split_keep_leading(lowered, NON_WORD + "+")
+    parts = F.split(lowered, NON_WORD + "+")
+    return (F.when(lowered == "", F.array(F.lit("")))
+            .when(~lowered.rlike("[A-Za-z0-9_]"), F.array().cast("array<string>"))
+            .when(F.element_at(parts, -1) == "", F.slice(parts, F.lit(1), F.size(parts) - 1))
+            .otherwise(parts))
 
 
 def whitespace_tokens(text: Column) -> Column:
     """Split at every single whitespace character, keeping case and punctuation."""
-    return split_keep_leading(text, WHITESPACE)
+    stripped = F.rtrim(text, F.lit(" \t\n\x0b\f\r"))
+    return (F.when(text == "", F.array(F.lit("")))
+            .when(stripped == "", F.array().cast("array<string>"))
+            .otherwise(F.split(stripped, WHITESPACE)))

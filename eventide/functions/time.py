@@ -10,6 +10,16 @@ HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
 
 
+#: Epoch milliseconds beyond this overflow a timestamp's microseconds.
+MAX_EPOCH_MS = (2 ** 63 - 1) // 1000
+
+
+def millis_to_timestamp(ms: Column | str) -> Column:
+    """The timestamp of epoch milliseconds; null when no timestamp can hold it."""
+    ms = F.col(ms) if isinstance(ms, str) else ms
+    return F.when(ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(ms))
+
+
 def floor_time(ts: Column, size_us: int, offset_us: int = 0) -> Column:
     """Start of the epoch-aligned window of ``size_us`` holding ``ts``."""
     us = F.unix_micros(ts) - F.lit(offset_us)

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from eventide.functions.binary import bytes_to_long_be
 from eventide.functions.json import utf8_text
-from eventide.functions.time import HOUR_US, floor_time
+from eventide.functions.time import HOUR_US, floor_time, millis_to_timestamp
 from eventide.sources.cells import latest_cells, lookup_rows, scan_column, text_prefix
 from eventide.sources.tables import read_table
 
 
+#: Decimal numbers; casts also accept NaN, Infinity and Java's type suffixes.
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def wide_cells_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot of the store: the current value of every cell and its version count."""
     cells = read_table(spark, data_dir, "wide_cells")
@@ -46,8 +50,9 @@ def stream_cells_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells keyed by 8-byte epoch milliseconds decoded into a time series, totalled per hour."""
     cells = read_table(spark, data_dir, "wide_cells").where(
         (F.col("family") == "info_stream") & (F.col("qualifier") == "test") & (F.octet_length("row_key") == 8))
-    series = cells.select(F.timestamp_millis(bytes_to_long_be(F.col("row_key"))).alias("write_time"),
-                          F.expr("try_cast(make_valid_utf8(cast(value as string)) as double)").alias("x"))
+    text = F.trim(utf8_text("value"))
+    series = cells.select(millis_to_timestamp(bytes_to_long_be(F.col("row_key"))).alias("write_time"),
+                          F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double")).alias("x"))
     return (series.groupBy(floor_time(F.col("write_time"), HOUR_US).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("cells"), F.count("x").alias("numeric"),
                  F.sum("x").alias("sum_value"), F.max("x").alias("max_value")))

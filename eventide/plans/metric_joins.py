@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.time import millis_to_timestamp
 from eventide.functions import json as J
 from eventide.operators.eventtime import merged_partition_watermark
 from eventide.operators.joins import asof_rules, join_small, window_join
@@ -27,7 +28,7 @@ def cpu_mem_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def cpu_mem_pairs(valid: DataFrame, event_time: str | None = None) -> DataFrame:
     """The window join itself; runs on two streaming sides as well, where
     ``event_time`` names the watermarked time column so join state expires."""
-    time = F.col(event_time) if event_time else F.timestamp_millis("event_ms")
+    time = F.col(event_time) if event_time else millis_to_timestamp("event_ms")
     window_start = F.window(time, "1 minute").start.alias("window_start")
     cpu = valid.where(F.col("name") == "cpu").select(
         "host_ip", window_start, F.col("partition").alias("cpu_partition"),

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import json as J
 from eventide.functions.binary import int_be, long_be
-from eventide.functions.time import DAY_US, floor_time
+from eventide.functions.time import DAY_US, floor_time, millis_to_timestamp
 from eventide.operators.approx import quantiles
 from eventide.operators.scan import Running, range_buckets, running
 from eventide.plans.sqlparts import METRICS
@@ -134,12 +134,19 @@ def stream_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings_to_cells(decoded)
 
 
+def decimal_text(number: Column) -> Column:
+    """A double in decimal notation, never with an exponent, with one decimal at least."""
+    text = number.cast("string")
+    plain = F.regexp_replace(number.cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(text.contains("E"), plain).otherwise(text)
+
+
 def readings_to_cells(readings: DataFrame) -> DataFrame:
     ms = F.unix_millis("timestamp")
     key = F.unhex(F.concat(long_be(ms), int_be(F.col("partition")), long_be(F.col("offset"))))
     return readings.select(key.alias("row_key"), F.lit("info_stream").alias("family"),
                            F.lit("test").alias("qualifier"),
-                           F.col("used_percent").cast("string").alias("value"), ms.alias("version"))
+                           decimal_text(F.col("used_percent")).alias("value"), ms.alias("version"))
 
 
 def rolling_metric_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +247,7 @@ def metric_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     the reading holding the maximum (earliest arrival wins ties)."""
     readings = _metrics(spark, data_dir).where(
         F.col("valid") & F.col("host_ip").isNotNull() & F.col("used_percent").isNotNull())
-    window_start = F.window(F.timestamp_millis("event_ms"), "1 hour").start
+    window_start = F.window(millis_to_timestamp("event_ms"), "1 hour").start
     best = F.max(F.struct(F.col("used_percent").alias("u"), (-F.unix_micros("timestamp")).alias("t"),
                           (-F.col("partition")).alias("p"), (-F.col("offset")).alias("o")))
     return (readings.groupBy("host_ip", "name", window_start.alias("window_start"))
@@ -272,7 +279,7 @@ def cluster_hourly_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = _metrics(spark, data_dir).where(
         F.col("valid") & (F.col("name") == "mem") & F.col("used_percent").isNotNull()
         & F.col("cluster").isNotNull())
-    window_start = F.window(F.timestamp_millis("event_ms"), "1 hour").start
+    window_start = F.window(millis_to_timestamp("event_ms"), "1 hour").start
     return (readings.groupBy("cluster", window_start.alias("window_start"))
             .agg(F.count(F.lit(1)).alias("readings"), F.count_distinct("host_ip").alias("hosts"),
                  F.avg("used_percent").alias("avg_used"), F.max("used_percent").alias("max_used"),
@@ -314,7 +321,7 @@ def metric_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     and metric name (rank error at most 0.01% of the readings)."""
     readings = _metrics(spark, data_dir).where(
         F.col("valid") & F.col("host_ip").isNotNull() & F.col("used_percent").isNotNull())
-    day = floor_time(F.timestamp_millis("event_ms"), DAY_US)
+    day = floor_time(millis_to_timestamp("event_ms"), DAY_US)
     q = quantiles("used_percent", [0.5, 0.95, 0.99])
     return (readings.groupBy("host_ip", "name", day.alias("day_start"))
             .agg(F.count(F.lit(1)).alias("readings"), q.alias("__q"))
@@ -374,7 +381,7 @@ WHERE m."offset" >= s.so
 def metric_table_rows(decoded: DataFrame) -> DataFrame:
     """Columnar rows of valid metrics: the table the streaming job keeps current."""
     return decoded.where("valid").select(
-        "partition", "offset", "name", F.timestamp_millis("event_ms").alias("event_time"),
+        "partition", "offset", "name", millis_to_timestamp("event_ms").alias("event_time"),
         "host_ip", "cluster", "used_percent")
 
 
@@ -407,7 +414,7 @@ def host_silence_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     raw = read_table(spark, data_dir, "metric_messages")
     readings = decode_metrics(raw).where(F.col("valid") & F.col("host_ip").isNotNull()) \
-        .select("host_ip", F.timestamp_millis("event_ms").alias("event_time"))
+        .select("host_ip", millis_to_timestamp("event_ms").alias("event_time"))
     # Event times track record times: size the scan buckets on the raw topic.
     buckets = range_buckets(raw, -F.unix_micros("timestamp"))
     return inactivity_timeouts(readings, ["host_ip"], "event_time", 5 * MINUTE_US, buckets).select(

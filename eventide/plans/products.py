@@ -153,7 +153,7 @@ SELECT partition, "offset", id, price, before AS anchor_price FROM r WHERE fired
 def product_status_changes_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's status messages folded into a running count of status changes."""
     decoded = _prices(spark, data_dir).where(F.col("id").isNotNull() & F.col("status").isNotNull()) \
-        .select("timestamp", "partition", "offset", "id", F.col("status").cast("int").alias("status"))
+        .select("timestamp", "partition", "offset", "id", F.col("status").try_cast("int").alias("status"))
     bucket = _arrival_bucket(spark, data_dir)
     prev = running(decoded, ["id"], arrival_order(),
                    [Running("__prev", "max", F.struct(arrival_key().alias("k"), F.col("status")), inclusive=False)],
@@ -230,7 +230,7 @@ def catalog_changes(decoded: DataFrame) -> DataFrame:
         "id", arrival_key().alias("k"), "partition", "offset",
         J.get_string(doc, "$.name").alias("name"), J.get_string(doc, "$.code").alias("code"),
         J.get_int(doc, "$.shopId").alias("shop_id"), J.get_string(doc, "$.brandName").alias("brand_name"),
-        F.col("status").cast("int").alias("status"), F.col("price"),
+        F.col("status").try_cast("int").alias("status"), F.col("price"),
         F.when(J.is_array(doc, "$.tags"), J.string_elements(doc, "$.tags")).alias("tags"))
     return merge_catalog(fields)
 

@@ -146,8 +146,8 @@ def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     with the exact token count."""
     lines = read_table(spark, data_dir, "text_lines", "ts", "value")
     words = spread(lines).select(floor_time(F.col("ts"), DAY_US).alias("day_start"),
-                         F.explode(word_tokens(F.col("value"), drop_empty=True)).alias("word"))
-    return words.groupBy("day_start").agg(F.count(F.lit(1)).alias("tokens"),
+                         F.explode_outer(word_tokens(F.col("value"), drop_empty=True)).alias("word"))
+    return words.groupBy("day_start").agg(F.count("word").alias("tokens"),
                                           distinct_estimate("word").alias("words_est"))
 
 

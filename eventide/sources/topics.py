@@ -114,6 +114,6 @@ def decode_users(df: DataFrame) -> DataFrame:
         J.get_int(doc, "$.id").alias("id"),
         J.get_string(doc, "$.username").alias("username"),
         J.get_int(doc, "$.age").try_cast("int").alias("age"),
-        F.date_from_unix_date(F.floor(create_ms / 86_400_000).cast("int")).alias("create_date"),
+        F.date_from_unix_date(F.floor(create_ms / 86_400_000).try_cast("int")).alias("create_date"),
         user_reject_reason(doc).alias("reason"),
     ])

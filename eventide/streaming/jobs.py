@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
 
+from eventide.functions.time import millis_to_timestamp
 from eventide.functions.text import word_tokens
 from eventide.plans.edit_windows import edits_per_window
 from eventide.plans.metric_joins import cpu_mem_pairs, current_rules, enrich_with_rules
@@ -92,7 +94,7 @@ def metrics_to_folder(messages: DataFrame, path: str, checkpoint: str | None = N
 def cpu_mem_join(messages: DataFrame, delay: str = "2 minutes") -> DataFrame:
     """Stream-stream window join of cpu and mem readings per host and minute."""
     valid = decode_metrics(messages).where("valid").where(F.col("host_ip").isNotNull()) \
-        .withColumn("event_time", F.timestamp_millis("event_ms")).withWatermark("event_time", delay)
+        .withColumn("event_time", millis_to_timestamp("event_ms")).withWatermark("event_time", delay)
     return cpu_mem_pairs(valid, "event_time")
 
 
@@ -144,7 +146,7 @@ def prices_to_hash(messages: DataFrame, client_factory, rejects_sink, print_sink
     the last one per id in arrival order and written as hash entries through
     ``client_factory`` (one client per task, chunked); earlier batches are
     overwritten by later ones, so the last write wins.  Rejected messages go
-    to ``rejects_sink(df)``; ``print_sink(df)`` receives the printable pairs.
+    to ``rejects_sink(df)``; ``print_sink(df)`` receives every accepted pair.
     """
     from eventide.plans.products import latest_prices
     from eventide.sinks.writers import write_partitions
@@ -156,7 +158,7 @@ def prices_to_hash(messages: DataFrame, client_factory, rejects_sink, print_sink
             entries = latest_prices(decoded.where("valid_price"))
             write_partitions(entries, client_factory)
             if print_sink is not None:
-                print_sink(entries.select(F.concat_ws(" : ", "field", "value").alias("line")))
+                print_sink(decoded.where("valid_price").select(F.concat_ws(" : ", "id", "price").alias("line")))
             rejects_sink(decoded.where(~F.col("valid_price")).select("topic", "partition", "offset", "value"))
         finally:
             decoded.unpersist()
@@ -174,9 +176,10 @@ def metrics_to_search_index(messages: DataFrame, client_factory, rejects_sink,
     from eventide.sinks.writers import write_partitions
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        routed = split_valid_metrics(decode_metrics(batch))
-        write_partitions(search_documents(routed["main"]), client_factory, batch_size=bulk_actions)
-        rejects_sink(routed["rejects"].select("topic", "partition", "offset", "reason"))
+        decoded = decode_metrics(batch)
+        write_partitions(search_documents(decoded.where("valid")), client_factory, batch_size=bulk_actions)
+        rejected = split_valid_metrics(decoded.where("NOT valid"))["rejects"]
+        rejects_sink(rejected.select("topic", "partition", "offset", "reason"))
 
     return (messages.writeStream.foreachBatch(per_batch)
             .option("checkpointLocation", _checkpoint(messages, checkpoint, "metrics_to_search_index")).start())
@@ -205,43 +208,26 @@ def users_to_table(messages: DataFrame, url: str, table: str, properties: dict[s
             .option("checkpointLocation", _checkpoint(messages, checkpoint, "users_to_table")).start())
 
 
-def dedup_edits(edits: DataFrame, keep_for: str = "7 hours") -> DataFrame:
-    """Drop redelivered edits on a stream, keeping the first arrival (smallest
-    ``seq``) of each edit id.
+def dedup_edits(edits: DataFrame, folder: str, checkpoint: str | None = None) -> StreamingQuery:
+    """Write each edit of a redelivering stream once, by its first arrival, to a table in ``folder``.
 
-    Keyed state per edit id remembers that it was delivered; within a
-    micro-batch copies are ordered by ``seq``.  The state expires ``keep_for``
-    of event time after the edit (redeliveries arrive within hours), so it
-    stays bounded.
+    A micro-batch keeps the smallest ``seq`` per edit id and drops ids that
+    earlier batches wrote, however long ago, so a late first delivery is never
+    lost.  Each batch has a partition of its own, which a repeated batch
+    overwrites; the folder therefore belongs to one checkpoint.
     """
-    keep_ms = _interval_ms(keep_for)
-    columns = edits.columns
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in edits.schema.fields)
-    watermarked = edits.withWatermark("ts", keep_for)
-
-    def first_only(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frame = pd.concat(list(batches)).sort_values("seq", kind="mergesort")
-        if state.exists:
-            return
-        first = frame.iloc[:1]
-        state.update((True,))
-        ts = first["ts"].iloc[0]
-        if pd.notna(ts):
-            state.setTimeoutTimestamp(int(pd.Timestamp(ts).timestamp() * 1000) + keep_ms)
-        yield first[columns]
-
-    return watermarked.groupBy("edit_id").applyInPandasWithState(
-        first_only, schema, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout)
+    table = StructType([*edits.schema.fields, StructField("batch", LongType())])
 
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        whole = F.struct(*batch.columns)
+        first = batch.groupBy("edit_id").agg(F.min_by(whole, "seq").alias("edit")).select("edit.*")
+        if batch_id:
+            written = batch.sparkSession.read.schema(table).parquet(folder)
+            first = first.join(written.filter(F.col("batch") < batch_id).select("edit_id"), "edit_id", "left_anti")
+        first.select(*batch.columns).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
-def _interval_ms(text: str) -> int:
-    """Milliseconds of an interval such as ``"7 hours"`` or ``"30 minutes"``."""
-    amount, unit = text.split()
-    factors = {"second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
-    return int(amount) * factors[unit.rstrip("s")]
+    return (edits.writeStream.foreachBatch(per_batch)
+            .option("checkpointLocation", _checkpoint(edits, checkpoint, "dedup_edits")).start())
 
 
 def inactivity_timeouts(edits: DataFrame, gap_ms: int = 3_600_000, delay: str = "10 minutes") -> DataFrame:
@@ -281,8 +267,8 @@ def inactivity_timeouts(edits: DataFrame, gap_ms: int = 3_600_000, delay: str =
     fired = rows.groupBy("user").applyInPandasWithState(
         on_edits, "user string, last_edit_ms long, timeout_ms long", "last long", "append",
         GroupStateTimeout.EventTimeTimeout)
-    return fired.select("user", F.timestamp_millis("last_edit_ms").alias("last_edit_ts"),
-                        F.timestamp_millis("timeout_ms").alias("timeout_ts"))
+    return fired.select("user", millis_to_timestamp("last_edit_ms").alias("last_edit_ts"),
+                        millis_to_timestamp("timeout_ms").alias("timeout_ts"))
 
 
 def rule_governed_alerts(messages: DataFrame, rules: DataFrame) -> DataFrame:

@@ -256,11 +256,24 @@ def test_dedup_stream_keeps_first_arrival(spark, data_root, replay_dir):
     data_dir = os.path.join(data_root, "odd")
     _split(data_dir, "edit_events", [("seq", "ascending")], 4, replay_dir)
     stream = table_stream(spark, replay_dir, "edit_events")
-    # Keep state for longer than the replay spans, so every redelivery is caught.
-    query = (jobs.dedup_edits(stream, keep_for="60 days").writeStream.format("memory").queryName("dedup")
-             .outputMode("append").option("checkpointLocation", os.path.join(replay_dir, "_cp")).start())
-    _drain(query)
-    got = sorted(tuple(r) for r in spark.sql("SELECT * FROM dedup").collect())
+    folder = os.path.join(replay_dir, "_deduped")
+    _drain(jobs.dedup_edits(stream, folder, os.path.join(replay_dir, "_cp")))
+    got = sorted(tuple(r) for r in spark.read.parquet(folder).drop("batch").collect())
     expected = spark.read.parquet(os.path.join(data_dir, "edit_events.parquet"))
     expected_rows = edit_keyed.edit_dedup_redelivery(spark, data_dir).select(*expected.columns).collect()
     assert got == sorted(tuple(r) for r in expected_rows)
+
+
+def test_dedup_stream_keeps_late_first_delivery(spark, scratch_dir):
+    source, folder = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    schema = "seq long, edit_id long, ts timestamp"
+    batches = [["(1, 10, timestamp'2026-03-20 00:00:00')"],
+               ["(2, 11, timestamp'2026-03-11 00:00:00')", "(3, 10, timestamp'2026-03-20 00:00:00')"],
+               ["(5, 11, timestamp'2026-03-11 00:00:00')", "(4, 12, null)"]]
+    for rows in batches:
+        spark.sql(f"SELECT CAST(col1 AS long) seq, CAST(col2 AS long) edit_id, col3 ts FROM VALUES {', '.join(rows)}") \
+            .coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(schema).parquet(source)
+        _drain(jobs.dedup_edits(stream, folder, os.path.join(scratch_dir, "cp")))
+    kept = spark.read.parquet(folder).select("seq", "edit_id").collect()
+    assert sorted(map(tuple, kept)) == [(1, 10), (2, 11), (4, 12)]
