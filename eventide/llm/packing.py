@@ -19,8 +19,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,12 @@ LOT = 50_000
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# White space other than space and newline.
+_RARE_SPACE = re.compile(r"[^\S \n]")
+_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+
+
+@lru_cache(maxsize=1)
 def load_encoder(path: str) -> tiktoken.Encoding:
     """A fast encoder with the vocabulary of a byte-level ``tokenizers`` file.
 
@@ -58,29 +65,24 @@ def load_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=control)
 
 
-def text_ids(text: str, piece_ids: Remembered) -> bytes:
+def piece_encoders(encoder: tiktoken.Encoding) -> tuple[Remembered, Remembered]:
+    """Encode a piece as it stands, and with a space before it."""
+    def encoded(piece: str) -> bytes:
+        return np.array(encoder.encode(piece, allowed_special="all"), "<u4").tobytes()
+
+    return Remembered(encoded, 1000), Remembered(lambda piece: encoded(" " + piece), REMEMBERED)
+
+
+def text_ids(text: str, first: Remembered, after_space: Remembered) -> bytes:
     """The ids of a text as little-endian unsigned 32-bit integers.
 
     A single space between other characters always begins a new token, so the
     text is encoded, and remembered, piece by piece between such spaces.
     """
-    first, *others = text.split(" ")
-    if "" in others or not first or not text.isascii() or any(
-            other[0].isspace() or before[-1].isspace() for before, other in zip((first, *others), others)):
-        return b"".join([piece_ids[piece] for piece in _careful_pieces(text)])
-    return piece_ids[first] + b"".join([piece_ids[" " + piece] for piece in others])
-
-
-def _careful_pieces(text: str) -> Iterator[str]:
-    """Cut before each single space that has no white space beside it."""
-    begin = 0
-    at = text.find(" ", 1)
-    while at >= 0:
-        if at + 1 < len(text) and not text[at - 1].isspace() and not text[at + 1].isspace():
-            yield text[begin:at]
-            begin = at
-        at = text.find(" ", at + 1)
-    yield text[begin:]
+    plain = not (_RARE_SPACE.search(text) or "  " in text or " \n" in text or "\n " in text
+                 or text.startswith(" ") or text.endswith(" "))
+    begin, *others = text.split(" ") if plain else _SINGLE_SPACE.split(text)
+    return first[begin] + b"".join(map(after_space.__getitem__, others))
 
 
 def tokenize(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
@@ -95,12 +97,11 @@ def tokenize(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAP
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-        known = Remembered(lambda piece: np.array(encoder.encode(piece, allowed_special="all"), "<u4").tobytes(),
-                           REMEMBERED)
+        remembered = piece_encoders(encoder)
         for batch in sliced(batches, "text"):
             rows, piece, start, ids = [], [], [], []
             for row, text in enumerate(batch["text"]):
-                own = text_ids(text.as_py() or "", known) + end
+                own = text_ids(text.as_py() or "", *remembered) + end
                 n = len(own) // 4
                 cuts = [0, *range(n % capacity or capacity, n, capacity), n]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
