@@ -313,3 +313,20 @@ SELECT wiki, {bucket('ts', HOUR)} AS window_start, count(*) AS edits, count(*) F
        count(*) FILTER (WHERE is_bot) / count(*) AS bot_share
 FROM edit_events WHERE ts IS NOT NULL GROUP BY 1, 2
 """
+
+
+def editor_revert_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per editor and UTC day, edits and the share whose comment marks a revert ("rv")."""
+    edits = read_table(spark, data_dir, "edit_events", "ts", "user", "comment").where(
+        F.col("ts").isNotNull() & F.col("user").isNotNull())
+    totals = edits.groupBy("user", floor_time(F.col("ts"), DAY_US).alias("day_start")).agg(
+        F.count(F.lit(1)).alias("edits"), F.count_if(F.col("comment").startswith("rv")).alias("reverts"))
+    return totals.withColumn("revert_share", F.col("reverts") / F.col("edits"))
+
+
+EDITOR_REVERT_RATE_DAILY_SQL = """
+SELECT "user", date_trunc('day', ts) AS day_start, count(*) AS edits,
+       count(*) FILTER (WHERE comment LIKE 'rv%') AS reverts,
+       count(*) FILTER (WHERE comment LIKE 'rv%') / count(*) AS revert_share
+FROM edit_events WHERE ts IS NOT NULL AND "user" IS NOT NULL GROUP BY 1, 2
+"""
