@@ -89,7 +89,7 @@ def range_buckets(df: DataFrame, value: Column, rows_per_bucket: int | None = No
     width = max(1, (int(hi) - int(lo)) // buckets + 1)
 
     def linear(v: Column) -> Column:
-        return F.coalesce(F.floor((v - F.lit(int(lo))) / F.lit(width)).cast("long"), F.lit(0).cast("long"))
+        return F.coalesce(F.floor((v.cast("double") - F.lit(int(lo))) / F.lit(width)).cast("long"), F.lit(0).cast("long"))
 
     column = linear(value)
     largest = df.groupBy(column.alias("__b")).count().agg(F.max("count")).first()[0]

@@ -57,191 +57,3 @@ def fold_sorted(df: DataFrame, keys: list[str], order: list[Column], step: Calla
                 yield pd.DataFrame([done], columns=out_cols)
 
     return ordered.mapInPandas(run, schema)
-
-
-def halving_fold(df: DataFrame, key: str, order: list[str], value: str, bucket: Column,
-                 out: str = "acc") -> DataFrame:
-    """Per key, ``acc = first value``, then ``acc = (acc + value) / 2`` (64-bit,
-    truncating toward zero) in ``order``; every intermediate result is kept.
-
-    The step is monotone in ``acc`` and halves any difference between two
-    accumulators (up to rounding), so runs started from the smallest and the
-    largest value a key can carry meet after a few dozen rows; from there on
-    the result no longer depends on the carry.  That makes an exact parallel
-    fold possible:
-
-    1. each (key, bucket) runs both extreme trajectories and records its
-       result when they meet, or the values it cannot resolve without a carry;
-    2. per key, the carries into each bucket are resolved from these small
-       summaries in bucket order;
-    3. each (key, bucket) folds its rows from its true carry.
-
-    A busy key is thus folded by many tasks, each holding one bucket.
-    """
-    rows = df.withColumn("__b", bucket)
-    bounds = rows.groupBy(key).agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"),
-                                   F.min("__b").alias("__first_b"))
-    rows = rows.join(bounds, key)
-    order_cols = [F.col(c) for c in order]
-
-    def half(a: int, v: int) -> int:
-        t = a + v
-        return t // 2 if t >= 0 else -((-t) // 2)
-
-    # 1. Per (key, bucket): the result when both extreme runs meet, else the
-    #    values still waiting for a carry.  State: [first?, low, high, acc, pending].
-    def start(row):
-        v = int(row[value])
-        if row["__b"] == row["__first_b"]:
-            return [True, None, None, v, None], None
-        low, high = half(int(row["__lo"]), v), half(int(row["__hi"]), v)
-        if low == high:
-            return [False, None, None, low, None], None
-        return [False, low, high, None, [v]], None
-
-    def advance(state, row):
-        v = int(row[value])
-        if state[3] is not None:
-            state[3] = half(state[3], v)
-        else:
-            state[1], state[2] = half(state[1], v), half(state[2], v)
-            state[4].append(v)
-            if state[1] == state[2]:
-                state[3], state[4] = state[1], None
-        return state, None
-
-    def summary(group, state):
-        merged = state[3] is not None
-        return {key: group[0], "__b": group[1], "__final": state[3] if merged else None,
-                "__pending": None if merged else state[4]}
-
-    summaries = fold_sorted(rows, [key, "__b"], order_cols, advance, start,
-                            f"{key} long, __b long, __final long, __pending array<long>", finish=summary)
-
-    # 2. Per key, resolve the carry into each bucket from the summaries.
-    def resolve(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("__b", kind="mergesort")
-        carries, carry = [], None
-        for final, pending in zip(frame["__final"].tolist(), frame["__pending"].tolist()):
-            carries.append(carry)
-            if final is not None and final == final:
-                carry = int(final)
-            else:
-                for v in pending:
-                    carry = half(carry, int(v))
-        return pd.DataFrame({key: frame[key], "__b": frame["__b"],
-                             "__carry": pd.array(carries, dtype="Int64")})
-
-    carries = summaries.groupBy(key).applyInPandas(resolve, f"{key} long, __b long, __carry long")
-
-    # 3. Per (key, bucket): fold the rows from the true carry.
-    kept = [f for f in df.schema.fields]
-
-    def emit(row, acc):
-        return {**{f.name: row[f.name] for f in kept}, out: acc}
-
-    def first_row(row):
-        carry = row["__carry"]
-        acc = int(row[value]) if carry is None or carry != carry else half(int(carry), int(row[value]))
-        return acc, emit(row, acc)
-
-    def next_row(acc, row):
-        acc = half(acc, int(row[value]))
-        return acc, emit(row, acc)
-
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept)
-    return fold_sorted(rows.join(carries, [key, "__b"]), [key, "__b"], order_cols, next_row, first_row,
-                       f"{schema}, {out} long")
-
-
-def delta_trigger(df: DataFrame, key: str, order: list[str], value: str, bucket: Column,
-                  threshold: int, out: str = "anchor_price") -> DataFrame:
-    """Delta trigger per key: the first row is the anchor; a later row fires when
-    ``abs(value - anchor) > threshold`` and becomes the anchor.  Returns the
-    firing rows with the anchor they fired against (``out``).
-
-    Exact and parallel across arrival buckets.  Within a bucket, the first row
-    that fires for an incoming anchor ``a`` is the first row outside
-    ``[a - threshold, a + threshold]``, which is always a new running maximum
-    or minimum of the bucket (a "record"); from that row on the run no longer
-    depends on ``a``.  So:
-
-    1. each (key, bucket) lists its records (few: new extremes) and, for each,
-       the anchor its run ends the bucket with;
-    2. per key, the anchor entering each bucket is resolved from those lists;
-    3. each (key, bucket) replays its rows from its true anchor.
-    """
-    rows = df.withColumn("__b", bucket)
-    firsts = rows.groupBy(key).agg(F.min("__b").alias("__first_b"))
-    rows = rows.join(firsts, key)
-
-    def runs(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(order, kind="mergesort")
-        prices = [int(v) for v in frame[value].tolist()]
-        n = len(prices)
-        # The run that starts by firing at row 0: its anchor after each row.
-        base, anchor = [], prices[0]
-        for i, v in enumerate(prices):
-            if i > 0 and abs(v - anchor) > threshold:
-                anchor = v
-            base.append(anchor)
-        records, finals = [], []
-        high = low = None
-        for r, v in enumerate(prices):
-            if high is not None and low <= v <= high:
-                continue
-            high = v if high is None else max(high, v)
-            low = v if low is None else min(low, v)
-            # Run that fires at record r, followed until it meets the base run.
-            anchor, end = v, base[-1]
-            for i in range(r + 1, n):
-                if abs(prices[i] - anchor) > threshold:
-                    anchor = prices[i]
-                if anchor == base[i]:
-                    break
-            else:
-                end = anchor
-            records.append(v)
-            finals.append(end)
-        return pd.DataFrame({key: [frame[key].iloc[0]], "__b": [frame["__b"].iloc[0]],
-                             "__first": [bool(frame["__b"].iloc[0] == frame["__first_b"].iloc[0])],
-                             "__records": [records], "__finals": [finals]})
-
-    summaries = rows.groupBy(key, "__b").applyInPandas(
-        runs, f"{key} long, __b long, __first boolean, __records array<long>, __finals array<long>")
-
-    def resolve(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("__b", kind="mergesort")
-        carries, anchor = [], None
-        for first, records, finals in zip(frame["__first"].tolist(), frame["__records"].tolist(),
-                                          frame["__finals"].tolist()):
-            carries.append(anchor)
-            if first:
-                anchor = int(finals[0])  # the key's first row is its anchor
-                continue
-            for v, end in zip(records, finals):
-                if abs(int(v) - anchor) > threshold:
-                    anchor = int(end)
-                    break
-        return pd.DataFrame({key: frame[key], "__b": frame["__b"],
-                             "__anchor": pd.array(carries, dtype="Int64")})
-
-    anchors = summaries.groupBy(key).applyInPandas(resolve, f"{key} long, __b long, __anchor long")
-
-    kept = [f for f in df.schema.fields]
-
-    def first_row(row):
-        carried = row["__anchor"]
-        if carried is None or carried != carried:
-            return int(row[value]), None
-        return next_row(int(carried), row)
-
-    def next_row(anchor, row):
-        v = int(row[value])
-        if abs(v - anchor) > threshold:
-            return v, {**{f.name: row[f.name] for f in kept}, out: anchor}
-        return anchor, None
-
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept)
-    return fold_sorted(rows.join(anchors, [key, "__b"]), [key, "__b"], [F.col(c) for c in order],
-                       next_row, first_row, f"{schema}, {out} long")

@@ -154,3 +154,30 @@ WITH n AS (
 ), b AS (SELECT i // 1000 AS blk, before - INTERVAL 10 MINUTE AS mark FROM n WHERE i % 1000 = 0)
 SELECT seq, mark AS wm, ts <= mark AS behind FROM n JOIN b ON n.i // 1000 = b.blk
 """
+
+
+def window_lateness_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per wiki and hour, how many edits were on time, late or dropped, and their bytes."""
+    return lateness_totals(_hourly_classified(spark, data_dir))
+
+
+def lateness_totals(rows: DataFrame) -> DataFrame:
+    """Totals per wiki and window of edits whose ``lateness`` is known."""
+    dropped = F.col("lateness") == "dropped"
+    return rows.groupBy("wiki", "window_start").agg(
+        *[F.count_if(F.col("lateness") == kind).alias(kind) for kind in ("on_time", "late", "dropped")],
+        F.sum(F.when(dropped, 0).otherwise(_bytes())).alias("bytes"),
+        F.sum(F.when(dropped, _bytes()).otherwise(0)).alias("dropped_bytes"))
+
+
+WINDOW_LATENESS_LEDGER_SQL = f"""
+WITH e AS ({EDIT_WM}),
+w AS (SELECT wiki, {bucket('ts', HOUR)} AS window_start, coalesce(byte_diff, 0) AS b, wm FROM e WHERE ts IS NOT NULL),
+k AS (SELECT *, wm IS NULL OR wm < window_start + INTERVAL 1 HOUR AS open,
+             wm IS NOT NULL AND wm >= window_start + INTERVAL 90 MINUTE AS gone FROM w)
+SELECT wiki, window_start, count(*) FILTER (WHERE open) AS on_time,
+       count(*) FILTER (WHERE NOT open AND NOT gone) AS late, count(*) FILTER (WHERE gone) AS dropped,
+       coalesce(sum(b) FILTER (WHERE NOT gone), 0)::BIGINT AS bytes,
+       coalesce(sum(b) FILTER (WHERE gone), 0)::BIGINT AS dropped_bytes
+FROM k GROUP BY 1, 2
+"""

@@ -9,7 +9,7 @@ from eventide.functions.time import millis_to_timestamp
 from eventide.functions import json as J
 from eventide.operators.eventtime import merged_partition_watermark
 from eventide.operators.joins import asof_rules, join_small, window_join
-from eventide.operators.scan import range_buckets
+from eventide.operators.scan import Buckets, Running, range_buckets, running
 from eventide.plans.sqlparts import METRICS
 from eventide.sources.tables import read_table
 from eventide.sources.topics import decode_metrics
@@ -89,6 +89,15 @@ FROM metrics m LEFT JOIN u ON m.name = u.metric_name WHERE m.valid
 """
 
 
+def _with_rule(readings: DataFrame, rules: DataFrame, keys: list[str], payload: list[str], raw: DataFrame) -> DataFrame:
+    """Readings with the ``rule`` in force at their ``event_ms``."""
+    # A rule applies from the first whole millisecond on.  Event times track record
+    # times, so these size the scan buckets without decoding the messages once more.
+    since = F.ceil(F.unix_micros("ts") / 1000)
+    return asof_rules(readings, rules, keys, F.col("event_ms"), since, payload, ["ts", "rule_id"],
+                      buckets=range_buckets(raw, F.unix_millis("timestamp")))
+
+
 def rule_governed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for readings above the rule in force at their event time, with rules
     changing over time (an as-of lookup into the rule stream)."""
@@ -101,11 +110,7 @@ def rule_governed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(J.is_number_kind(F.schema_of_variant("__v")), F.variant_get("__v", "$", "double")).alias("value")) \
         .where(F.col("value").isNotNull())
     rules = read_table(spark, data_dir, "metric_rules").withColumnRenamed("metric_name", "name")
-    # Event times track record times, so the record times size the scan buckets
-    # without decoding the messages an extra time.
-    buckets = range_buckets(raw, F.unix_micros("timestamp"))
-    matched = asof_rules(readings, rules, ["name", "field"], F.col("event_ms") * 1000, F.unix_micros("ts"),
-                         ["threshold", "severity"], ["rule_id"], buckets=buckets)
+    matched = _with_rule(readings, rules, ["name", "field"], ["threshold", "severity"], raw)
     return (matched.where(F.col("value") > F.col("rule.threshold"))
             .select("partition", "offset", "name", "event_ms", "host_ip", "field", "value",
                     F.col("rule.threshold").alias("threshold"), F.col("rule.rule_id").alias("rule_id"),
@@ -148,3 +153,54 @@ a AS (SELECT partition, "offset", event_ms, CASE WHEN count(m) = count(*) THEN m
       FROM lk GROUP BY 1, 2, 3)
 SELECT partition, "offset", event_ms, wm, coalesce(event_ms <= wm, false) AS late FROM a
 """
+
+
+def incidents(readings: DataFrame, buckets: Buckets) -> DataFrame:
+    """Per host and metric name, the runs of readings that all ``breach``.
+
+    Every normal reading ends what came before it, so the number of normal
+    readings so far names the run; it resolves the incident numbered one below.
+    """
+    series, order = ["host_ip", "name"], [F.col(c) for c in ("event_ms", "partition", "offset")]
+    breach = F.col("breach")
+    counted = running(readings, series, order, [Running("normal", "count", F.when(~breach, 1))], buckets)
+    run = F.when(breach, F.col("normal")).otherwise(F.col("normal") - 1).alias("run")
+    first = F.min(F.when(breach, F.struct("event_ms", "partition", "offset"))).alias("first")
+    found = counted.groupBy(*series, run).agg(
+        first, F.max(F.when(breach, F.col("event_ms"))).alias("last_ms"),
+        F.max(F.when(~breach, F.col("event_ms"))).alias("resolved_ms"), F.count_if(breach).alias("readings"),
+        F.max(F.when(breach, F.col("used_percent"))).alias("peak"))
+    return found.where("readings > 0").select(
+        "first.partition", "first.offset", "host_ip", "name", F.col("first.event_ms").alias("opened_ms"), "last_ms",
+        "resolved_ms", "readings", "peak")
+
+
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents of used_percent above the threshold in force at each reading."""
+    raw = read_table(spark, data_dir, "metric_messages")
+    readings = decode_metrics(raw).where("valid and host_ip is not null and used_percent is not null").select(
+        "partition", "offset", "host_ip", "name", "event_ms", "used_percent")
+    rules = read_table(spark, data_dir, "metric_rules").where("field = 'used_percent'").withColumnRenamed(
+        "metric_name", "name")
+    ruled = _with_rule(readings, rules, ["name"], ["threshold"], raw)
+    breach = F.coalesce(F.col("used_percent") > F.col("rule.threshold"), F.lit(False))
+    buckets = range_buckets(raw, F.unix_millis("timestamp"))
+    return incidents(ruled.withColumn("breach", breach).drop("rule"), Buckets(
+        buckets.of(F.col("event_ms")), buckets.count))
+
+
+ALERT_INCIDENTS_SQL = f"""
+WITH {METRICS},
+r AS (SELECT partition, "offset", host_ip, name, event_ms, used_percent, coalesce(used_percent > (
+        SELECT arg_max({{'t': q.threshold}}, {{'ts': q.ts, 'id': q.rule_id}}) FROM metric_rules q
+        WHERE q.metric_name = m.name AND q.field = 'used_percent' AND epoch_us(q.ts) <= m.event_ms * 1000).t, false) AS breach
+      FROM metrics m WHERE valid AND host_ip IS NOT NULL AND used_percent IS NOT NULL),
+n AS (SELECT *, lead(event_ms) OVER w AS following, count(*) FILTER (WHERE NOT breach) OVER w AS run FROM r
+      WINDOW w AS (PARTITION BY host_ip, name ORDER BY event_ms, partition, "offset"))
+SELECT arg_min(partition, {{'e': event_ms, 'p': partition, 'o': "offset"}}) AS partition,
+       arg_min("offset", {{'e': event_ms, 'p': partition, 'o': "offset"}}) AS "offset", host_ip, name,
+       min(event_ms) AS opened_ms, max(event_ms) AS last_ms,
+       arg_max({{'f': following}}, {{'e': event_ms, 'p': partition, 'o': "offset"}}).f AS resolved_ms,
+       count(*) AS readings, max(used_percent) AS peak
+FROM n WHERE breach GROUP BY host_ip, name, run
+"""

@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from eventide.functions import json as J
 from eventide.functions.binary import int_be, long_be
-from eventide.functions.time import DAY_US, floor_time, millis_to_timestamp
+from eventide.functions.time import DAY_US, HOUR_US, floor_time, millis_to_timestamp
 from eventide.operators.approx import quantiles
 from eventide.operators.scan import Running, range_buckets, running
-from eventide.plans.sqlparts import METRICS
+from eventide.plans.sqlparts import METRICS, jint, jstr, topic_json
 from eventide.sources.tables import read_table
 from eventide.sources.topics import arrival_order, decode_metrics, value_text
 
+#: The first and last millisecond of the years 1 to 9999.
+YEAR_1_MS, YEAR_9999_MS = -62_135_596_800_000, 253_402_300_799_999
+
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_metrics(read_table(spark, data_dir, "metric_messages"))
@@ -429,3 +432,99 @@ SELECT host_ip, to_timestamp(0) + to_microseconds(event_ms * 1000) AS last_ts,
        to_timestamp(0) + to_microseconds((event_ms + 300000) * 1000) AS timeout_ts
 FROM n WHERE nxt IS NULL OR nxt > event_ms + 300000
 """
+
+
+def metric_field_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings, lowest, highest and mean value of every numeric field, per metric name and hour."""
+    valid = _metrics(spark, data_dir).where("valid").where(F.col("event_ms").between(YEAR_1_MS, YEAR_9999_MS))
+    fields = valid.select("name", "event_ms", F.explode(J.number_map(F.col("doc"), "$.fields")).alias("field", "__v"))
+    value = F.when(J.is_number_kind(F.schema_of_variant("__v")), F.variant_get("__v", "$", "double"))
+    window_start = floor_time(millis_to_timestamp("event_ms"), HOUR_US).alias("window_start")
+    return fields.select("name", "field", window_start, value.alias("value")).where("value is not null").groupBy(
+        "name", "field", "window_start").agg(
+        F.count(F.lit(1)).alias("readings"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"))
+
+
+METRIC_FIELD_HOURLY_ROLLUP_SQL = f"""
+WITH {METRICS},
+f AS (SELECT m.name, e.key AS field, m.event_ms, e.value::DOUBLE AS v FROM metrics m, json_each(m.j, '$.fields') e
+      WHERE m.valid AND json_type(m.j, '$.fields') = 'OBJECT' AND e.type IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        AND m.event_ms BETWEEN {YEAR_1_MS} AND {YEAR_9999_MS})
+SELECT name, field, to_timestamp(0) + to_microseconds(CAST(floor(event_ms / 3600000) AS BIGINT) * 3600000000) AS window_start,
+       count(*) AS readings, min(v) AS min_value, max(v) AS max_value, avg(v) AS mean_value
+FROM f GROUP BY 1, 2, 3
+"""
+
+
+def start_positions(messages: DataFrame, committed: DataFrame, start: str) -> DataFrame:
+    """Per partition and kind of start position, the first offset to read and the messages from there on.
+
+    ``committed`` has one ``offset`` for each ``partition`` that a reader
+    committed.  Without a committed offset, or without a message at or after
+    ``start`` (UTC), a reader begins after the last message.
+    """
+    at = F.to_timestamp(F.lit(f"{start}+00:00"))
+    offsets = messages.groupBy("partition").agg(
+        F.min("offset").alias("earliest"), (F.max("offset") + 1).alias("latest"),
+        F.min(F.when(F.col("timestamp") >= at, F.col("offset"))).alias("timestamp"))
+    offsets = offsets.join(committed.withColumnRenamed("offset", "committed"), "partition", "left")
+    kinds = ["earliest", "latest", "timestamp", "committed"]
+    starts = offsets.select("partition", *[F.coalesce(kind, "latest").alias(kind) for kind in kinds])
+    # Messages are counted per partition before the few start positions are unpivoted.
+    counts = messages.select("partition", "offset").join(starts, "partition").groupBy("partition", *kinds).agg(
+        *[F.count_if(F.col("offset") >= F.col(kind)).alias(f"from_{kind}") for kind in kinds])
+    return counts.select("partition", F.inline(F.array(*[
+        F.struct(F.lit(kind).alias("start"), F.col(kind).alias("start_offset"), F.col(f"from_{kind}").alias("messages"))
+        for kind in kinds]))).select("start", "partition", "start_offset", "messages")
+
+
+def topic_start_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start positions of the metric topic on 15 March 2026, for a reader that
+    committed the even partitions up to 20 March."""
+    messages = read_table(spark, data_dir, "metric_messages", "partition", "offset", "timestamp")
+    read = (F.col("partition") % 2 == 0) & (F.col("timestamp") < F.to_timestamp(F.lit("2026-03-20 00:00:00+00:00")))
+    committed = messages.where(read).groupBy("partition").agg((F.max("offset") + 1).alias("offset"))
+    return start_positions(messages, committed, "2026-03-15 00:00:00")
+
+
+TOPIC_START_POSITIONS_SQL = """
+WITH o AS (SELECT partition, min("offset") AS earliest, max("offset") + 1 AS latest,
+                  min("offset") FILTER (WHERE "timestamp" >= TIMESTAMPTZ '2026-03-15 00:00:00+00') AS since,
+                  max("offset") FILTER (WHERE "timestamp" < TIMESTAMPTZ '2026-03-20 00:00:00+00' AND partition % 2 = 0) + 1 AS done
+           FROM metric_messages GROUP BY 1),
+s AS (SELECT 'earliest' AS start, partition, earliest AS start_offset FROM o
+      UNION ALL SELECT 'latest', partition, latest FROM o
+      UNION ALL SELECT 'timestamp', partition, coalesce(since, latest) FROM o
+      UNION ALL SELECT 'committed', partition, coalesce(done, latest) FROM o)
+SELECT s.start, s.partition, s.start_offset, count(m.partition) AS messages
+FROM s LEFT JOIN metric_messages m ON m.partition = s.partition AND m."offset" >= s.start_offset GROUP BY 1, 2, 3
+"""
+
+
+def replayed_documents(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The search documents left after a topic was delivered twice, and in how many deliveries each was."""
+    sent = decode_metrics(first.withColumn("delivery", F.lit(1)).unionByName(second.withColumn("delivery", F.lit(2))))
+    last = F.max(F.struct("delivery", "name", J.utf8_text("value").alias("body"))).alias("last")
+    kept = sent.where("valid").groupBy("partition", "offset").agg(last, F.min("delivery").alias("since"))
+    return kept.select(
+        F.col("last.name").alias("index"), F.col("last.name").alias("doc_type"),
+        F.concat_ws("-", F.lit("metric"), "partition", "offset").alias("doc_id"), F.col("last.body").alias("body"),
+        (F.col("last.delivery") - F.col("since") + 1).alias("deliveries"))
+
+
+def search_index_after_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search index after the metric topic and its second delivery."""
+    return replayed_documents(*[read_table(spark, data_dir, name) for name in ("metric_messages", "metric_redelivery")])
+
+
+SEARCH_INDEX_AFTER_REPLAY_SQL = f"""
+WITH t AS (SELECT 1 AS delivery, partition, "offset", value FROM metric_messages
+           UNION ALL SELECT 2, partition, "offset", value FROM metric_redelivery),
+d AS ({topic_json('t')}),
+v AS (SELECT *, {jstr('$.name')} AS name FROM d WHERE {jstr('$.name')} <> '' AND {jint('$.timestamp')} IS NOT NULL)
+SELECT arg_max(name, delivery) AS index, arg_max(name, delivery) AS doc_type,
+       'metric-' || partition || '-' || "offset" AS doc_id, arg_max(j, delivery) AS body,
+       count(DISTINCT delivery)::INTEGER AS deliveries
+FROM v GROUP BY partition, "offset"
+"""

@@ -6,17 +6,17 @@ integers.  Arrival order is record timestamp, then partition, then offset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import json as J
 from eventide.functions.time import DAY_US, floor_time
+from eventide.operators.carried import delta_trigger, halving_fold
 from eventide.operators.panes import keep_near_last
-from eventide.operators.scan import Running, range_buckets, running
-from eventide.operators.sequential import delta_trigger, fold_sorted, halving_fold
-from eventide.plans.sqlparts import DAY, PRODUCTS, bucket, jint, jstr
+from eventide.operators.scan import Buckets, Running, range_buckets, running
+from eventide.plans.sqlparts import DAY, PRODUCTS, bucket, jint, jstr, topic_json
 from eventide.sources.tables import read_table
-from eventide.sources.topics import arrival_key, arrival_order, decode_prices
+from eventide.sources.topics import ARRIVAL, arrival_key, arrival_order, decode_prices, with_doc, with_fields
 
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,70 +68,56 @@ WINDOW w AS (PARTITION BY id ORDER BY "timestamp", partition, "offset" ROWS UNBO
 """
 
 
-def price_halving_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's prices reduced in arrival order with ``(a + b) / 2``
-    (64-bit, truncating), emitting every intermediate result.
+def _priced(messages: DataFrame) -> DataFrame:
+    """Valid price messages with the columns that price jobs need."""
+    return decode_prices(messages).where("valid_price").select("timestamp", "partition", "offset", "id", "price")
 
-    The fold is split by arrival-time buckets and stays exact (see
-    ``operators.sequential.halving_fold``), so a product holding a large
-    share of the messages is folded by many tasks.
-    """
-    valid = _prices(spark, data_dir).where("valid_price").select("timestamp", "partition", "offset", "id", "price")
-    buckets = _arrival_bucket(spark, data_dir)
-    if buckets.count > 1:
-        folded = halving_fold(valid, "id", ["timestamp", "partition", "offset"], "price", buckets.column)
-        return folded.select("partition", "offset", "id", "price", "acc")
 
-    # Small input: one sequential fold per product.
-    def init(row):
-        return row["price"], {"partition": row["partition"], "offset": row["offset"], "id": row["id"],
-                              "price": row["price"], "acc": row["price"]}
+def halved_prices(messages: DataFrame) -> DataFrame:
+    """Each product's prices reduced in arrival order with ``(a + b) / 2``, with every intermediate result."""
+    buckets = range_buckets(messages, F.unix_micros("timestamp"))
+    return halving_fold(_priced(messages), "id", ARRIVAL, "price", buckets).select(
+        "partition", "offset", "id", "price", "acc")
+
 
-    def step(acc, row):
-        total = acc + row["price"]  # 64-bit halving that truncates toward zero
-        acc = total // 2 if total >= 0 else -((-total) // 2)
-        return acc, {"partition": row["partition"], "offset": row["offset"], "id": row["id"],
-                     "price": row["price"], "acc": acc}
+def price_halving_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Halving reduce of the product topic's prices."""
+    return halved_prices(_raw(spark, data_dir))
 
-    return fold_sorted(valid, ["id"], arrival_order(), step, init,
-                       "partition int, offset long, id long, price long, acc long")
 
+def sale_price_halving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Halving reduce of the sale topic, where one product holds most messages."""
+    return halved_prices(read_table(spark, data_dir, "sale_messages"))
 
-PRICE_HALVING_REDUCE_SQL = f"""
-WITH RECURSIVE {PRODUCTS},
+
+def _halving_sql(table: str) -> str:
+    return f"""
+WITH RECURSIVE d AS ({topic_json(table)}),
+p AS (SELECT *, {jint('$.id')} AS id, {jint('$.price')} AS price FROM d),
 v AS (SELECT partition, "offset", id, price,
              row_number() OVER (PARTITION BY id ORDER BY "timestamp", partition, "offset") AS rn
-      FROM products WHERE id IS NOT NULL AND price IS NOT NULL),
+      FROM p WHERE id IS NOT NULL AND price IS NOT NULL),
 r AS (SELECT partition, "offset", id, price, price AS acc, rn FROM v WHERE rn = 1
       UNION ALL
       SELECT v.partition, v."offset", v.id, v.price,
-             CASE WHEN r.acc + v.price >= 0 THEN (r.acc + v.price) // 2 ELSE -((-(r.acc + v.price)) // 2) END, v.rn
+             (CASE WHEN r.acc::HUGEINT + v.price >= 0 THEN (r.acc::HUGEINT + v.price) // 2
+                   ELSE -((-(r.acc::HUGEINT + v.price)) // 2) END)::BIGINT, v.rn
       FROM r JOIN v ON v.id = r.id AND v.rn = r.rn + 1)
 SELECT partition, "offset", id, price, acc FROM r
 """
 
 
+PRICE_HALVING_REDUCE_SQL = _halving_sql("product_messages")
+SALE_PRICE_HALVING_SQL = _halving_sql("sale_messages")
+
+
 def price_delta_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delta trigger: fire for a product whenever its price moves more than 1000
     cents from the last fired price (the first message is the first anchor)."""
-    valid = _prices(spark, data_dir).where("valid_price").select("timestamp", "partition", "offset", "id", "price")
-    buckets = _arrival_bucket(spark, data_dir)
-    if buckets.count > 1:
-        fired = delta_trigger(valid, "id", ["timestamp", "partition", "offset"], "price", buckets.column, 1000)
-        return fired.select("partition", "offset", "id", "price", "anchor_price")
-
-    # Small input: one sequential fold per product.
-    def init(row):
-        return row["price"], None
-
-    def step(anchor, row):
-        if abs(row["price"] - anchor) > 1000:
-            return row["price"], {"partition": row["partition"], "offset": row["offset"], "id": row["id"],
-                                  "price": row["price"], "anchor_price": anchor}
-        return anchor, None
-
-    return fold_sorted(valid, ["id"], arrival_order(), step, init,
-                       "partition int, offset long, id long, price long, anchor_price long")
+    messages = _raw(spark, data_dir)
+    buckets = range_buckets(messages, F.unix_micros("timestamp"))
+    return delta_trigger(_priced(messages), "id", ARRIVAL, "price", buckets, 1000).select(
+        "partition", "offset", "id", "price", "anchor_price")
 
 
 PRICE_DELTA_TRIGGER_SQL = f"""
@@ -295,3 +281,82 @@ s AS (SELECT partition, "offset", json_extract_string(j, '$.tags[' || i || ']')
       WHERE json_type(j, '$.tags[' || i || ']') = 'VARCHAR')
 SELECT tag, count(*) AS occurrences, count(DISTINCT (partition, "offset")) AS messages FROM s GROUP BY tag
 """
+
+
+def price_history(valid: DataFrame, buckets: Buckets) -> DataFrame:
+    """Per product, the periods in which its price stood still, with the time each was valid.
+
+    ``valid`` holds price messages; a price that returns later opens a new
+    period.  The last period of a product has no end.
+    """
+    last = F.struct(arrival_key().alias("k"), "price")
+    before = running(valid, ["id"], arrival_order(), [Running("__last", "max", last, inclusive=False)], buckets)
+    opens = F.coalesce(F.col("__last.price") != F.col("price"), F.lit(False)).cast("long")
+    numbered = running(before.withColumn("__opens", opens), ["id"], arrival_order(),
+                       [Running("period", "sum", F.col("__opens"))], buckets)
+    periods = numbered.groupBy("id", "period").agg(
+        F.any_value("price").alias("price"), F.min("timestamp").alias("valid_from"), F.count(F.lit(1)).alias("messages"))
+    following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("period"))
+    return periods.select("id", "period", "price", "valid_from", following.alias("valid_to"), "messages")
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price history of every product of the product topic."""
+    messages = _raw(spark, data_dir)
+    return price_history(_priced(messages), range_buckets(messages, F.unix_micros("timestamp")))
+
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+WITH {PRODUCTS},
+v AS (SELECT *, lag(price) OVER w AS before FROM products WHERE id IS NOT NULL AND price IS NOT NULL
+      WINDOW w AS (PARTITION BY id ORDER BY "timestamp", partition, "offset")),
+n AS (SELECT *, sum(CASE WHEN before <> price THEN 1 ELSE 0 END)
+               OVER (PARTITION BY id ORDER BY "timestamp", partition, "offset" ROWS UNBOUNDED PRECEDING)::BIGINT AS period
+      FROM v),
+g AS (SELECT id, period, min(price) AS price, min("timestamp") AS valid_from, count(*) AS messages FROM n GROUP BY 1, 2)
+SELECT id, period, price, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY period) AS valid_to, messages
+FROM g
+"""
+
+
+def product_cells(messages: DataFrame) -> DataFrame:
+    """The cells that product messages leave in a wide-column table.
+
+    A message writes a cell for each field, but ``id``, that is a string or a
+    64-bit integer; status -3 deletes what the product's earlier messages wrote.
+    """
+    doc = F.col("doc")
+    decoded = with_fields(with_doc(messages), [
+        J.get_int(doc, "$.id").alias("id"), J.get_int(doc, "$.status").alias("status"),
+        F.variant_get(doc, "$", "map<string,variant>").alias("fields")]).where("id is not null")
+    deletes = F.coalesce(F.col("status") == -3, F.lit(False))
+    written = decoded.select("id", arrival_key().alias("at"), F.explode(
+        F.when(deletes, F.create_map(F.lit(""), F.lit(None).cast("variant"))).otherwise(F.col("fields"))
+    ).alias("qualifier", "__v"), deletes.alias("deletes"))
+    kind = F.schema_of_variant("__v")
+    cells = written.where(F.col("deletes") | ((F.col("qualifier") != "id") & kind.isin(J.STRING_KIND, J.INTEGER_KIND)))
+    # The latest write of each field, and of each product the latest deletion.
+    latest = cells.select("id", "deletes", "qualifier", "at", F.variant_get("__v", "$", "string").alias("value")).groupBy(
+        "id", "deletes", "qualifier").agg(F.max(F.struct("at", "value")).alias("last"))
+    deleted = F.max(F.when(F.col("deletes"), F.col("last.at"))).over(Window.partitionBy("id"))
+    left = latest.withColumn("deleted", deleted).where(
+        ~F.col("deletes") & (F.col("deleted").isNull() | (F.col("last.at") > F.col("deleted"))))
+    return left.select(F.col("id").cast("string").alias("row_key"), F.lit("info").alias("family"), "qualifier",
+                       F.col("last.value").alias("value"), F.floor(F.col("last.at.t") / 1000).alias("version"))
+
+
+def products_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide-column product table after the whole product topic."""
+    return product_cells(_raw(spark, data_dir))
+
+
+PRODUCTS_TO_CELLS_SQL = f"""
+WITH {PRODUCTS},
+v AS (SELECT *, row_number() OVER (ORDER BY "timestamp", partition, "offset") AS n FROM products WHERE id IS NOT NULL),
+d AS (SELECT id, max(n) AS deleted FROM v WHERE status = -3 GROUP BY 1),
+c AS (SELECT v.id, v.n, v."timestamp", f.key AS qualifier, f.value ->> '$' AS value
+      FROM v LEFT JOIN d ON v.id = d.id, json_each(v.j) f
+      WHERE f.key <> 'id' AND f.type IN ('VARCHAR', 'BIGINT', 'UBIGINT') AND (deleted IS NULL OR v.n > deleted))
+SELECT id::VARCHAR AS row_key, 'info' AS family, qualifier, value, epoch_ms("timestamp") AS version
+FROM c QUALIFY row_number() OVER (PARTITION BY id, qualifier ORDER BY n DESC) = 1
+"""

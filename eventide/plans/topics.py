@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import json as J
+from eventide.functions.time import DAY_US, floor_time
 from eventide.operators.routing import union_all
 from eventide.plans.sqlparts import jint, topic_json
 from eventide.sources.tables import read_table
@@ -117,3 +118,24 @@ n AS (SELECT *, lead("offset") OVER (PARTITION BY topic, partition ORDER BY "off
 SELECT topic, partition, "offset" + 1 AS first_missing, nx - 1 AS last_missing, nx - "offset" - 1 AS missing
 FROM n WHERE nx > "offset" + 1
 """
+
+
+def archive_manifest(messages: DataFrame) -> DataFrame:
+    """What an archive of topics holds, per topic, partition and UTC day of the record timestamp.
+
+    ``checksum`` adds up the CRC-32 of every value, so it depends on neither
+    the order nor the files of the archive.
+    """
+    return messages.groupBy("topic", "partition", floor_time(F.col("timestamp"), DAY_US).alias("day_start")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+        F.coalesce(F.sum(F.octet_length("value").cast("long")), F.lit(0)).alias("bytes"),
+        F.coalesce(F.sum(F.crc32("value")), F.lit(0)).alias("checksum"))
+
+
+def topic_archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest of the metric, product and user topics."""
+    columns = ["topic", "partition", "offset", "timestamp", "value"]
+    metric, product, user = (read_table(spark, data_dir, f"{name}_messages", *columns)
+                             for name in ("metric", "product", "user"))
+    return archive_manifest(metric.unionByName(product).unionByName(user))

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ["edit_events", "text_lines", "metric_messages", "product_messages", "user_messages",
-          "app_users", "wide_cells", "metric_rules"]
+          "app_users", "wide_cells", "metric_rules", "sale_messages", "metric_redelivery"]
 EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
 
 

@@ -160,7 +160,8 @@ def test_split_select_and_union(spark):
 def test_parallel_halving_fold_matches_sequential(spark):
     import random
 
-    from eventide.operators.sequential import halving_fold
+    from eventide.operators.carried import halving_fold
+    from eventide.operators.scan import Buckets
 
     rng = random.Random(7)
     rows, seq = [], 0
@@ -171,7 +172,7 @@ def test_parallel_halving_fold_matches_sequential(spark):
             rows.append((key, seq, price))
     rng.shuffle(rows)
     df = spark.createDataFrame(rows, "id long, seq long, price long")
-    out = halving_fold(df, "id", ["seq"], "price", (F.col("seq") / 25).cast("long"))
+    out = halving_fold(df, "id", ["seq"], "price", Buckets((F.col("seq") / 25).cast("long"), 12))
     got = {r["seq"]: r["acc"] for r in out.collect()}
     expected, acc = {}, {}
     for key, s, price in sorted(rows, key=lambda r: r[1]):
@@ -202,7 +203,8 @@ def test_skewed_order_values_get_balanced_buckets(spark):
 def test_parallel_delta_trigger_matches_sequential(spark):
     import random
 
-    from eventide.operators.sequential import delta_trigger
+    from eventide.operators.carried import delta_trigger
+    from eventide.operators.scan import Buckets
 
     rng = random.Random(11)
     rows, seq = [], 0
@@ -214,7 +216,7 @@ def test_parallel_delta_trigger_matches_sequential(spark):
             rows.append((key, seq, level + rng.randint(-400, 400)))
     rng.shuffle(rows)
     df = spark.createDataFrame(rows, "id long, seq long, price long")
-    out = delta_trigger(df, "id", ["seq"], "price", (F.col("seq") / 23).cast("long"), 1000)
+    out = delta_trigger(df, "id", ["seq"], "price", Buckets((F.col("seq") / 23).cast("long"), 12), 1000)
     got = {(r["seq"], r["anchor_price"]) for r in out.collect()}
     expected, anchor = set(), {}
     for key, s, price in sorted(rows, key=lambda r: r[1]):
@@ -226,6 +228,55 @@ def test_parallel_delta_trigger_matches_sequential(spark):
     assert got == expected
 
 
+def test_constant_and_rising_prices_have_short_summaries():
+    import time
+
+    from eventide.operators.carried import anchor_ends
+
+    begin = time.monotonic()
+    for prices in ([9999] * 200_000, list(range(200_000)), list(range(0, 20_000_000, 100))):
+        firsts, ends = anchor_ends(prices, 1000)
+        assert len(firsts) <= 2002
+        for carried in (prices[0] - 5000, prices[0], prices[0] + 700):
+            anchor = carried
+            for price in prices:
+                anchor = price if abs(price - anchor) > 1000 else anchor
+            assert next((end for v, end in zip(firsts, ends) if abs(v - carried) > 1000), carried) == anchor
+    assert time.monotonic() - begin < 20
+
+
+def test_halving_is_exact_for_constant_and_huge_prices(spark):
+    from eventide.operators.carried import halved, halving_fold
+    from eventide.operators.scan import Buckets
+
+    prices = {1: [9999] * 400, 2: [2 ** 62 + 1, -(2 ** 62) - 3, 2 ** 62 + 5] * 100, 3: [7, 8] * 150}
+    rows = [(key, i, price) for key, own in prices.items() for i, price in enumerate(own)]
+    df = spark.createDataFrame(rows, "id long, seq long, price long")
+    out = halving_fold(df, "id", ["seq"], "price", Buckets(F.floor(F.col("seq") / 90), 5))
+    expected = []
+    for key, own in prices.items():
+        acc = own[0]
+        for i, price in enumerate(own):
+            acc = halved(acc, price)
+            expected.append((key, i, acc))
+    assert sorted(map(tuple, out.select("id", "seq", "acc").collect())) == expected
+
+
+def test_archive_manifest_adds_up_checksums(spark, data_root):
+    import os
+    import zlib
+    from collections import Counter
+
+    from eventide.plans.topics import topic_archive_manifest
+
+    folder, sums = os.path.join(data_root, "odd"), Counter()
+    for name in ("metric", "product", "user"):
+        for r in spark.read.parquet(f"{folder}/{name}_messages.parquet").collect():
+            sums[r["topic"], r["partition"]] += zlib.crc32(r["value"] or b"")
+    manifest = topic_archive_manifest(spark, folder).groupBy("topic", "partition").agg(F.sum("checksum"))
+    assert {(topic, partition): total for topic, partition, total in manifest.collect()} == dict(sums)
+
+
 def test_side_outputs_route_by_name(spark):
     from eventide.operators.routing import side_outputs
 

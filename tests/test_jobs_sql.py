@@ -8,7 +8,7 @@ import pytest
 
 from tests.oracle import assert_matches_sql
 
-MODULES = ["edit_time", "edit_windows", "edit_keyed", "words", "metrics", "metric_joins", "products",
+MODULES = ["edit_time", "edit_windows", "edit_keyed", "edit_reports", "words", "metrics", "metric_joins", "products",
            "users", "cells", "topics"]
 
 
