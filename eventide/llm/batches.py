@@ -9,16 +9,25 @@ import pyarrow.compute as pc
 
 
 class Remembered(dict):
-    """A function's recent results; it forgets them all when ``limit`` is reached."""
+    """A function's recent results, ``limit`` at most.
+
+    When half as many are held, they become the older half, which is given up
+    at the next turn but for the results used in between.  The function never
+    returns None.
+    """
 
     def __init__(self, function: Callable, limit: int):
         super().__init__()
-        self.function, self.limit = function, limit
+        self.function, self.limit, self.older = function, limit, {}
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
+        value = self.older.pop(key, None)
+        if value is None:
+            value = self.function(key)
+        if 2 * len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.function(key)
+        self[key] = value
         return value
 
 

@@ -56,6 +56,7 @@ class BytePairEncoder:
         self.letters = byte_alphabet()
         self.control = regex.compile("(" + "|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) + ")")
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.word_ids = Remembered(lambda word: tuple([self.ids[symbol] for symbol in self.merge(word)]), REMEMBERED)
 
     def merge(self, word: str) -> list[str]:
         """The symbols of one word after all merges."""
@@ -85,11 +86,11 @@ class BytePairEncoder:
             if k % 2:
                 found.append(self.ids[part])
                 continue
-            normal = unicodedata.normalize("NFC", part)
+            normal = part if part.isascii() else unicodedata.normalize("NFC", part)
             # Letter by letter, for the library lowers a final sigma like any other.
             lowered = "".join(map(str.lower, normal)) if "Σ" in normal else normal.lower()
             for word in self.words.findall(lowered):
-                found.extend(self.ids[symbol] for symbol in self.merge(word))
+                found.extend(self.word_ids[word])
         return found
 
     def decode(self, ids: list[int]) -> str:
