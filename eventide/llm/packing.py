@@ -3,9 +3,10 @@
 Documents become ids plus one end id; only those longer than a sequence are
 cut.  The pieces are dealt into lots that pack side by side, each by best-fit
 decreasing.  A dual-feasible-function lower bound then tells how many
-sequences a lot needs at least.  Lots above their bound give back every
-sequence that is not full, the others only their emptiest one.  What comes
-back is dealt anew and packed again until one lot holds it.
+sequences a lot needs at least.  Lots above their bound give back their
+emptiest sequences, with half of the lot's pieces at most, the others only the
+emptiest one.  What comes back is dealt into at most half as many lots and
+packed again, until one lot is left; so the work ends for any lengths.
 
 Tokenizing dominates the cost and runs once; the rounds move a few numbers per
 piece.
@@ -164,8 +165,14 @@ def _lot_packer(names: list[str], capacity: int, turn: int, last: bool) -> Calla
         lengths = rows["length"].to_numpy()
         sequence, offset, left = best_fit(lengths, capacity)
         space = np.array(left)
-        gap = len(left) > least_sequences(lengths, capacity)
-        released = (space > 0) & (gap | (space == space.max())) & (not last)
+        emptiest = np.argsort(-space, kind="stable")
+        n = 1
+        if len(left) > least_sequences(lengths, capacity):
+            held = np.cumsum(np.bincount(sequence)[emptiest])
+            n = max(1, np.searchsorted(held, len(lengths) // 2, side="right"))
+        released = np.zeros(len(left), bool)
+        released[emptiest[:n]] = not last
+        released &= space > 0
         first = (turn << 56) + (rows["lot"][0].as_py() << 24)
         return pa.Table.from_arrays(
             [*(rows[name] for name in names), pa.array(first + sequence), pa.array(offset),
@@ -181,14 +188,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, lot: int = LOT) -> DataFra
                            T.StructField("offset", T.LongType()), T.StructField("open", T.BooleanType())])
     waiting = stored(pieces, "pieces")
     settled, turn, n = [], 0, waiting.count()
+    lots = max(1, -(-n // lot))
     while n or not settled:
-        lots = max(1, -(-n // lot))
         number = F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(turn)), F.lit(lots))
         packer = _lot_packer(names, capacity, turn, lots == 1)
         packed = stored(waiting.withColumn("lot", number).groupBy("lot").applyInArrow(packer, schema), "packed")
         settled.append(packed.filter("not open").drop("open"))
         waiting = packed.filter("open").select(*names)
         turn, n = turn + 1, waiting.count()
+        lots = max(1, min(-(-n // lot), -(-lots // 2)))
     return reduce(DataFrame.unionByName, settled)
 
 

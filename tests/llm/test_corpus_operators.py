@@ -89,6 +89,27 @@ def test_packing_places_every_token_once(docs, rows):
     assert len(filled) <= -(-sum(map(len, whole.values())) // 4 // packing.CAPACITY) + 1
 
 
+@pytest.mark.parametrize("shortest, longest", [(700, 1000), (1500, 1500), (1, 3)])
+def test_packing_ends_when_no_sequence_fills(spark, monkeypatch, shortest, longest):
+    turns = []
+
+    def counted(df, name, stored=packing.stored):
+        turns.append(name)
+        assert len(turns) < 12
+        return stored(df, name)
+
+    monkeypatch.setattr(packing, "stored", counted)
+    lengths = np.random.default_rng(1).integers(shortest, longest + 1, 601).tolist()
+    placed = packing.pack(spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long"), lot=100).collect()
+    assert sorted((r["doc_id"], r["length"]) for r in placed) == list(enumerate(lengths))
+    filled = {}
+    for row in sorted(placed, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert row["offset"] == filled.get(row["sequence_id"], 0)
+        filled[row["sequence_id"]] = row["offset"] + row["length"]
+    assert max(filled.values()) <= packing.CAPACITY
+    assert len(filled) == len(packing.best_fit(np.array(lengths))[2])
+
+
 def test_bound_never_exceeds_a_packing():
     for seed in range(50):
         lengths = np.random.default_rng(seed).integers(1, 2049, 200)
