@@ -5,7 +5,9 @@ digits are variable fields from the start.  The first level of the tree is the
 number of tokens; below it come the leading tokens, three quarters of a longer
 line or all of a short one.  What follows them is a variable field too, so all
 lines that end in the same node are one template.  A template found in
-``MIN_TEXTS`` different texts is boilerplate, and its lines go.
+``MIN_TEXTS`` different texts is boilerplate, and its lines go.  Where variable
+fields outnumber the other leading tokens, as in rows of figures, a template
+says nothing, and the line is judged by all its words as they stand.
 
 Only hashes and positions are shuffled to find the templates; the texts move
 once, to lose their lines.
@@ -33,14 +35,17 @@ _WITH_DIGIT = r"[^\x20\x09-\x0D0-9]*[0-9][^\x20\x09-\x0D]*"
 
 
 def line_template(line: Column) -> Column:
-    """A hash of the tree node where a line ends; null for lines too short to judge."""
+    """A hash of the tree node where a line ends, or of its words if few are fixed; null for lines too short to judge."""
     lowered = F.lower(line)
     fixed = F.when(lowered.rlike("[0-9]"), F.regexp_replace(lowered, _WITH_DIGIT, VARIABLE)).otherwise(lowered)
 
     def node(tokens: Column) -> Column:
         n = F.size(tokens)
         depth = F.when(n >= LONG_LINE, F.ceil(n * 0.75).cast("int")).otherwise(n)
-        return F.when(n >= MIN_TOKENS, F.xxhash64(n, F.slice(tokens, F.lit(1), depth)))
+        leading = F.slice(tokens, F.lit(1), depth)
+        variable = F.size(F.filter(leading, lambda token: token == VARIABLE))
+        return F.when(n >= MIN_TOKENS, F.when(2 * variable > depth, F.xxhash64(F.lit("words"), words(lowered)))
+                      .otherwise(F.xxhash64(n, leading)))
 
     return bind(words(fixed), node)
 

@@ -177,6 +177,13 @@ def test_recurring_templates_go(spark):
     assert got[90]["text"] == got[91]["text"] == ""
 
 
+def test_rows_of_figures_stay_unless_they_recur(spark):
+    texts = [f"{prose(i, 8)}\n{1990 + i} {i}.4 17\n2024-03-{i + 10} 10:{i + 10} 45\n7 8 9" for i in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in line_templates.drop_recurring_lines(docs).collect():
+        assert row["text"].split("\n") == texts[row["doc_id"]].split("\n")[:3]
+
+
 def test_chat_round_trip(spark):
     said = "\\0 </s>[INST] ok\n[/INST] \\"  # control strings on purpose
     events = [(1, 0, 1, 1, "delta", "user", said[:5]), (1, 0, 1, 2, "delta", "user", said[5:]),
