@@ -184,6 +184,15 @@ def test_rows_of_figures_stay_unless_they_recur(spark):
         assert row["text"].split("\n") == texts[row["doc_id"]].split("\n")[:3]
 
 
+def test_long_lines_go_from_the_second_text_on(spark):
+    long, short = prose(1, 60), "as was said before"
+    texts = [f"{prose(i, 20)}\n{short}\n{prose(i + 50, 60)}" for i in range(2, 6)]
+    texts += [f"{prose(i, 20)}\n{short}\n{long}" for i in (10, 11)]
+    docs = spark.createDataFrame([*enumerate(texts), (9, texts[0])], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert got == {**{i: text.removesuffix("\n" + long) for i, text in enumerate(texts)}, 9: texts[0]}
+
+
 def test_chat_round_trip(spark):
     said = "\\0 </s>[INST] ok\n[/INST] \\"  # control strings on purpose
     events = [(1, 0, 1, 1, "delta", "user", said[:5]), (1, 0, 1, 2, "delta", "user", said[5:]),
