@@ -3,9 +3,10 @@
 Words and word pairs are counted over all training texts.  A count becomes a
 level on a logarithmic scale, and the filter stores an n-gram once for each
 level up to its own; probing level after level until one is missing gives the
-count back within a factor of ``BASE``.  The filter has a fixed size
-(``FILTER_BITS``, 32 MB), whatever the corpus: n-grams enter from the most
-frequent level down while there is room.  Pairs seen once stay out.
+count back within a factor of ``BASE``.  The filter grows with the corpus and
+holds every n-gram.  Up to ``SHARED_LEVELS`` stored levels it is broadcast.  A
+larger one is split into shards by n-gram hash: the n-grams of each run of
+texts are shuffled to their shards, and the levels found there back to the texts.
 
 A word's probability mixes its pair with the word before and its own
 frequency; the mixture leans on pairs inside passages the model knows.  Beside
@@ -22,11 +23,12 @@ counted, each; without training texts every count is 0.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +37,11 @@ from eventide.llm.tables import stored
 from eventide.sources.tables import read_table
 
 BASE = 1.5
-BLOCKS, BLOCK_BITS = 1 << 12, 1 << 16
-FILTER_BITS = BLOCKS * BLOCK_BITS
-#: Stored levels that the filter takes at about one false answer in a hundred.
-CAPACITY = FILTER_BITS // 10
+BLOCK_BITS = 1 << 16
+#: Stored levels that a block takes at about one false answer in a hundred.
+BLOCK_LEVELS = BLOCK_BITS // 10
+#: Stored levels of the largest filter that is broadcast (128 MB), and of a shard of a larger one at most.
+SHARED_LEVELS, SHARD_LEVELS = BLOCK_LEVELS << 14, BLOCK_LEVELS << 9
 COMMON = 1 << 17
 #: Weight of the word pair after an unknown and after a known pair.
 PAIR_WEIGHT = (0.02, 0.3)
@@ -75,7 +78,7 @@ class _Words:
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """Counts of all words (``order`` 1) and of the pairs seen twice or more (2)."""
+    """Counts of all words (``order`` 1) and pairs (2)."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _Words()
         for batch in sliced(batches, "text", COUNTED_BYTES):
@@ -89,7 +92,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
                     ["order", "ngram", "n"])
 
     counts = docs.select("text").mapInArrow(counted, "order int, ngram long, n long")
-    return counts.groupBy("order", "ngram").agg(F.sum("n").alias("n")).filter("order = 1 or n > 1")
+    return counts.groupBy("order", "ngram").agg(F.sum("n").alias("n"))
 
 
 def level(n: Column) -> Column:
@@ -109,13 +112,13 @@ def level_counts() -> np.ndarray:
 class LogFrequencyFilter:
     """A Bloom filter of (n-gram, level) entries; each n-gram keeps to one block."""
 
-    def __init__(self, bits: np.ndarray | None = None):
-        self.bits = np.zeros(FILTER_BITS // 8, np.uint8) if bits is None else bits
+    def __init__(self, bits: np.ndarray | None = None, blocks: int = 1 << 12):
+        self.bits = np.zeros(blocks * BLOCK_BITS // 8, np.uint8) if bits is None else bits
+        self.blocks = len(self.bits) * 8 // BLOCK_BITS
 
-    @staticmethod
-    def _places(ngrams: np.ndarray, at: int | np.ndarray) -> list[np.ndarray]:
+    def _places(self, ngrams: np.ndarray, at: int | np.ndarray) -> list[np.ndarray]:
         """Four bits for each entry, all in the block that the n-gram's last bits name."""
-        block = (ngrams % np.uint64(BLOCKS)) * np.uint64(BLOCK_BITS)
+        block = (ngrams % np.uint64(self.blocks)) * np.uint64(BLOCK_BITS)
         probes = _mixed(ngrams + np.asarray(at, np.uint64) * _ODD[0])
         return [(block + ((probes >> np.uint64(shift)) & np.uint64(BLOCK_BITS - 1))).view(np.int64)
                 for shift in (0, 16, 32, 48)]
@@ -139,50 +142,92 @@ class LogFrequencyFilter:
         return np.minimum(found, MOST_LEVELS)
 
 
-def build_filter(counts: DataFrame) -> LogFrequencyFilter:
-    """Fill the filter in parallel, each task some of the blocks, and gather its fixed number of blocks."""
-    levelled = counts.select("ngram", level(F.col("n")).alias("level"))
-    sizes = {row["level"]: row["count"] for row in levelled.groupBy("level").count().collect()}
-    least, room = max(sizes, default=1) + 1, CAPACITY
-    while least > 1 and (room := room - sizes.get(least - 1, 0) * (least - 1)) >= 0:
-        least -= 1
+def power_of_two(least: float) -> int:
+    """The smallest power of two that is not below ``least``, 1 at least."""
+    return 1 << max(0, math.ceil(least) - 1).bit_length()
+
+
+def build_filter(levelled: DataFrame, n_levels: int) -> LogFrequencyFilter:
+    """Fill a filter for ``n_levels`` stored levels in parallel, each task some of the blocks, and gather the blocks."""
+    n_blocks = power_of_two(n_levels / BLOCK_LEVELS)
 
     def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = LogFrequencyFilter()
+        own = LogFrequencyFilter(blocks=n_blocks)
         for batch in batches:
             own.add(batch["ngram"].to_numpy().view(np.uint64), batch["level"].to_numpy())
         blocks = own.bits.reshape(-1, BLOCK_BITS // 8)
         used = np.flatnonzero(blocks.any(axis=1))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used), pa.array([blocks[i].tobytes() for i in used], pa.binary())], ["block", "bits"])
+        for some in np.array_split(used, -(-len(used) // 1024) or 1):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(some), pa.array([blocks[i].tobytes() for i in some], pa.binary())], ["block", "bits"])
 
-    whole = LogFrequencyFilter()
+    whole = LogFrequencyFilter(blocks=n_blocks)
     blocks = whole.bits.reshape(-1, BLOCK_BITS // 8)
-    entries = levelled.filter(F.col("level") >= least).repartition(F.expr(f"ngram & {BLOCKS - 1}"))
-    for row in entries.mapInArrow(filled, "block long, bits binary").collect():  # FILTER_BITS in all
+    entries = levelled.repartition(F.expr(f"ngram & {n_blocks - 1}"))
+    for row in entries.mapInArrow(filled, "block long, bits binary").toLocalIterator():
         blocks[row["block"]] |= np.frombuffer(row["bits"], np.uint8)
     return whole
 
 
-def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
+def text_runs(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` in numbered runs (``run``); a run's first row lists all its ``ngrams``, each once."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, task = _Words(), TaskContext.get().partitionId()
+        for i, batch in enumerate(sliced(batches, "text", COUNTED_BYTES)):
+            flat = np.concatenate([tokens(text.as_py()) for text in batch["text"]])
+            ngrams = np.unique(np.concatenate([[_END], flat, pair_hashes(flat)])).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["text"], pa.array(np.full(batch.num_rows, (task << 32) + i)),
+                 pa.array([ngrams] + [None] * (batch.num_rows - 1), pa.list_(pa.int64()))],
+                ["doc_id", "text", "run", "ngrams"])
+
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, run long, ngrams array<long>"
+    return docs.select("doc_id", "text").mapInArrow(listed, schema)
+
+
+def sharded_levels(runs: DataFrame, levelled: DataFrame, n_levels: int) -> DataFrame:
+    """The level of each of the ``ngrams`` of ``runs``, looked up in the filter's shards: ``run``, ``ngram``, ``level``."""
+    bits = power_of_two(n_levels / SHARD_LEVELS).bit_length() - 1
+    # The first bits name the shard, as the last ones name the block.
+    shard = (F.shiftrightunsigned("ngram", 64 - bits) if bits else F.lit(0).cast("long")).alias("shard")
+
+    def answered(probes: pa.Table, entries: pa.Table) -> pa.Table:
+        levels = entries["level"].to_numpy()
+        own = LogFrequencyFilter(blocks=power_of_two(levels.sum() / BLOCK_LEVELS))
+        own.add(entries["ngram"].to_numpy().view(np.uint64), levels)
+        found = own.levels(probes["ngram"].to_numpy().view(np.uint64))
+        return pa.table({"run": probes["run"], "ngram": probes["ngram"], "level": pa.array(found, pa.int32())})
+
+    probes = runs.select("run", F.explode("ngrams").alias("ngram")).select("run", "ngram", shard)
+    return probes.groupBy("shard").cogroup(levelled.select("ngram", "level", shard).groupBy("shard")).applyInArrow(
+        answered, "run long, ngram long, level int")
+
+
+def score_documents(docs: DataFrame, training: DataFrame, shared_levels: int = SHARED_LEVELS) -> DataFrame:
     """Score every text of ``docs`` with what the texts of ``training`` say.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (exact add-one unigram) and ``score`` (the
-    model), both as log10 of the text's probability.
+model), both as log10 of the text's probability.  A filter of more than
+    ``shared_levels`` stored levels is not broadcast but split into shards.
     """
     spark = docs.sparkSession
     counts = stored(count_ngrams(training), "ngrams")
     words = counts.filter("order = 1").select("ngram", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     frequent = words.orderBy(F.desc("n"), "ngram").limit(COMMON).toPandas()
+    levelled = counts.select("ngram", level(F.col("n")).alias("level"))
+    n_levels = levelled.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
+    bits = build_filter(levelled, n_levels).bits if n_levels <= shared_levels else None
     shared = spark.sparkContext.broadcast((
-        build_filter(counts).bits, dict(zip(frequent["ngram"].to_numpy().view(np.uint64).tolist(), frequent["n"]))))
+        bits, dict(zip(frequent["ngram"].to_numpy().view(np.uint64).tolist(), frequent["n"]))))
     log_room = math.log10(total + distinct + 1)
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scored(batches: Iterator[pa.RecordBatch],
+               levels: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[pa.RecordBatch]:
         bits, common = shared.value
-        counted, typical, tokens = LogFrequencyFilter(bits), level_counts(), _Words()
+        levels = levels or LogFrequencyFilter(bits).levels
+        typical, tokens = level_counts(), _Words()
         for batch in sliced(batches, "text"):
             rows = [tokens(text.as_py()) for text in batch["text"]]
             if not rows:
@@ -191,11 +236,11 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
             starts = np.concatenate([[0], ends[:-1]])
             unique, inverse = np.unique(flat, return_inverse=True)
             exact = np.array([common.get(word, 0) for word in unique.tolist()])[inverse]
-            n_words = typical[counted.levels(unique)][inverse]
+            n_words = typical[levels(unique)][inverse]
 
             # Texts follow each other with an end token between, so neighbours give all pairs.
-            n_pairs = typical[counted.levels(pair_hashes(flat))]
-            n_before = np.concatenate([[typical[counted.levels(np.array([_END]))][0]], n_words[:-1]])
+            n_pairs = typical[levels(pair_hashes(flat))]
+            n_before = np.concatenate([[typical[levels(np.array([_END]))][0]], n_words[:-1]])
             known_before = np.concatenate([[False], n_pairs[:-1] > 0])
             known_before[starts] = False
             weight = np.where(n_before > 0, np.where(known_before, *PAIR_WEIGHT[::-1]), 0)
@@ -214,8 +259,22 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_common long, "
               "common_score double, score double, rare array<long>")
-    partial = stored(docs.select("doc_id", "text").mapInArrow(scored, schema)
-                     .withColumn("row", F.monotonically_increasing_id()), "scores")
+
+    def scored_run(texts: pa.Table, found: pa.Table) -> pa.Table:
+        ngrams = found["ngram"].to_numpy().view(np.uint64)
+        order = np.argsort(ngrams)
+        ngrams, own = ngrams[order], found["level"].to_numpy()[order]
+        return pa.Table.from_batches(scored(
+            texts.select(["doc_id", "text"]).to_batches(), lambda wanted: own[np.searchsorted(ngrams, wanted)]))
+
+    if bits is not None:
+        scores = docs.select("doc_id", "text").mapInArrow(scored, schema)
+    else:
+        runs = stored(text_runs(docs), "runs")
+        found = sharded_levels(runs.filter("ngrams is not null"), levelled, n_levels)
+        scores = runs.select("run", "doc_id", "text").groupBy("run").cogroup(found.groupBy("run")).applyInArrow(
+            scored_run, schema)
+    partial = stored(scores.withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = partial.select("row", F.explode("rare").alias("ngram")).join(words, "ngram", "left").groupBy("row").agg(
         F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1) - log_room).alias("rare_score"))
     return partial.join(rare, "row", "left").select(

@@ -7,6 +7,7 @@ import struct
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.llm import (bpe, chat, exact_dedup, language_model, line_templates, main_text, near_dedup, packing,
                           quality, toxicity)
@@ -128,8 +129,6 @@ def test_encodings_equal_the_library(docs, rows):
 
 
 def test_quality_measures(docs, rows):
-    from pyspark.sql import functions as F
-
     verdict = quality.quality_verdict(F.col("text"), quality.language_references(docs))
     for row in docs.select("text", verdict.alias("v")).collect():
         words, windows = (row["text"] or "").encode().split(), {}
@@ -159,6 +158,26 @@ def test_language_model_prefers_known_passages(docs, rows):
     assert copied["score"] > copied["base_score"]
 
 
+def test_language_model_holds_every_ngram(spark, docs, monkeypatch):
+    counts = language_model.count_ngrams(docs).select("ngram", language_model.level(F.col("n")).alias("level"))
+    rows = counts.collect()
+    ngrams = np.array([r["ngram"] for r in rows]).view(np.uint64)
+    levels = np.array([r["level"] for r in rows])
+    text = prose(2, 5000).encode().split()
+    words = np.array([language_model.xxhash.xxh64_intdigest(word) for word in text], np.uint64)
+    assert np.isin(language_model.pair_hashes(words), ngrams).all()
+    assert (language_model.build_filter(counts, int(levels.sum())).levels(ngrams) >= levels).all()
+
+    monkeypatch.setattr(language_model, "SHARD_LEVELS", 2000)
+    monkeypatch.setattr(language_model, "COUNTED_BYTES", 5000)
+    broadcast, sharded = ([r.asDict() for r in language_model.score_documents(docs, docs, most).collect()]
+                          for most in (language_model.SHARED_LEVELS, 0))
+    assert len(broadcast) == len(sharded)
+    for one, other in zip(*(sorted(rows, key=lambda r: str(r["doc_id"])) for rows in (broadcast, sharded))):
+        assert one.pop("doc_id") == other.pop("doc_id")
+        assert one == pytest.approx(other, rel=0.02)
+
+
 def test_log_frequency_filter_keeps_levels():
     ngrams = np.random.default_rng(1).integers(0, 2 ** 63, 5000).astype(np.uint64)
     levels = np.arange(5000) % 20 + 1
