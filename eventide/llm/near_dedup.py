@@ -8,12 +8,15 @@ agree in many words.  Documents of similar size meet where one sketch word is
 equal.  ``WORDS`` words are kept of each sketch; a pair just at the threshold
 misses all of them with a chance below one in a hundred million.
 
-Documents with equal sets are one class from the start.  A group that meets at
-a word never expands into its pairs: each member is compared with one hub, at
-first the member with most company, later one drawn anew each turn.  Pairs that
-meet at fewer than ``LEAST_EQUAL`` words are dropped, the others verified on the
-full sets, and linked classes merge.  Only members of different classes are compared again, until
-turns bring no new link.
+Documents with equal sets are one class from the start.  Large classes form
+first: each member of a group that meets at a word is compared with one hub, at
+first the member with most company, later one drawn anew each turn, and linked
+classes merge, until a turn brings no new link.
+
+Then every pair that is left is settled.  Sets that still meet other classes at
+``LEAST_EQUAL`` words or more list their rarest shingles, so many that two
+similar sets share one of them, and all pairs of different classes that do are
+verified on the full sets.
 
 Defined cases: words are runs without ASCII white space, with A-Z lower-cased;
 a text of fewer than five words is one shingle; null, empty and blank texts
@@ -43,8 +46,8 @@ WORDS = 40
 LEAST_EQUAL = 2
 #: Independent orders from which a turn draws the hubs.
 HUB_ORDERS = 8
-#: Turns without a new link after which the search ends.
-QUIET_TURNS = 3
+#: Counters, shared by hash, that tell rare shingles from common ones.
+COUNTERS = 1 << 18
 REMEMBERED = 200_000
 
 _ODD = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)]
@@ -151,6 +154,66 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         verified, "a long, b long")
 
 
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` after those of linked sets (``a``, ``b``) have merged."""
+    for side in ("a", "b"):
+        links = links.join(classes.withColumnRenamed("set_id", side), side).drop(side).withColumnRenamed("class", side)
+    merged = connected(links).withColumnRenamed("id", "class")
+    return stored(classes.join(merged, "class", "left").select(
+        "set_id", F.coalesce("root", "class").alias("class")), "classes")
+
+
+def _candidates(sets: DataFrame) -> DataFrame:
+    """All pairs (``a``, ``b``) of ``sets`` (``set_id``, ``class``, ``shingles``) that may be similar and differ in class.
+
+    Similar sets share one of their first shingles in any order common to all
+    sets; with the rarest first, few others do.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in sliced(batches, "shingles"):
+            shingles = np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.uint64)
+            total += np.bincount((shingles % np.uint64(COUNTERS)).view(np.int64), minlength=COUNTERS)
+        parts = total.reshape(64, -1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(len(parts))), pa.array([part.tobytes() for part in parts], pa.binary())], ["part", "n"])
+
+    def summed(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(n.as_buffer(), np.int64) for n in rows["n"])
+        return pa.table({"part": rows["part"][:1], "n": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "part long, n binary"
+    parts = sets.select("shingles").mapInArrow(counted, schema).groupBy("part").applyInArrow(summed, schema).collect()
+    frequency = np.frombuffer(b"".join(bytes(row["n"]) for row in sorted(parts)), np.int64)  # COUNTERS in all
+    shared = sets.sparkSession.sparkContext.broadcast(frequency if parts else np.zeros(COUNTERS, np.int64))
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "shingles"):
+            sizes, firsts = [], []
+            for own in batch["shingles"]:
+                own = np.frombuffer(own.as_buffer(), np.uint64)
+                order = np.lexsort((own, shared.value[(own % np.uint64(COUNTERS)).view(np.int64)]))
+                sizes.append(len(own))
+                firsts.append(own[order[:len(own) + 1 + -SIMILAR_PERCENT * len(own) // 100]].view(np.int64))
+            rows = pa.array(np.repeat(np.arange(len(firsts)), [len(first) for first in firsts]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(firsts)), batch["set_id"].take(rows), batch["class"].take(rows),
+                 pa.array(sizes, pa.int64()).take(rows)], ["shingle", "set_id", "class", "n"])
+
+    first = stored(sets.select("set_id", "class", "shingles").mapInArrow(
+        listed, "shingle long, set_id long, class long, n long"), "first-shingles")
+    # One side of a pair is outside the largest class, so that class never meets itself.
+    mixed = first.groupBy("shingle").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.mode("class").alias("largest")).filter(
+        "low < high").select("shingle", "largest")
+    first = stored(first.join(mixed, "shingle"), "mixed-shingles")
+    one, other = first.filter("class != largest").alias("one"), first.alias("other")
+    return one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & F.expr(
+        f"one.class != other.class and (other.class = other.largest or one.set_id < other.set_id) and "
+        f"100 * least(one.n, other.n) >= {SIMILAR_PERCENT} * greatest(one.n, other.n)")).select(
+        F.least("one.set_id", "other.set_id").alias("a"), F.greatest("one.set_id", "other.set_id").alias("b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` its ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of its class."""
     described = stored(document_sets(docs), "sets")
@@ -167,8 +230,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     met = stored(met.select("key", "set_id").join(company, "set_id"), "met")
 
     classes = stored(company.select("set_id", F.col("set_id").alias("class")), "classes")
-    turn = quiet = 0
-    while quiet < QUIET_TURNS:
+    turn = 0
+    while True:
         members = met.join(classes, "set_id")
         rank = F.xxhash64("set_id", F.pmod("key", F.lit(HUB_ORDERS)), F.lit(turn)) if turn else F.col("company")
         hub = F.max(F.struct(rank.alias("rank"), F.col("set_id").alias("hub"), F.col("class").alias("hub_class")))
@@ -179,17 +242,17 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         likely = stored(likely.filter(F.col("count") >= LEAST_EQUAL).select("a", "b"), "pairs")
         links = stored(_similar(likely, sets), "links")
         if links.isEmpty():
-            quiet += 1
-        else:
-            quiet = 0
-            for side in ("a", "b"):
-                links = links.join(classes.withColumnRenamed("set_id", side), side).drop(side).withColumnRenamed(
-                    "class", side)
-            merged = connected(links).withColumnRenamed("id", "class")
-            classes = stored(classes.join(merged, "class", "left").select(
-                "set_id", F.coalesce("root", "class").alias("class")), "classes")
+            break
+        classes = _merged(classes, links)
         turn += 1
 
+    open_keys = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter(
+        "low < high").select("key")
+    unsettled = members.join(open_keys, "key").groupBy("set_id", "class").count().filter(
+        F.col("count") >= LEAST_EQUAL).drop("count")
+    left = stored(_candidates(stored(sets.join(unsettled, "set_id"), "unsettled")), "pairs")
+    classes = _merged(classes, stored(_similar(left, sets), "links"))
+
     # A class is named by its smallest document.
     named = distinct.select("set_id", "doc_id").join(classes, "set_id").withColumn(
         "component_id", F.min("doc_id").over(Window.partitionBy("class")))

@@ -54,6 +54,19 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert {(r[0], r[1], r[2]) for r in got if r[0] is not None} == {(i, len(own[i]), name[i]) for i in own}
 
 
+def test_near_duplicates_among_many_of_one_template(spark):
+    template = prose(1, 170)
+    texts = [f"{template} {prose(1000 + i // 2, 8)} {prose(2000 + i, 18)}" for i in range(240)]
+    sets = []
+    for text in texts:
+        words = text.split()
+        sets.append({tuple(words[i:i + 5]) for i in range(len(words) - 4)})
+    alike = [(a, b) for b in range(240) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert alike == [(i, i + 1) for i in range(0, 240, 2)]
+    got = near_dedup.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {i: i // 2 * 2 for i in range(240)}
+
+
 def test_exact_groups(docs, rows):
     def normal(text):
         return b" ".join((b"|" + (text or "").encode() + b"|").split())
