@@ -9,7 +9,8 @@ import math
 import duckdb
 
 TABLES = ["edit_events", "text_lines", "metric_messages", "product_messages", "user_messages",
-          "app_users", "wide_cells", "metric_rules", "sale_messages", "metric_redelivery"]
+          "app_users", "wide_cells", "metric_rules", "sale_messages", "metric_redelivery",
+          "documents"]
 EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
 
 
@@ -35,16 +36,17 @@ def _close(a, b):
     return a == b
 
 
-def duck_rows(sql: str, data_dir: str):
+def duck_rows(sql: str, data_dir: str | None):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in TABLES:
+    for table in TABLES if data_dir else []:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
     cur = con.execute(sql)
     return [d[0] for d in cur.description], cur.fetchall()
 
 
-def assert_matches_sql(df, sql: str, data_dir: str):
+def assert_matches_sql(df, sql: str, data_dir: str | None):
+    """``data_dir`` holds the tables; without it, the statement names its files itself."""
     cols, expected = duck_rows(sql, data_dir)
     assert df.columns == cols
     got = [tuple(_norm(x) for x in r) for r in df.collect()]
