@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import stored
+from eventide.llm.tables import discard, stored
 
 
 def connected(edges: DataFrame) -> DataFrame:
-    """The component (``root``, its smallest vertex) of every vertex (``id``) of ``edges`` (``a``, ``b``).
+    """The component (``root``, its smallest vertex) of every vertex (``id``) of ``edges`` (``a``, ``b``), as a stored table.
 
     Every turn each vertex takes the smallest root among its neighbours, then
     the root of that root, so paths shorten by more than half.
@@ -23,6 +23,8 @@ def connected(edges: DataFrame) -> DataFrame:
         above = roots.select(F.col("id").alias("near"), F.col("root").alias("above"))
         turned = stored(lowest.join(above, "near", "left").select(
             "id", F.least("near", F.coalesce("above", "near")).alias("root"), F.col("root").alias("before")), "roots")
+        discard(roots)
+        roots = turned
         if turned.filter("root < before").isEmpty():
-            return turned.select("id", "root")
-        roots = turned.select("id", "root")
+            discard(both)
+            return turned

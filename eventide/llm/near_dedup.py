@@ -6,75 +6,30 @@ the number of differing words is a lower bound of the symmetric difference,
 and two similar sets, which differ in at most a ninth of their joint size,
 agree in many words.  Documents of similar size meet where one sketch word is
 equal.  ``WORDS`` words are kept of each sketch; a pair just at the threshold
-misses all of them with a chance below one in a hundred million.
-
-Documents with equal sets are one class from the start.  Large classes form
-first: each member of a group that meets at a word is compared with one hub, at
-first the member with most company, later one drawn anew each turn, and linked
-classes merge, until a turn brings no new link.
-
-Then every pair that is left is settled.  Sets that still meet other classes at
-``LEAST_EQUAL`` words or more list their rarest shingles, so many that two
-similar sets share one of them, and all pairs of different classes that do are
-verified on the full sets.
+misses all of them with a chance below one in a hundred million.  Pairs that
+meet in ``LEAST_EQUAL`` words are compared by the Hamming distance of whole
+sketches and then verified, as ``similar_sets`` describes.
 
 Defined cases: words are runs without ASCII white space, with A-Z lower-cased;
 a text of fewer than five words is one shingle; null, empty and blank texts
 have none and link with nothing; documents with null ids take part, but a
-class names the smallest id that is not null; repeated rows fall in one class.
+class names the smallest id that is not null; repeated rows fall in one class
+and stay or go together; an empty table gives no rows.  Texts are read whole,
+and columns besides ``doc_id`` and ``text`` pass through unread.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from eventide.llm.batches import Remembered, sliced
-from eventide.llm.components import connected
-from eventide.llm.tables import stored
+from eventide.llm.similar_sets import ODD, drop_similar, mixed, similar_classes
 from eventide.sources.tables import read_table
 
 SHINGLE = 5
-SIMILAR_PERCENT = 80
 WORDS = 40
-#: Sketch words in which a pair must agree to be verified.
+#: Sketch words in which a pair must agree to be compared.
 LEAST_EQUAL = 2
-#: Independent orders from which a turn draws the hubs.
-HUB_ORDERS = 8
-#: Counters, shared by hash, that tell rare shingles from common ones.
-COUNTERS = 1 << 18
-REMEMBERED = 200_000
-
-_ODD = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)]
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * _ODD[1]
-    x = (x ^ (x >> np.uint64(27))) * _ODD[2]
-    return x ^ (x >> np.uint64(31))
-
-
-class Shingler:
-    """The distinct shingles of a text as sorted 64-bit hashes."""
-
-    def __init__(self) -> None:
-        self.known = Remembered(xxhash.xxh64_intdigest, REMEMBERED)
-
-    def __call__(self, text: str | None) -> np.ndarray:
-        words = (text or "").encode().lower().split()
-        if not words:
-            return np.zeros(0, np.uint64)
-        hashes = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
-        n = max(len(words) - SHINGLE + 1, 1)
-        joined = np.full(n, min(len(words), SHINGLE), np.uint64)
-        for k in range(min(len(words), SHINGLE)):
-            joined = joined * _ODD[0] + hashes[k:k + n]
-        return np.unique(_mixed(joined))
 
 
 def sketch_words(shingles: np.ndarray) -> np.ndarray:
@@ -90,186 +45,27 @@ def sketch_words(shingles: np.ndarray) -> np.ndarray:
     for k in [band] + [band + 1] * (5 * n >= 4 << (band + 1)):
         width = max(2, 1 << max(k - 1, 0))
         seeds = np.arange(-(-WORDS // width), dtype=np.uint64)
-        mixed = _mixed(shingles + (seeds[:, None] + np.uint64(1)) * _ODD[0])
-        place = (mixed % np.uint64(width) + seeds[:, None] * np.uint64(width)).ravel()
+        dealt = mixed(shingles + (seeds[:, None] + np.uint64(1)) * ODD[0])
+        place = (dealt % np.uint64(width) + seeds[:, None] * np.uint64(width)).ravel()
         kept = place < WORDS
         words = np.zeros(WORDS, np.uint64)
-        np.bitwise_xor.at(words, place[kept].view(np.int64), _mixed(mixed.ravel()[kept]))
+        np.bitwise_xor.at(words, place[kept].view(np.int64), mixed(dealt.ravel()[kept]))
         used = np.flatnonzero(words).astype(np.uint64)
-        keys.append(_mixed(words[used.view(np.int64)] + (used + np.uint64(k * WORDS + 1)) * _ODD[0]))
+        keys.append(mixed(words[used.view(np.int64)] + (used + np.uint64(k * WORDS + 1)) * ODD[0]))
     return np.concatenate(keys)
 
 
-
-def document_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` (null for an empty set) and sketch ``keys`` of each document."""
-    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
-        for batch in sliced(batches, "text"):
-            sets = [shingler(text.as_py()) for text in batch["text"]]
-            ids = [int.from_bytes(xxhash.xxh64_digest(own.tobytes()), "little", signed=True) if len(own) else None
-                   for own in sets]
-            keys = [sketch_words(own).view(np.int64) if len(own) else [] for own in sets]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(own) for own in sets], pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", "keys"])
-
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, keys array<long>"
-    return docs.select("doc_id", "text").mapInArrow(described, schema)
-
-
-def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingles of the sets in ``wanted`` (``set_id``, one ``doc_id`` that has it)."""
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
-        for batch in sliced(batches, "text"):
-            sets = [shingler(text.as_py()) for text in batch["text"]]
-            same = [int.from_bytes(xxhash.xxh64_digest(own.tobytes()), "little", signed=True) == set_id.as_py()
-                    for own, set_id in zip(sets, batch["set_id"])]
-            yield pa.RecordBatch.from_arrays(
-                [batch["set_id"], pa.array([own.tobytes() for own in sets], pa.binary())],
-                ["set_id", "shingles"]).filter(pa.array(same, pa.bool_()))
-
-    texts = docs.select("doc_id", "text").join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"])).select(
-        "set_id", "text")
-    return texts.mapInArrow(listed, "set_id long, shingles binary")
-
-
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough."""
-    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for one, other in zip(batch["one"], batch["other"]):
-                x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (one, other))
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * common >= SIMILAR_PERCENT * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "ids")
-    sets = stored(sets.join(ids, "set_id", "left_semi"), "compared")
-    sides = [sets.select(F.col("set_id").alias(key), F.col("shingles").alias(name))
-             for key, name in (("a", "one"), ("b", "other"))]
-    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "one", "other").mapInArrow(
-        verified, "a long, b long")
-
-
-def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """``classes`` after those of linked sets (``a``, ``b``) have merged."""
-    for side in ("a", "b"):
-        links = links.join(classes.withColumnRenamed("set_id", side), side).drop(side).withColumnRenamed("class", side)
-    merged = connected(links).withColumnRenamed("id", "class")
-    return stored(classes.join(merged, "class", "left").select(
-        "set_id", F.coalesce("root", "class").alias("class")), "classes")
-
-
-def _candidates(sets: DataFrame) -> DataFrame:
-    """All pairs (``a``, ``b``) of ``sets`` (``set_id``, ``class``, ``shingles``) that may be similar and differ in class.
-
-    Similar sets share one of their first shingles in any order common to all
-    sets; with the rarest first, few others do.
-    """
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in sliced(batches, "shingles"):
-            shingles = np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.uint64)
-            total += np.bincount((shingles % np.uint64(COUNTERS)).view(np.int64), minlength=COUNTERS)
-        parts = total.reshape(64, -1)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(len(parts))), pa.array([part.tobytes() for part in parts], pa.binary())], ["part", "n"])
-
-    def summed(rows: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(n.as_buffer(), np.int64) for n in rows["n"])
-        return pa.table({"part": rows["part"][:1], "n": pa.array([total.tobytes()], pa.binary())})
-
-    schema = "part long, n binary"
-    parts = sets.select("shingles").mapInArrow(counted, schema).groupBy("part").applyInArrow(summed, schema).collect()
-    frequency = np.frombuffer(b"".join(bytes(row["n"]) for row in sorted(parts)), np.int64)  # COUNTERS in all
-    shared = sets.sparkSession.sparkContext.broadcast(frequency if parts else np.zeros(COUNTERS, np.int64))
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "shingles"):
-            sizes, firsts = [], []
-            for own in batch["shingles"]:
-                own = np.frombuffer(own.as_buffer(), np.uint64)
-                order = np.lexsort((own, shared.value[(own % np.uint64(COUNTERS)).view(np.int64)]))
-                sizes.append(len(own))
-                firsts.append(own[order[:len(own) + 1 + -SIMILAR_PERCENT * len(own) // 100]].view(np.int64))
-            rows = pa.array(np.repeat(np.arange(len(firsts)), [len(first) for first in firsts]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(firsts)), batch["set_id"].take(rows), batch["class"].take(rows),
-                 pa.array(sizes, pa.int64()).take(rows)], ["shingle", "set_id", "class", "n"])
-
-    first = stored(sets.select("set_id", "class", "shingles").mapInArrow(
-        listed, "shingle long, set_id long, class long, n long"), "first-shingles")
-    # One side of a pair is outside the largest class, so that class never meets itself.
-    mixed = first.groupBy("shingle").agg(
-        F.min("class").alias("low"), F.max("class").alias("high"), F.mode("class").alias("largest")).filter(
-        "low < high").select("shingle", "largest")
-    first = stored(first.join(mixed, "shingle"), "mixed-shingles")
-    one, other = first.filter("class != largest").alias("one"), first.alias("other")
-    return one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & F.expr(
-        f"one.class != other.class and (other.class = other.largest or one.set_id < other.set_id) and "
-        f"100 * least(one.n, other.n) >= {SIMILAR_PERCENT} * greatest(one.n, other.n)")).select(
-        F.least("one.set_id", "other.set_id").alias("a"), F.greatest("one.set_id", "other.set_id").alias("b")).distinct()
-
-
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """For each row of ``docs`` its ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of its class."""
-    described = stored(document_sets(docs), "sets")
-    distinct = stored(described.filter("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys")), "distinct-sets")
-
-    # Who meets at which sketch words; a set that meets others at one word only resembles none.
-    entries = distinct.select("set_id", F.explode("keys").alias("key"))
-    met = stored(entries.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("key"))).filter("size > 1"), "met")
-    company = stored(met.groupBy("set_id").agg(F.sum("size").alias("company"), F.count(F.lit(1)).alias("n"))
-                     .filter(F.col("n") >= LEAST_EQUAL).drop("n"), "company")
-    wanted = distinct.select("set_id", "doc_id").join(company, "set_id", "left_semi")
-    sets = stored(_full_sets(docs, wanted), "shingles")
-    met = stored(met.select("key", "set_id").join(company, "set_id"), "met")
-
-    classes = stored(company.select("set_id", F.col("set_id").alias("class")), "classes")
-    turn = 0
-    while True:
-        members = met.join(classes, "set_id")
-        rank = F.xxhash64("set_id", F.pmod("key", F.lit(HUB_ORDERS)), F.lit(turn)) if turn else F.col("company")
-        hub = F.max(F.struct(rank.alias("rank"), F.col("set_id").alias("hub"), F.col("class").alias("hub_class")))
-        hubs = members.groupBy("key").agg(hub.alias("top"), F.min("class").alias("low"), F.max("class").alias("high"))
-        hubs = hubs.filter("low < high").select("key", "top.hub", "top.hub_class")
-        likely = members.join(hubs, "key").filter("class != hub_class").groupBy(
-            F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).count()
-        likely = stored(likely.filter(F.col("count") >= LEAST_EQUAL).select("a", "b"), "pairs")
-        links = stored(_similar(likely, sets), "links")
-        if links.isEmpty():
-            break
-        classes = _merged(classes, links)
-        turn += 1
-
-    open_keys = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter(
-        "low < high").select("key")
-    unsettled = members.join(open_keys, "key").groupBy("set_id", "class").count().filter(
-        F.col("count") >= LEAST_EQUAL).drop("count")
-    left = stored(_candidates(stored(sets.join(unsettled, "set_id"), "unsettled")), "pairs")
-    classes = _merged(classes, stored(_similar(left, sets), "links"))
-
-    # A class is named by its smallest document.
-    named = distinct.select("set_id", "doc_id").join(classes, "set_id").withColumn(
-        "component_id", F.min("doc_id").over(Window.partitionBy("class")))
-    names = distinct.select("set_id", F.col("doc_id").alias("own_id")).join(
-        named.select("set_id", "component_id"), "set_id", "left").select(
-        "set_id", F.coalesce("component_id", "own_id").alias("component_id"))
-    return described.join(names, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    """For each row of ``docs`` its ``n_shingles``, its class (``component_id``) and whether it is the one ``kept``."""
+    return similar_classes(docs, SHINGLE, sketch_words, LEAST_EQUAL)
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each class, the one with the smallest id, with all its columns."""
-    classes = near_duplicate_classes(docs)
-    dropped = classes.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return drop_similar(docs, near_duplicate_classes(docs))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set size and class of every document."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents", "doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    return near_duplicate_classes(docs).select("doc_id", "n_shingles", "component_id")
