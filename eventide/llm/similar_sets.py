@@ -3,14 +3,15 @@
 A join brings its own keys: numbers of which two similar sets share some with
 near certainty.  Sets that meet at a key are candidates.
 
-*Stars.*  At every key all sets are compared with one hub, drawn anew each turn
-but the same at many keys, so a group yields about as many pairs as it has
-members.  Linked sets merge into classes until a turn links nothing new.
+*Stars.*  Every key has a hub, the same at many keys, and each set is paired with
+the hub that it meets most often, so there are no more pairs than sets.  Linked
+sets merge into classes.
 
 *The rest.*  Keys at which different classes still meet are settled in full:
 each task compares the parity sketches of a group in memory and emits only pairs
-that can be similar.  Large groups are split into blocks, and every pair of
-blocks is a task of its own.
+that can be similar, first no more than would join all classes that may belong
+together, then all that are left.  Large groups are split into blocks, and every
+pair of blocks is a task of its own.
 
 A parity sketch XORs each shingle into one bit.  A shingle that only one set has
 changes one bit at most, so the Hamming distance never exceeds the number of
@@ -116,7 +117,8 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, span: int) -> DataFrame:
                  pa.array(map(parity_sketch, sets), pa.binary()),
                  pa.array([own.tobytes() for own in sets], pa.binary())], ["set_id", "n", "sketch", "shingles"])
 
-    wanted = wanted.withColumnRenamed("doc_id", "own_id").withColumnRenamed("text_key", "own_key")
+    # Too many for a broadcast on any large corpus, so sizes share one plan.
+    wanted = wanted.withColumnRenamed("doc_id", "own_id").withColumnRenamed("text_key", "own_key").hint("merge")
     texts = docs.select("doc_id", "text").join(
         wanted, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.xxhash64("text") == F.col("own_key"))).select(
         "set_id", "text")
@@ -167,13 +169,32 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return _sides(pairs, sets, "shingles").mapInArrow(checked, "a long, b long")
 
 
-def _pairs_in_reach(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _joining(pairs: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Of ``pairs`` only as many as it takes to connect the ``classes`` of their members."""
+    _, first = np.unique(np.sort(classes, axis=0), axis=1, return_index=True)
+    root: dict[int, int] = {}
+
+    def top(name: int) -> int:
+        while (above := root.get(name, name)) != name:
+            root[name] = name = root.get(above, above)
+        return name
+
+    kept = []
+    for i, one, other in zip(first.tolist(), *classes[:, first].tolist()):
+        one, other = top(one), top(other)
+        if one != other:
+            root[max(one, other)] = min(one, other)
+            kept.append(i)
+    return pairs[:, kept]
+
+
+def _pairs_in_reach(rows: pa.Table, joining: bool) -> np.ndarray:
     """Pairs of one group that differ in class and block and can be similar; the largest class never meets itself."""
     ids, classes, n, block = (rows[name].to_numpy() for name in ("set_id", "class", "n", "block"))
     split = block.min() != block.max()
     names, count = np.unique(classes, return_counts=True)
     if len(names) < 2:
-        return ids[:0], ids[:0]
+        return np.zeros((2, 0), np.int64)
     apart = classes != names[count.argmax()]
     widths = pc.binary_length(rows["sketch"]).to_numpy()
     table = {width: np.frombuffer(b"".join(rows["sketch"].filter(pa.array(widths == width)).to_pylist()),
@@ -201,18 +222,20 @@ def _pairs_in_reach(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
                     if split:
                         near &= block[part][:, None] != block[second][None]
                     i, j = np.nonzero(near)
-                    found.append((ids[part[i]], ids[second[j]]))
-    one, other = (np.concatenate(side) for side in zip(*found))
-    return np.minimum(one, other), np.maximum(one, other)
+                    found.append(np.stack([part[i], second[j]]))
+    pairs = np.concatenate(found, axis=1)
+    if joining and pairs.size:
+        pairs = _joining(pairs, classes[pairs])
+    return np.sort(ids[pairs], axis=0)
 
 
-def _left_over(met: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """All pairs of sets that meet at a key, differ in class and can be similar."""
+def _left_over(met: DataFrame, classes: DataFrame, sets: DataFrame, joining: bool) -> DataFrame:
+    """Pairs of sets that meet at a key, differ in class and can be similar: all, or enough to join their classes."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, rest = set(), []
 
         def settled(rows: pa.Table) -> pa.RecordBatch:
-            pairs = set(zip(*(side.tolist() for side in _pairs_in_reach(rows)))) - seen
+            pairs = set(zip(*_pairs_in_reach(rows, joining).tolist())) - seen
             if len(seen) > REMEMBERED:
                 seen.clear()
             seen.update(pairs)
@@ -241,14 +264,19 @@ def _left_over(met: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame
         compared, "a long, b long").distinct()
 
 
-def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """``classes`` after those of linked sets (``a``, ``b``) have merged."""
+def _merged(classes: DataFrame, sets: DataFrame, likely: DataFrame) -> DataFrame:
+    """``classes`` after those of the pairs of ``likely`` (``a``, ``b``) that are similar have merged."""
+    likely = stored(likely, "pairs")
+    links = found = stored(_verified(likely, sets), "links")
+    discard(likely)
+    if links.isEmpty():
+        return classes
     for side in ("a", "b"):
         links = links.join(classes.withColumnRenamed("set_id", side), side).drop(side).withColumnRenamed("class", side)
     merged = connected(links)
     turned = stored(classes.join(merged.withColumnRenamed("id", "class"), "class", "left").select(
         "set_id", F.coalesce("root", "class").alias("class")), "classes")
-    discard(merged, classes)
+    discard(merged, classes, found)
     return turned
 
 
@@ -275,28 +303,20 @@ def similar_classes(docs: DataFrame, span: int, keys: Callable[[np.ndarray], np.
     sets = stored(_full_sets(docs, wanted, span), "shingles")
     discard(wanted)
 
-    classes, turn = company, 0
-    while True:
-        members = met.join(classes, "set_id")
-        rank = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("rank"), F.col("set_id").alias("hub"),
-                        F.col("class").alias("hub_class"))
-        hubs = members.groupBy("key").agg(F.max(rank).alias("top"), F.min("class").alias("low"),
-                                          F.max("class").alias("high")).filter("low < high").select("key", "top.*")
-        star = members.join(hubs, "key").filter("class != hub_class").groupBy(
-            F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).count().filter(
-            F.col("count") >= least_equal)
-        star = stored(star.select("a", "b"), "stars")
-        likely = stored(_possible(star, sets), "pairs")
-        links = stored(_verified(likely, sets), "links")
-        discard(star, likely)
-        if links.isEmpty():
-            break
-        classes = _merged(classes, links)
-        discard(links)
-        turn += 1
-    likely = stored(_left_over(met, classes, sets), "pairs")
-    classes = _merged(classes, stored(_verified(likely, sets), "links"))
-    discard(sets, met, likely)
+    # Each set and the hub that it meets most often.
+    hub = F.max(F.struct(F.xxhash64("set_id").alias("rank"), F.col("set_id").alias("hub"))).alias("top")
+    members = met.join(company, "set_id").select("key", "set_id")
+    star = members.join(members.groupBy("key").agg(hub).select("key", "top.*"), "key").filter("set_id != hub").groupBy(
+        "set_id", "hub", "rank").count().filter(F.col("count") >= least_equal)
+    star = star.groupBy("set_id").agg(F.max(F.struct("count", "rank", "hub")).alias("top")).select(
+        F.least("set_id", "top.hub").alias("a"), F.greatest("set_id", "top.hub").alias("b")).distinct()
+    likely = _possible(stored(star, "stars"), sets)
+    classes = company
+    for joining in (True, False):
+        classes = _merged(classes, sets, likely)
+        likely = _left_over(met, classes, sets, joining)
+    classes = _merged(classes, sets, likely)
+    discard(sets, met)
 
     first = distinct.select("set_id", "doc").join(classes, "set_id", "left").withColumn(
         "class", F.coalesce("class", "set_id"))
