@@ -16,6 +16,7 @@ rows are encoded alike.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import json
 import os
@@ -57,31 +58,40 @@ class BytePairEncoder:
         self.control = regex.compile("(" + "|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) + ")")
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.word_ids = Remembered(lambda word: tuple([self.ids[symbol] for symbol in self.merge(word)]), REMEMBERED)
+        self.packed = {i: i.to_bytes(4, "little") for i in self.strings}
+        self.starts = {token["content"][0] for token in spec["added_tokens"]}
 
     def merge(self, word: str) -> list[str]:
         """The symbols of one word after all merges."""
         symbols: list[str | None] = [self.letters[byte] for byte in word.encode()]
         symbols[-1] += self.suffix
-        before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-        queue = [(self.ranks[pair], i, *pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in self.ranks]
+        n, rank_of = len(symbols), self.ranks.get
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        queue = [(rank, i) for i, pair in enumerate(zip(symbols, symbols[1:])) if (rank := rank_of(pair)) is not None]
         heapq.heapify(queue)
         while queue:
-            _, i, left, right = heapq.heappop(queue)
-            j = after[i]
-            if j >= len(symbols) or symbols[i] != left or symbols[j] != right:
+            rank, i = heapq.heappop(queue)
+            left, j = symbols[i], after[i]
+            if left is None or j >= n or rank_of((left, symbols[j])) != rank:
                 continue  # stale
-            symbols[i], symbols[j] = left + right, None
-            after[i] = after[j]
-            if after[i] < len(symbols):
-                before[after[i]] = i
-            for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < len(symbols) and (rank := self.ranks.get((symbols[a], symbols[b]))) is not None:
-                    heapq.heappush(queue, (rank, a, symbols[a], symbols[b]))
+            symbols[i] = left = left + symbols[j]
+            symbols[j] = None
+            after[i] = j = after[j]
+            if j < n:
+                before[j] = i
+                if (rank := rank_of((left, symbols[j]))) is not None:
+                    heapq.heappush(queue, (rank, i))
+            if i and (rank := rank_of((symbols[before[i]], left))) is not None:
+                heapq.heappush(queue, (rank, before[i]))
         return [symbol for symbol in symbols if symbol is not None]
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text of any length."""
         found = []
+        if text.isascii() and self.starts.isdisjoint(text):  # most texts hold no control string
+            for word in self.words.findall(text.lower()):
+                found += self.word_ids[word]
+            return found
         for k, part in enumerate(self.control.split(text)):
             if k % 2:
                 found.append(self.ids[part])
@@ -95,7 +105,7 @@ class BytePairEncoder:
 
     def decode(self, ids: list[int]) -> str:
         """The vocabulary strings of the ids, one space between them."""
-        return " ".join(self.strings[i] for i in ids)
+        return " ".join([self.strings[i] for i in ids])
 
 
 @lru_cache(maxsize=1)
@@ -114,18 +124,22 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
 
         def piece(raw: bytes) -> tuple[bytes, str]:
             ids = encoder.encode(raw.decode())
-            return b"".join(i.to_bytes(4, "little") for i in ids), encoder.decode(ids)
+            return b"".join([encoder.packed[i] for i in ids]), encoder.decode(ids)
 
         seen = Remembered(piece, REMEMBERED)
-        for batch in sliced(batches, "text"):
-            ids, decoded = [], []
-            for text in batch["text"]:
-                pieces = [seen[raw] for raw in (text.as_py() or "").encode().split()]
-                ids.append(b"".join([own for own, _ in pieces]))
-                decoded.append(" ".join([string for _, string in pieces if string]))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
-                ["doc_id", "ids", "decoded"])
+        gc.disable()  # no cycles arise here, and scans of the remembered words take a quarter of the time
+        try:
+            for batch in sliced(batches, "text"):
+                ids, decoded = [], []
+                for text in batch["text"].cast(pa.binary()):
+                    pieces = [seen[raw] for raw in (text.as_py() or b"").split()]
+                    ids.append(b"".join([own for own, _ in pieces]))
+                    decoded.append(" ".join([string for _, string in pieces if string]))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
+                    ["doc_id", "ids", "decoded"])
+        finally:
+            gc.enable()
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary, decoded string"
     return docs.select("doc_id", "text").mapInArrow(encoded, schema)
