@@ -6,9 +6,12 @@ response, and a logistic layer turns these into a score.  Scores are then
 calibrated by language, which is read from the text's own function words, so
 that one threshold suits every language.
 
-The model learns from a bounded sample of labelled documents
-(``MAX_LABELLED``, chosen by hash) on the driver; Spark scores all documents
-in Arrow batches, of which a task holds one at a time.
+The model learns on the driver from a bounded sample of labelled documents
+(``MAX_LABELLED``, chosen by hash of their ids).  Only their texts are read, and
+they arrive as the 16-bit numbers of their words' buckets.  Each sampled
+document stands for as many as its label has in all, so the threshold means the
+same for a corpus of any size.  Spark scores all documents in Arrow batches, of
+which a task holds one at a time.
 
 Defined cases: null, empty and blank texts get the score of a text without
 words; labels that are null or belong to no document are not used; without
@@ -18,16 +21,17 @@ any toxic or any clean label every score is 0.  Repeated rows score alike.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.batches import Remembered, sliced
+from eventide.llm.tables import stored
 from eventide.llm.wording import COMMON_WORDS
 from eventide.sources.tables import read_table
 
@@ -50,6 +54,15 @@ def _features(word: bytes) -> list[int]:
     return [crc32(word) % BUCKETS, *(crc32(word[:n], n) % BUCKETS for n in PREFIXES)]
 
 
+def _word_rows(texts: Iterable[bytes | None]) -> Iterator[tuple[np.ndarray, int]]:
+    """The bucket numbers of each text's words, one row a word, and the text's language."""
+    known = Remembered(lambda word: (_features(word), _memberships(word)), REMEMBERED)
+    for text in texts:
+        words = [known[word] for word in (text or b"").split()]
+        yield (np.array([own for own, _ in words], np.uint16).reshape(-1, 1 + len(PREFIXES)),
+               _language(np.array([bits for _, bits in words], np.int64)))
+
+
 def _memberships(word: bytes) -> int:
     """The languages that list a function word, one bit each."""
     return sum(1 << i for i, listed in enumerate(_LISTED) if word in listed)
@@ -115,53 +128,49 @@ def _pooled(responses: np.ndarray, biases: np.ndarray) -> tuple[np.ndarray, np.n
     return best, place
 
 
-def train(texts: list[bytes], labels: list[int], seed: int = 7) -> ToxicityModel | None:
-    """Fit the classifier; None without examples of both kinds."""
+def train(rows: list[np.ndarray], languages: list[int], labels: list[int], weights: list[float],
+          seed: int = 7) -> ToxicityModel | None:
+    """Fit the classifier to texts given as ``_word_rows``; None without examples of both kinds.
+
+    A text counts ``weights`` times where the threshold is set.
+    """
     if len(set(labels)) < 2:
         return None
     rng = np.random.default_rng(seed)
-    split = [text.split() for text in texts]
-    vocabulary = {word: i for i, word in enumerate(dict.fromkeys(word for words in split for word in words))}
-    features = np.array([_features(word) for word in vocabulary] or [[0] * (1 + len(PREFIXES))])
-    encoded = [np.fromiter(map(vocabulary.__getitem__, words), np.int64, len(words)) for words in split]
-    target = np.array(labels, np.float32)
+    target, weight, spoken = np.array(labels, np.float32), np.array(weights), np.array(languages)
     held = np.arange(len(target)) % 5 == 0  # for calibration
     if len(set(target[held])) < 2 or len(set(target[~held])) < 2:
         held[:] = True
     learn = np.flatnonzero(~held) if not held.all() else np.arange(len(target))
 
     model = ToxicityModel(
-        _first_embeddings(encoded, features, target, learn, rng),
+        _first_embeddings(rows, target, learn, rng),
         [rng.normal(0, 0.1, (span, WIDTH, FILTERS)).astype(np.float32) for span in SPANS],
         np.zeros(len(SPANS) * FILTERS, np.float32), np.full(len(SPANS) * FILTERS, 0.3, np.float32), -1.0,
         np.ones(len(COMMON_WORDS)), np.zeros(len(COMMON_WORDS)))
     for bank in model.filters:
         bank[:, 0] = 1 / len(bank)
-    _fit(model, encoded, features, target, learn, rng)
-
-    table = model.responses(features)
-    logits = np.array([model.logit(table[words]) for words in encoded])
-    memberships = np.array([_memberships(word) for word in vocabulary] or [0])
-    languages = np.array([_language(memberships[words]) for words in encoded])
-    _calibrate(model, logits[held], target[held], languages[held])
+    _fit(model, rows, target, learn, rng)
+    logits = np.array([model.logit(model.responses(rows[i])) for i in np.flatnonzero(held)])
+    _calibrate(model, logits, target[held], weight[held], spoken[held])
     return model
 
 
-def _first_embeddings(encoded: list[np.ndarray], features: np.ndarray, target: np.ndarray, learn: np.ndarray,
+def _first_embeddings(rows: list[np.ndarray], target: np.ndarray, learn: np.ndarray,
                       rng: np.random.Generator) -> np.ndarray:
     """Small random vectors whose first value says how much more often toxic texts use the bucket."""
     total = np.array([[(target[learn] == kind).sum() + 1.0] for kind in (0, 1)])
     found = 4 * total / total.sum() + np.zeros(BUCKETS)  # a bucket that no text uses says nothing
     for i in learn:
-        found[int(target[i]), np.unique(features[encoded[i]])] += 1
+        found[int(target[i]), np.unique(rows[i])] += 1
     clean, toxic = found / total
     vectors = rng.normal(0, 0.05, (BUCKETS, WIDTH)).astype(np.float32)
     vectors[:, 0] = np.log(toxic / clean)
     return vectors
 
 
-def _fit(model: ToxicityModel, encoded: list[np.ndarray], features: np.ndarray, target: np.ndarray,
-         learn: np.ndarray, rng: np.random.Generator) -> None:
+def _fit(model: ToxicityModel, rows: list[np.ndarray], target: np.ndarray, learn: np.ndarray,
+         rng: np.random.Generator) -> None:
     """Adagrad over small batches; only the words behind each highest response get a gradient."""
     weight = np.where(target > 0, 0.5 / max(target.mean(), 1e-3), 0.5 / max(1 - target.mean(), 1e-3))
     squares = [np.full_like(x, 1e-3) for x in (model.embeddings, *model.filters, model.biases, model.output)]
@@ -170,11 +179,10 @@ def _fit(model: ToxicityModel, encoded: list[np.ndarray], features: np.ndarray,
             steps = [np.zeros_like(x) for x in (*model.filters, model.biases, model.output)]
             touched: list[tuple[np.ndarray, np.ndarray]] = []
             for i in batch:
-                words = encoded[i]
-                if len(words) > STRETCH and target[i] == 0:
-                    begin = rng.integers(len(words) - STRETCH + 1)
-                    words = words[begin:begin + STRETCH]
-                own = features[words]
+                own = rows[i]
+                if len(own) > STRETCH and target[i] == 0:
+                    begin = rng.integers(len(own) - STRETCH + 1)
+                    own = own[begin:begin + STRETCH]
                 best, place = _pooled(model.responses(own) if len(own) else np.zeros((0, 1)), model.biases)
                 logit = np.clip(best @ model.output + model.constant, -30, 30)
                 error = weight[i] * (1 / (1 + np.exp(-logit)) - target[i]) / len(batch)
@@ -192,30 +200,32 @@ def _fit(model: ToxicityModel, encoded: list[np.ndarray], features: np.ndarray,
                 square += step * step
                 x -= RATE * step / np.sqrt(square)
             if touched:
-                rows = np.concatenate([buckets for buckets, _ in touched])
+                changed = np.concatenate([buckets for buckets, _ in touched])
                 each = np.concatenate([np.repeat(step[None], len(buckets), 0) for buckets, step in touched])
-                unique, inverse = np.unique(rows, return_inverse=True)
+                unique, inverse = np.unique(changed, return_inverse=True)
                 step = np.zeros((len(unique), WIDTH), np.float32)
                 np.add.at(step, inverse, each)
                 squares[0][unique] += step * step
                 model.embeddings[unique] -= RATE * 5 * step / np.sqrt(squares[0][unique])
 
 
-def _calibrate(model: ToxicityModel, logits: np.ndarray, target: np.ndarray, languages: np.ndarray) -> None:
+def _calibrate(model: ToxicityModel, logits: np.ndarray, target: np.ndarray, weight: np.ndarray,
+               languages: np.ndarray) -> None:
     """Shift each language so that its best cut between the classes lies at ``THRESHOLD``."""
     middle = math.log(THRESHOLD / (1 - THRESHOLD))
-    common = _best_cut(logits, target)
+    common = _best_cut(logits, target, weight)
     for language in range(len(COMMON_WORDS)):
         own = languages == language
         enough = min(target[own].sum(), (1 - target[own]).sum()) >= 10
-        model.shift[language] = middle - (_best_cut(logits[own], target[own]) if enough else common)
+        model.shift[language] = middle - (
+            _best_cut(logits[own], target[own], weight[own]) if enough else common)
 
 
-def _best_cut(logits: np.ndarray, target: np.ndarray) -> float:
-    """The cut with the highest F1, halfway to the next lower logit."""
+def _best_cut(logits: np.ndarray, target: np.ndarray, weight: np.ndarray) -> float:
+    """The cut with the highest F1 among the documents that the sample stands for, halfway to the next lower logit."""
     order = np.argsort(-logits, kind="stable")
-    hits = np.cumsum(target[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + max(target.sum(), 1))
+    hits = np.cumsum((target * weight)[order])
+    f1 = 2 * hits / (np.cumsum(weight[order]) + max(hits[-1], 1))
     best = int(f1.argmax())
     lower = logits[order[best + 1]] if best + 1 < len(order) else logits[order[best]] - 1
     return float((logits[order[best]] + lower) / 2)
@@ -223,12 +233,27 @@ def _best_cut(logits: np.ndarray, target: np.ndarray) -> float:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """Learn from at most ``MAX_LABELLED`` labelled documents, as many toxic ones as there are up to half."""
-    joined = docs.select("doc_id", "text").join(
-        labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id")
-    sample = [row for toxic in (0, 1) for row in joined.filter(F.col("toxic") == toxic)
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED // 2).collect()]
-    sample.sort(key=lambda row: xxhash.xxh64_intdigest(str(row["doc_id"])))
-    return train([(row["text"] or "").encode() for row in sample], [row["toxic"] for row in sample])
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            found = list(_word_rows(text.as_py() for text in batch["text"].cast(pa.binary())))
+            yield pa.RecordBatch.from_arrays(
+                [batch["drawn"], batch["toxic"], pa.array([rows.tobytes() for rows, _ in found], pa.binary()),
+                 pa.array([language for _, language in found], pa.int32())], ["drawn", "toxic", "rows", "language"])
+
+    # The sample is drawn from ids alone; no text is shuffled for it.
+    known = stored(docs.select("doc_id").join(
+        labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id"),
+        "labelled").withColumn("drawn", F.xxhash64("doc_id"))
+    total = dict(known.groupBy("toxic").count().collect())
+    drawn = stored(known.filter("toxic = 0").orderBy("drawn", "doc_id").limit(MAX_LABELLED // 2).unionByName(
+        known.filter("toxic = 1").orderBy("drawn", "doc_id").limit(MAX_LABELLED // 2)), "drawn").distinct()
+    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("drawn", "toxic", "text").mapInArrow(
+        read, "drawn long, toxic int, rows binary, language int").collect()
+    sample.sort(key=lambda row: (row["drawn"], row["toxic"], row["rows"]))
+    labelled = [row["toxic"] for row in sample]
+    weight = {toxic: total[toxic] / labelled.count(toxic) for toxic in set(labelled)}
+    return train([np.frombuffer(row["rows"], np.uint16).reshape(-1, 1 + len(PREFIXES)) for row in sample],
+                 [row["language"] for row in sample], labelled, [weight[toxic] for toxic in labelled])
 
 
 class _Scorer:

@@ -155,7 +155,8 @@ def test_quality_measures(docs, rows):
 
 def test_classifier_finds_held_out_insults(spark):
     texts = [prose(i, 80) + (" you utter fool" if i % 3 == 0 else "") for i in range(600)]
-    model = toxicity.train([text.encode() for text in texts[:450]], [int(i % 3 == 0) for i in range(450)])
+    rows, languages = zip(*toxicity._word_rows(text.encode() for text in texts[:450]))
+    model = toxicity.train(list(rows), list(languages), [int(i % 3 == 0) for i in range(450)], [1.0] * 450)
     scorer = toxicity._Scorer(model)
     right = [(scorer(texts[i]) >= toxicity.THRESHOLD) == (i % 3 == 0) for i in range(450, 600)]
     assert np.mean(right) > 0.95
