@@ -282,7 +282,7 @@ def _merged(classes: DataFrame, sets: DataFrame, likely: DataFrame) -> DataFrame
 
 def similar_classes(docs: DataFrame, span: int, keys: Callable[[np.ndarray], np.ndarray],
                     least_equal: int) -> DataFrame:
-    """The class of every row of ``docs``: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and ``kept``.
+    """The class of every row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_key``.
 
     ``keys`` gives the keys of a set; two sets are compared when they share
     ``least_equal`` of them.  ``component_id`` is the smallest id in the class
@@ -324,8 +324,8 @@ def similar_classes(docs: DataFrame, span: int, keys: Callable[[np.ndarray], np.
     names = stored(first.join(named, "class").select("set_id", "keep"), "names")
     discard(distinct, classes)
     return described.drop("keys").join(names, "set_id", "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("keep.doc_id", "doc_id").alias("component_id"),
-        (F.col("keep").isNull() | (F.col("keep") == own)).alias("kept"))
+        "doc_id", "n_shingles", F.coalesce("keep.doc_id", "doc_id").alias("component_id"),
+        (F.col("keep").isNull() | (F.col("keep") == own)).alias("kept"), "text_key")
 
 
 def drop_similar(docs: DataFrame, classes: DataFrame) -> DataFrame:
