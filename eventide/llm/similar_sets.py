@@ -264,11 +264,8 @@ def _left_over(met: DataFrame, classes: DataFrame, sets: DataFrame, joining: boo
         compared, "a long, b long").distinct()
 
 
-def _merged(classes: DataFrame, sets: DataFrame, likely: DataFrame) -> DataFrame:
-    """``classes`` after those of the pairs of ``likely`` (``a``, ``b``) that are similar have merged."""
-    likely = stored(likely, "pairs")
-    links = found = stored(_verified(likely, sets), "links")
-    discard(likely)
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` after those of linked sets (``a``, ``b``) have merged."""
     if links.isEmpty():
         return classes
     for side in ("a", "b"):
@@ -276,7 +273,7 @@ def _merged(classes: DataFrame, sets: DataFrame, likely: DataFrame) -> DataFrame
     merged = connected(links)
     turned = stored(classes.join(merged.withColumnRenamed("id", "class"), "class", "left").select(
         "set_id", F.coalesce("root", "class").alias("class")), "classes")
-    discard(merged, classes, found)
+    discard(merged, classes)
     return turned
 
 
@@ -310,12 +307,17 @@ def similar_classes(docs: DataFrame, span: int, keys: Callable[[np.ndarray], np.
         "set_id", "hub", "rank").count().filter(F.col("count") >= least_equal)
     star = star.groupBy("set_id").agg(F.max(F.struct("count", "rank", "hub")).alias("top")).select(
         F.least("set_id", "top.hub").alias("a"), F.greatest("set_id", "top.hub").alias("b")).distinct()
-    likely = _possible(stored(star, "stars"), sets)
-    classes = company
-    for joining in (True, False):
-        classes = _merged(classes, sets, likely)
-        likely = _left_over(met, classes, sets, joining)
-    classes = _merged(classes, sets, likely)
+    likely = stored(_possible(stored(star, "stars"), sets), "pairs")
+    classes = _merged(company, stored(_verified(likely, sets), "links"))
+    likely = stored(_left_over(met, classes, sets, joining=True), "pairs")
+    links = stored(_verified(likely, sets), "links")
+    classes = _merged(classes, links)
+    # Classes apart that can still have a link between them both lost one of these pairs.
+    lost = likely.join(links, ["a", "b"], "left_anti").select(F.explode(F.array("a", "b")).alias("set_id"))
+    lost = stored(lost.join(classes, "set_id").select("class").distinct(), "open-classes")
+    if not lost.isEmpty():
+        likely = stored(_left_over(met, classes.join(lost, "class"), sets, joining=False), "pairs")
+        classes = _merged(classes, stored(_verified(likely, sets), "links"))
     discard(sets, met)
 
     first = distinct.select("set_id", "doc").join(classes, "set_id", "left").withColumn(
