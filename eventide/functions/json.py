@@ -69,6 +69,17 @@ def get_int(doc: Column, path: str) -> Column:
     return F.when(kind(doc, path) == INTEGER_KIND, F.variant_get(doc, path, "long"))
 
 
+def large_integer(text: Column, name: Column) -> Column:
+    """The digits of the field ``name`` when it is an integer of 19 digits or more in the message's ``text``, else null.
+
+    A VARIANT holds integers beyond 64 bits as decimals or doubles, like
+    fractions, so only the text tells which they were.
+    """
+    field = F.lit(r'"((?:[^"\\]|\\.)*)"\s*:\s*(-?[0-9]{19,})\s*[,}]')
+    found = [F.regexp_extract_all(text, field, F.lit(group)) for group in (1, 2)]
+    return F.when(text.rlike("[0-9]{19}"), F.get(found[1], F.array_position(found[0], name).cast("int") - 1))
+
+
 def get_string(doc: Column, path: str) -> Column:
     """The value at ``path`` when it is a JSON string, else null."""
     return F.when(kind(doc, path) == STRING_KIND, F.variant_get(doc, path, "string"))

@@ -15,19 +15,22 @@ from eventide.operators.scan import Running, range_buckets, running
 
 
 def bounded_watermark(df: DataFrame, ts: str, seq: str, delay_us: int,
-                      out: str = "wm", rows_per_bucket: int | None = None) -> DataFrame:
+                      out: str = "wm", rows_per_bucket: int | None = None, seen_us: int | None = None) -> DataFrame:
     """Bounded out-of-orderness watermark on arrival.
 
     ``wm`` = (largest non-null ``ts`` among rows with a smaller ``seq``) minus
     ``delay_us``; null for rows that arrive before any timestamp.  Rows with a
     null ``ts`` still arrive but never raise it.  ``wm`` never decreases.
+    When ``df`` continues a feed, ``seen_us`` is the largest ``ts`` before it.
     """
     kwargs = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
     bucket = range_buckets(df, F.col(seq), **kwargs)
     scanned = running(df, [], [F.col(seq)], [Running("__max_ts", "max", F.col(ts), inclusive=False)],
                       bucket)
-    return scanned.withColumn(out, F.timestamp_micros(F.unix_micros("__max_ts") - F.lit(delay_us))) \
-        .drop("__max_ts")
+    latest = F.unix_micros("__max_ts")
+    if seen_us is not None:
+        latest = F.greatest(latest, F.lit(seen_us))
+    return scanned.withColumn(out, F.timestamp_micros(latest - F.lit(delay_us))).drop("__max_ts")
 
 
 def behind(ts: Column, wm: Column) -> Column:

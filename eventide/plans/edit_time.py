@@ -38,8 +38,15 @@ SELECT seq, ts, wm, ts <= wm AS behind FROM e
 
 
 def _hourly_classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    edits = read_table(spark, data_dir, "edit_events", "seq", "ts", "wiki", "byte_diff")
-    marked = bounded_watermark(edits, "ts", "seq", DELAY_US).where(F.col("ts").isNotNull())
+    return hourly_lateness(read_table(spark, data_dir, "edit_events", "seq", "ts", "wiki", "byte_diff"))
+
+
+def hourly_lateness(edits: DataFrame, seen_us: int | None = None) -> DataFrame:
+    """Edits with their hourly window and how late they arrived for it.
+
+    ``seen_us`` is the largest event time that arrived before these edits.
+    """
+    marked = bounded_watermark(edits, "ts", "seq", DELAY_US, seen_us=seen_us).where(F.col("ts").isNotNull())
     window = F.window("ts", "1 hour")
     return (marked.withColumn("window_start", window.start)
             .withColumn("window_end", window.end)

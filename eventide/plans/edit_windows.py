@@ -185,8 +185,12 @@ FROM edit_events WHERE ts IS NOT NULL GROUP BY 1, 2, 3
 
 def editor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time sessions per editor that close after 30 minutes without an edit."""
+    return user_sessions(_edits(spark, data_dir, "seq", "user", "ts", "byte_diff", need_user=True))
+
+
+def user_sessions(edits: DataFrame) -> DataFrame:
+    """The sessions that ``edits`` with a user and a time form on their own."""
     gap = 30 * MINUTE_US
-    edits = _edits(spark, data_dir, "seq", "user", "ts", "byte_diff", need_user=True)
     numbered = sessions(edits, ["user"], "ts", gap, "seq")
     return (numbered.groupBy("user", "session_id")
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("__last"),

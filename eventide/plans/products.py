@@ -319,25 +319,40 @@ FROM g
 """
 
 
-def product_cells(messages: DataFrame) -> DataFrame:
-    """The cells that product messages leave in a wide-column table.
+def cell_writes(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The last write to each cell and the last deletion of each product, and the messages that name no product.
 
-    A message writes a cell for each field, but ``id``, that is a string or a
-    64-bit integer; status -3 deletes what the product's earlier messages wrote.
+    A message writes a cell for each field, but ``id``, that is a string or an
+    integer; status -3 deletes what the product's earlier messages wrote.
     """
     doc = F.col("doc")
     decoded = with_fields(with_doc(messages), [
         J.get_int(doc, "$.id").alias("id"), J.get_int(doc, "$.status").alias("status"),
-        F.variant_get(doc, "$", "map<string,variant>").alias("fields")]).where("id is not null")
+        F.variant_get(doc, "$", "map<string,variant>").alias("fields")])
+    rejects = decoded.where("id is null")
+    decoded = decoded.where("id is not null")
     deletes = F.coalesce(F.col("status") == -3, F.lit(False))
-    written = decoded.select("id", arrival_key().alias("at"), F.explode(
+    text = F.when(F.col("value").cast("string").rlike("[0-9]{19}"), F.col("value").cast("string")).alias("text")
+    written = decoded.select("id", arrival_key().alias("at"), text, F.explode(
         F.when(deletes, F.create_map(F.lit(""), F.lit(None).cast("variant"))).otherwise(F.col("fields"))
     ).alias("qualifier", "__v"), deletes.alias("deletes"))
     kind = F.schema_of_variant("__v")
-    cells = written.where(F.col("deletes") | ((F.col("qualifier") != "id") & kind.isin(J.STRING_KIND, J.INTEGER_KIND)))
+    large = F.when(J.is_number_kind(kind) & (kind != J.INTEGER_KIND), J.large_integer(F.col("text"), F.col("qualifier")))
+    cells = written.withColumn("large", large).where(F.col("deletes") | ((F.col("qualifier") != "id") & (
+        kind.isin(J.STRING_KIND, J.INTEGER_KIND) | F.col("large").isNotNull())))
     # The latest write of each field, and of each product the latest deletion.
-    latest = cells.select("id", "deletes", "qualifier", "at", F.variant_get("__v", "$", "string").alias("value")).groupBy(
-        "id", "deletes", "qualifier").agg(F.max(F.struct("at", "value")).alias("last"))
+    writes = cells.select("id", "deletes", "qualifier", F.struct(
+        "at", F.coalesce("large", F.variant_get("__v", "$", "string")).alias("value")).alias("last"))
+    return _last_writes(writes), rejects
+
+
+def _last_writes(writes: DataFrame) -> DataFrame:
+    return writes.groupBy("id", "deletes", "qualifier").agg(F.max("last").alias("last"))
+
+
+def cells_left(writes: DataFrame) -> DataFrame:
+    """The cells that remain after ``writes``, which may come from several batches in any order."""
+    latest = _last_writes(writes)
     deleted = F.max(F.when(F.col("deletes"), F.col("last.at"))).over(Window.partitionBy("id"))
     left = latest.withColumn("deleted", deleted).where(
         ~F.col("deletes") & (F.col("deleted").isNull() | (F.col("last.at") > F.col("deleted"))))
@@ -347,7 +362,7 @@ def product_cells(messages: DataFrame) -> DataFrame:
 
 def products_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide-column product table after the whole product topic."""
-    return product_cells(_raw(spark, data_dir))
+    return cells_left(cell_writes(_raw(spark, data_dir))[0])
 
 
 PRODUCTS_TO_CELLS_SQL = f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -30,12 +32,16 @@ def build_session(master: str | None = None, app_name: str = "eventide",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming progress write below it.  It must
-    be set by the deployment (tests set a scratch folder of their own).
+    Jobs that cut lineage or keep streaming progress write below it.  The
+    deployment must set it; only a local session may leave it out, and then
+    gets a scratch folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="eventide-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; point it at shared storage")
     return root.rstrip("/")

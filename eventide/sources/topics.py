@@ -86,7 +86,7 @@ def decode_prices(df: DataFrame) -> DataFrame:
                            (pid.isNotNull() & price.isNotNull()).alias("valid_price")])
 
 
-def user_reject_reason(doc: Column) -> Column:
+def user_reject_reason(doc: Column, text: Column) -> Column:
     """First failing check of a user message, or null when it can be loaded.
 
     Checks in order: one JSON object; integer id in [0, 4294967295]; string
@@ -102,7 +102,9 @@ def user_reject_reason(doc: Column) -> Column:
             .when(username.isNull() | (F.char_length(username) > 100), F.lit("bad_username"))
             .when(age.isNull() | (age < INT32_MIN) | (age > INT32_MAX), F.lit("bad_age"))
             .when(create_kind.isNotNull() & (create_kind != J.NULL_KIND)
-                  & (create_kind != J.INTEGER_KIND), F.lit("bad_create_date")))
+                  & (create_kind != J.INTEGER_KIND)
+                  & ~(J.is_number_kind(create_kind) & J.large_integer(text, F.lit("createDate")).isNotNull()),
+                  F.lit("bad_create_date")))
 
 
 def decode_users(df: DataFrame) -> DataFrame:
@@ -115,5 +117,5 @@ def decode_users(df: DataFrame) -> DataFrame:
         J.get_string(doc, "$.username").alias("username"),
         J.get_int(doc, "$.age").try_cast("int").alias("age"),
         F.date_from_unix_date(F.floor(create_ms / 86_400_000).try_cast("int")).alias("create_date"),
-        user_reject_reason(doc).alias("reason"),
+        user_reject_reason(doc, F.col("value").cast("string")).alias("reason"),
     ])

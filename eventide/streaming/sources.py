@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def recorded_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream the whole table ``<data_dir>/<name>.parquet``, be it one file or a folder of files."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    # A pattern, since a file stream takes a plain path for a folder.
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path + "*")
+
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``data_dir`` (new files are
