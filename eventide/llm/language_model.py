@@ -9,7 +9,9 @@ larger one is split into shards by n-gram hash: the n-grams of each run of
 texts are shuffled to their shards, and the levels found there back to the texts.
 
 A word's probability mixes its pair with the word before and its own
-frequency; the mixture leans on pairs inside passages the model knows.  Beside
+frequency; the mixture leans on pairs inside passages the model knows.  Words
+and pairs count as the least of their level and the word before as the highest,
+so the probabilities of all words that may follow never add up to more than 1.  Beside
 it stands an exact add-one unigram score: counts of the most frequent words
 are broadcast (``COMMON`` rows), those of rarer words are joined.
 
@@ -100,13 +102,10 @@ def level(n: Column) -> Column:
     return F.floor(F.log(n) / math.log(BASE) + 1e-9).cast("int") + 1
 
 
-def level_counts() -> np.ndarray:
-    """The typical count of each level; 0 for level 0."""
-    typical = [0.0]
-    for k in range(100):
-        low, high = math.ceil(BASE ** k - 1e-9), math.ceil(BASE ** (k + 1) - 1e-9) - 1
-        typical.append((low + max(high, low)) / 2 if k < 12 else BASE ** (k + 0.5))
-    return np.array(typical)
+def level_counts() -> tuple[np.ndarray, np.ndarray]:
+    """The least and the highest count of each level; 0 for level 0."""
+    least = [math.ceil(BASE ** k - 1e-9) for k in range(101)]
+    return np.array([0.0, *least[:-1]]), np.array([0.0, *(max(low, above - 1) for low, above in zip(least, least[1:]))])
 
 
 class LogFrequencyFilter:
@@ -208,7 +207,7 @@ def score_documents(docs: DataFrame, training: DataFrame, shared_levels: int = S
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (exact add-one unigram) and ``score`` (the
-model), both as log10 of the text's probability.  A filter of more than
+    model), both as log10 of the text's probability.  A filter of more than
     ``shared_levels`` stored levels is not broadcast but split into shards.
     """
     spark = docs.sparkSession
@@ -227,7 +226,7 @@ model), both as log10 of the text's probability.  A filter of more than
                levels: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[pa.RecordBatch]:
         bits, common = shared.value
         levels = levels or LogFrequencyFilter(bits).levels
-        typical, tokens = level_counts(), _Words()
+        (least, highest), tokens = level_counts(), _Words()
         for batch in sliced(batches, "text"):
             rows = [tokens(text.as_py()) for text in batch["text"]]
             if not rows:
@@ -236,16 +235,16 @@ model), both as log10 of the text's probability.  A filter of more than
             starts = np.concatenate([[0], ends[:-1]])
             unique, inverse = np.unique(flat, return_inverse=True)
             exact = np.array([common.get(word, 0) for word in unique.tolist()])[inverse]
-            n_words = typical[levels(unique)][inverse]
+            word_levels = levels(unique)[inverse]
 
             # Texts follow each other with an end token between, so neighbours give all pairs.
-            n_pairs = typical[levels(pair_hashes(flat))]
-            n_before = np.concatenate([[typical[levels(np.array([_END]))][0]], n_words[:-1]])
+            n_pairs = least[levels(pair_hashes(flat))]
+            n_before = highest[np.concatenate([levels(np.array([_END])), word_levels[:-1]])]
             known_before = np.concatenate([[False], n_pairs[:-1] > 0])
             known_before[starts] = False
             weight = np.where(n_before > 0, np.where(known_before, *PAIR_WEIGHT[::-1]), 0)
             pair = np.minimum(n_pairs / np.maximum(n_before, 1), 1)
-            chance = np.log10(weight * pair + (1 - weight) * (n_words + 1) / (total + distinct + 1))
+            chance = np.log10(weight * pair + (1 - weight) * (least[word_levels] + 1) / (total + distinct + 1))
 
             seen = exact > 0
             base = np.where(seen, np.log10(exact + 1) - log_room, 0)

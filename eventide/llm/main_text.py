@@ -36,13 +36,16 @@ BLOCKS = set("""address article aside blockquote body center dd details dialog d
 footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th
 thead tr ul""".split())
 #: Elements whose content is no text of the page.
-SKIPPED = "script|style|head|template|noscript|svg|math|iframe|object|select|button|textarea|canvas|video|audio"
+SKIPPED = "script|style|template|noscript|svg|math|iframe|object|select|button|textarea|canvas|video|audio"
 #: A start tag of the key's kind ends an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}}
 HOLDS = {"ul", "ol", "dl", "table"}
 
-_TAG = re.compile(rf"<!--.*?(?:-->|$)|<({SKIPPED})\b[^>]*>.*?(?:</\1\s*>|(?=<body\b)|$)|<[!?][^>]*>"
+# A script or style ends at its own end tag only; of the others, one left open ends where the body begins.
+_WHOLE = r"<!--.*?(?:-->|$)|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>"
+_TAG = re.compile(rf"{_WHOLE}|<head\b[^>]*>(?:{_WHOLE}|.)*?(?:</head\s*>|(?=<body\b)|$)"
+                  rf"|<({SKIPPED})\b[^>]*>.*?(?:</\1\s*>|(?=<body\b)|$)|<[!?][^>]*>"
                   r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL | re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

@@ -192,6 +192,39 @@ def test_language_model_holds_every_ngram(spark, docs, monkeypatch):
         assert one == pytest.approx(other, rel=0.02)
 
 
+def test_followers_share_at_most_the_whole_chance(spark):
+    """Texts made up for the test: after ``a`` come five words as often as each other, after ``b`` others."""
+    known = [f"a w{i}" for i in range(5)] + ["b w0 w1", "b b", "c"] * 3
+    followers = sorted({word for text in known for word in text.split()})
+    texts = [(f"{first} {word}", first) for first in ("a", "b", "w0") for word in followers] + [
+        (first, first) for first in ("a", "b", "w0")]
+    model = language_model.score_documents(
+        spark.createDataFrame(list(enumerate(text for text, _ in texts)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(known)), "doc_id long, text string"))
+    score = {texts[r["doc_id"]][0]: r for r in model.collect()}
+    # Every text of one or two words with its end token; all of them together are less than all texts.
+    assert sum(10 ** r["score"] for r in score.values()) <= 1
+    counts = {word: sum(text.split().count(word) for text in known) for word in followers}
+    total = sum(counts.values()) + len(known)
+    room = np.log10(total + len(followers) + 1 + 1)
+    for text, row in score.items():
+        own = [counts[word] for word in text.split()] + [len(known)]
+        assert row["base_score"] == pytest.approx(sum(np.log10(n + 1) - room for n in own))
+
+
+def test_levels_bound_their_counts(spark):
+    least, highest = language_model.level_counts()
+    counts = [r.asDict() for r in spark.range(1, 3000).select("id", language_model.level(F.col("id")).alias("k")).collect()]
+    assert all(least[r["k"]] <= r["id"] <= highest[r["k"]] for r in counts)
+
+
+def test_scripts_leave_no_text():
+    """The code in this page is made up for the test."""
+    page = main_text.parse('<head><script>document.write("<body class=x>"); let secret = 1 < 2</script><style>a{}</style>'
+                           '<noscript>off</head><body><p>Seen</p><script>more()</script></body>')
+    assert [text for _, text, _ in page.runs] == ["Seen"]
+
+
 def test_log_frequency_filter_keeps_levels():
     ngrams = np.random.default_rng(1).integers(0, 2 ** 63, 5000).astype(np.uint64)
     levels = np.arange(5000) % 20 + 1
