@@ -144,19 +144,27 @@ def prices_to_hash(messages: DataFrame, client_factory, rejects_sink, print_sink
 
     Each micro-batch: accepted messages (integer id and price) are reduced to
     the last one per id in arrival order and written as hash entries through
-    ``client_factory`` (one client per task, chunked); earlier batches are
-    overwritten by later ones, so the last write wins.  Rejected messages go
+    ``client_factory`` (one client per task, chunked).  The arrival key of each
+    written price is kept beside the checkpoint, so a message that a later
+    batch delivers out of order never replaces a newer price.  Rejected messages go
     to ``rejects_sink(df)``; ``print_sink(df)`` receives every accepted pair.
     """
     from eventide.plans.products import latest_prices
+    from eventide.sinks.batches import BatchTable
     from eventide.sinks.writers import write_partitions
-    from eventide.sources.topics import decode_prices
+    from eventide.sources.topics import arrival_key, decode_prices
+
+    progress = _checkpoint(messages, checkpoint, "prices_to_hash")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_prices(batch).persist()
         try:
-            entries = latest_prices(decoded.where("valid_price"))
-            write_partitions(entries, client_factory)
+            written = BatchTable(batch.sparkSession, f"{progress}-written", "id long, at struct<t: long, p: int, o: long>")
+            known = written.read(before=batch_id).groupBy("id").agg(F.max("at").alias("known"))
+            newer = decoded.where("valid_price").join(known, "id", "left").where(
+                F.col("known").isNull() | (arrival_key() > F.col("known")))
+            write_partitions(latest_prices(newer), client_factory)
+            written.write(newer.groupBy("id").agg(F.max(arrival_key()).alias("at")), batch_id)
             if print_sink is not None:
                 print_sink(decoded.where("valid_price").select(F.concat_ws(" : ", "id", "price").alias("line")))
             rejects_sink(decoded.where(~F.col("valid_price")).select("topic", "partition", "offset", "value"))
@@ -164,7 +172,7 @@ def prices_to_hash(messages: DataFrame, client_factory, rejects_sink, print_sink
             decoded.unpersist()
 
     return (messages.writeStream.foreachBatch(per_batch)
-            .option("checkpointLocation", _checkpoint(messages, checkpoint, "prices_to_hash")).start())
+            .option("checkpointLocation", progress).start())
 
 
 def metrics_to_search_index(messages: DataFrame, client_factory, rejects_sink,

@@ -81,6 +81,46 @@ def test_archive_keeps_every_message(spark, data_root, scratch_dir):
         topics.topic_archive_manifest(spark, os.path.join(data_root, "sf0.001")))
 
 
+def test_an_older_price_never_replaces_a_newer_one(spark, scratch_dir):
+    """Messages made up for the test; the second batch brings an older price of product 1."""
+    from eventide.streaming.jobs import prices_to_hash
+
+    times = pa.array([3_000_000, 1_000_000, 1_000_000, 4_000_000], pa.timestamp("us", "UTC"))
+    data = pa.table({"topic": ["product"] * 4, "partition": pa.array([0, 0, 1, 1], pa.int32()), "offset": [5, 1, 1, 2],
+                     "timestamp": times, "value": [b'{"id": 1, "price": 30}', b'{"id": 2, "price": 7}',
+                                                   b'{"id": 1, "price": 10}', b'{"id": 2, "price": 8}']})
+    folder = os.path.join(scratch_dir, "hash")
+    os.makedirs(folder)
+
+    def client(partition):
+        class Files:
+            # One file per write; the name orders them.
+            def send(self, records):
+                import time
+
+                for record in records:
+                    with open(os.path.join(folder, f"{time.time_ns()}-{record['field']}"), "w") as file:
+                        file.write(record["value"])
+
+            def close(self):
+                pass
+
+        return Files()
+
+    def start(messages):
+        query = prices_to_hash(messages, client, lambda df: None, checkpoint=os.path.join(scratch_dir, "progress"))
+        query.processAllAvailable()
+        query.stop()
+        return query
+
+    replay(spark, data, [2], scratch_dir, start)
+    last = {}
+    for name in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, name)) as file:
+            last[name.split("-")[1]] = file.read()
+    assert last == {"1": "30", "2": "8"}
+
+
 def test_batches_count_once_and_only_when_committed(spark, scratch_dir):
     table = BatchTable(spark, os.path.join(scratch_dir, "t"), "id long")
     assert table.read().collect() == []
