@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import Running, range_buckets, running
+from eventide.operators.scan import Buckets, Running, range_buckets, running
 from eventide.operators.windows import count_index
 
 
@@ -63,6 +63,23 @@ def fire_and_purge_on(df: DataFrame, keys: list[str], seq: str, fire: Column,
     return panes.where(F.col("__fired") == 1).drop("__fired")
 
 
+def triggered_panes(df: DataFrame, keys: list[str], order: list[Column], fire: Column, purge: Column,
+                    aggs: list[Running], buckets: Buckets) -> DataFrame:
+    """Custom trigger on a global window per key whose rows may fire, purge, both or neither.
+
+    A row first joins its key's window.  Where ``fire`` holds, it is returned
+    with ``aggs`` over the window so far; where ``purge`` holds, the window is
+    emptied after it.  Purges number the stretches of a key, and the running
+    aggregates start anew in each, so tasks share a busy key.
+    """
+    flags = df.withColumn("__fires", F.coalesce(fire, F.lit(False))).withColumn(
+        "__purges", F.coalesce(purge, F.lit(False)).cast("long"))
+    stretches = running(flags, keys, order, [Running("__purged", "sum", F.col("__purges"), inclusive=False)], buckets)
+    stretches = stretches.withColumn("__stretch", F.coalesce("__purged", F.lit(0)))
+    return running(stretches, [*keys, "__stretch"], order, aggs, buckets).where("__fires").drop(
+        "__fires", "__purges", "__purged", "__stretch")
+
+
 def count_trigger_evict_after(df: DataFrame, keys: list[str], seq: str, every: int, keep: int,
                               aggs: list[Column], rows_per_bucket: int | None = None) -> DataFrame:
     """A global window per key with a count trigger of ``every`` rows and a

@@ -15,16 +15,13 @@ from pyspark.sql import functions as F
 
 from eventide.functions import json as J
 from eventide.functions.binary import int_be, long_be
-from eventide.functions.time import DAY_US, HOUR_US, floor_time, millis_to_timestamp
+from eventide.functions.time import DAY_US, HOUR_US, YEAR_1_MS, YEAR_9999_MS, floor_time, millis_to_timestamp
 from eventide.operators.approx import quantiles
 from eventide.operators.scan import Running, range_buckets, running
 from eventide.plans.sqlparts import METRICS, jint, jstr, topic_json
 from eventide.sources.tables import read_table
 from eventide.sources.topics import arrival_order, decode_metrics, value_text
 
-#: The first and last millisecond of the years 1 to 9999.
-YEAR_1_MS, YEAR_9999_MS = -62_135_596_800_000, 253_402_300_799_999
-
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_metrics(read_table(spark, data_dir, "metric_messages"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventide.functions import json as J
 from eventide.functions.time import DAY_US, floor_time
 from eventide.operators.carried import delta_trigger, halving_fold
-from eventide.operators.panes import keep_near_last
+from eventide.operators.panes import keep_near_last, triggered_panes
 from eventide.operators.scan import Buckets, Running, range_buckets, running
 from eventide.plans.sqlparts import DAY, PRODUCTS, bucket, jint, jstr, topic_json
 from eventide.sources.tables import read_table
@@ -319,6 +319,42 @@ FROM g
 """
 
 
+def listing_reports(messages: DataFrame) -> DataFrame:
+    """Price range of each product over its listing, reported when its status says so.
+
+    Delisting (-1) reports the messages since the listing began and keeps them,
+    freezing (-2) discards them unreported, and deletion (-3) does both.
+    """
+    valid = decode_prices(messages).where("valid_price and status is not null").select(
+        "timestamp", "partition", "offset", "id", "price", "status")
+    status, price = F.col("status"), F.col("price")
+    panes = triggered_panes(
+        valid, ["id"], arrival_order(), status.isin(-1, -3), status.isin(-2, -3),
+        [Running("messages", "count", F.lit(1)), Running("first", "min", F.struct(arrival_key().alias("k"), "price")),
+         Running("min_price", "min", price), Running("max_price", "max", price)],
+        range_buckets(messages, F.unix_micros("timestamp")))
+    return panes.select("partition", "offset", "id", status.cast("int").alias("status"), "messages",
+                        F.col("first.price").alias("first_price"), "min_price", "max_price")
+
+
+def product_listing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing reports of the product topic."""
+    return listing_reports(_raw(spark, data_dir))
+
+
+PRODUCT_LISTING_REPORTS_SQL = f"""
+WITH {PRODUCTS},
+v AS (SELECT *, row_number() OVER (ORDER BY "timestamp", partition, "offset") AS n FROM products
+      WHERE id IS NOT NULL AND price IS NOT NULL AND status IS NOT NULL),
+r AS (SELECT f.n, f.partition, f."offset", f.id, f.status,
+             (SELECT coalesce(max(p.n), 0) FROM v p WHERE p.id = f.id AND p.n < f.n AND p.status IN (-2, -3)) AS since
+      FROM v f WHERE f.status IN (-1, -3))
+SELECT r.partition, r."offset", r.id, r.status::INTEGER AS status, count(*) AS messages,
+       arg_min(v.price, v.n) AS first_price, min(v.price) AS min_price, max(v.price) AS max_price
+FROM r JOIN v ON v.id = r.id AND v.n > r.since AND v.n <= r.n GROUP BY 1, 2, 3, 4
+"""
+
+
 def cell_writes(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The last write to each cell and the last deletion of each product, and the messages that name no product.
 

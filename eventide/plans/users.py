@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions import json as J
+from eventide.functions.time import YEAR_1_MS, YEAR_9999_MS
 from eventide.plans.sqlparts import USERS
 from eventide.sources.tables import read_table
 from eventide.sources.topics import arrival_key, decode_users
@@ -93,6 +95,54 @@ FROM users u LEFT JOIN f ON u.id = f.id
 """
 
 
+def reconcile(table: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Each user of the table or the topic, with what differs between the row and the last valid message.
+
+    ``missing`` users are in the topic only, ``unsent`` ones in the table only.
+    A message whose creation date no calendar of the years 1 to 9999 holds is
+    not valid.
+    """
+    created = J.kind(F.col("doc"), "$.createDate")
+    dated = created.isNull() | (created == J.NULL_KIND) | F.coalesce(
+        J.get_int(F.col("doc"), "$.createDate").between(YEAR_1_MS, YEAR_9999_MS), F.lit(False))
+    names = USER_COLUMNS[1:]
+    sent = decoded.where(F.col("reason").isNull() & dated).groupBy("id").agg(
+        F.max(F.struct(arrival_key().alias("k"), *names)).alias("sent"))
+    both = table.select("id", F.struct(*names).alias("stored")).join(sent, "id", "full")
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"stored.{name}").eqNullSafe(F.col(f"sent.{name}")), F.lit(name)) for name in names]))
+    known = F.col("stored").isNotNull() & F.col("sent").isNotNull()
+    changed = F.when(known, differing).otherwise(F.array().cast("array<string>"))
+    state = (F.when(F.col("stored").isNull(), "missing").when(F.col("sent").isNull(), "unsent")
+             .when(F.size(changed) > 0, "changed").otherwise("same"))
+    return both.select("id", state.alias("state"), changed.alias("changed"),
+                       F.col("sent.k.p").alias("partition"), F.col("sent.k.o").alias("offset"))
+
+
+def user_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user table compared with the latest state in the user topic."""
+    return reconcile(read_table(spark, data_dir, "app_users", *USER_COLUMNS),
+                     decode_users(read_table(spark, data_dir, "user_messages")))
+
+
+USER_TABLE_RECONCILIATION_SQL = f"""
+WITH {USERS},
+v AS (SELECT *, DATE '1970-01-01' + floor(create_ms / 86400000)::INTEGER AS created FROM users
+      WHERE reason IS NULL AND (create_ms IS NULL OR create_ms BETWEEN {YEAR_1_MS} AND {YEAR_9999_MS})),
+m AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) = 1),
+b AS (SELECT coalesce(t.id, m.id) AS id, t.id IS NULL AS missing, m.id IS NULL AS unsent, m.partition, m."offset",
+             list_filter([CASE WHEN t.username IS DISTINCT FROM m.username THEN 'username' END,
+                          CASE WHEN t.age IS DISTINCT FROM m.age_l THEN 'age' END,
+                          CASE WHEN t.create_date IS DISTINCT FROM m.created THEN 'create_date' END],
+                         lambda c: c IS NOT NULL) AS differing
+      FROM app_users t FULL JOIN m ON t.id = m.id)
+SELECT id, CASE WHEN missing THEN 'missing' WHEN unsent THEN 'unsent' WHEN len(differing) > 0 THEN 'changed'
+                ELSE 'same' END AS state,
+       CASE WHEN missing OR unsent THEN [] ELSE differing END AS changed, partition, "offset"
+FROM b
+"""
+
+
 def users_to_topic_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user row as a compact JSON message (fields id, username, age,
     createDate in epoch ms at 00:00 UTC; null fields omitted), keyed null."""

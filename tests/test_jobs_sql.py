@@ -9,7 +9,7 @@ import pytest
 from tests.oracle import assert_matches_sql
 
 MODULES = ["edit_time", "edit_windows", "edit_keyed", "edit_reports", "words", "metrics", "metric_joins", "products",
-           "users", "cells", "topics"]
+           "users", "cells", "topics", "editor_activity", "metric_baselines", "topic_schemas"]
 
 
 def _jobs():

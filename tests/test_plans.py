@@ -8,9 +8,10 @@ import os
 import pytest
 
 MODULES = ["edit_time", "edit_windows", "edit_keyed", "words", "metrics", "metric_joins", "products",
-           "users", "cells", "topics"]
+           "users", "cells", "topics", "editor_activity", "metric_baselines", "topic_schemas"]
 # Jobs that fold in Python by design (sequential or per-bucket walks).
-PYTHON_JOBS = {"price_halving_reduce", "price_delta_trigger", "partition_watermark"}
+PYTHON_JOBS = {"price_halving_reduce", "price_delta_trigger", "partition_watermark", "metric_baseline_alerts",
+               "topic_schema_report"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "FlatMapCoGroupsInPandas", "MapInArrow")
 
