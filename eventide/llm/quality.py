@@ -11,10 +11,15 @@ lie in five-word windows that the text repeats.
 Everything runs as DataFrame expressions, one document at a time; the only
 shuffle sums one histogram per language.
 
+Languages without a list of common words have references too; their word
+histograms show which listed words they share with other languages.  Where the
+corpus has too few documents in a language to tell what is typical, these are
+held to the plain rules only.
+
 Defined cases: a null or empty text has no words and is rejected; a document
-with a null or unknown language is compared like any other but adds to no
-reference; in a corpus without any known language only the plain rules apply.
-Repeated rows are judged one by one.
+without a language is compared like any other but adds to no reference; in a
+corpus without any references only the plain rules apply.  Very long texts are
+judged whole, repeated rows one by one, and other columns play no part.
 """
 
 from __future__ import annotations
@@ -34,6 +39,8 @@ MAX_REPEATED_PERCENT = 20
 #: From so many words on, a text may stray no further than this from the nearest language.
 CHARACTER_LIMITS = {20: 0.35, 100: 0.19}
 WORD_LIMITS = {100: 0.27}
+#: So many documents tell what is typical of a language without a list of common words.
+TYPICAL_FROM = 50
 
 _SYMBOLS = r"[#*$%&|<>]+"
 _NOT_BLANK = r"[^\x20\x09-\x0D]"
@@ -109,22 +116,23 @@ def _shares(counts: Column) -> Column:
 
 
 def language_references(docs: DataFrame) -> dict[str, dict[str, list[float]]]:
-    """Typical histograms of each language in ``COMMON_WORDS`` over all its documents.
+    """Typical histograms of each language over all its documents.
 
     Character classes take the median, which junk in the corpus hardly moves;
     words, each missing from most texts, take the mean.  One small row per
-    listed language reaches the driver.
+    language reaches the driver.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     shares = bind(words(text), lambda ws: F.when(F.size(ws) >= MIN_WORDS, bind(
         F.struct(*_histograms(text, ws)), lambda d: F.struct(
             _shares(d["classes"]).alias("classes"), _shares(d["common"]).alias("common")))))
-    rows = docs.filter(F.col("lang").isin(list(COMMON_WORDS))).select("lang", shares.alias("d"))
+    rows = docs.filter(F.col("lang").isNotNull()).select("lang", shares.alias("d"))
     typical = {"classes": (lambda share: F.percentile_approx(share, 0.5), len(_MARKED_CLASSES) + 3),
                "common": (F.avg, len(_KNOWN) + 1)}
     columns = [F.array(*(summary(F.get(f"d.{name}", F.lit(i))) for i in range(size))).alias(name)
                for name, (summary, size) in typical.items()]
-    found = rows.groupBy("lang").agg(*columns).collect()
+    typical_rows = F.col("lang").isin(list(COMMON_WORDS)) | (F.col("judged") >= TYPICAL_FROM)
+    found = rows.groupBy("lang").agg(*columns, F.count("d").alias("judged")).filter(typical_rows).collect()
     return {row["lang"]: {name: row[name] for name in typical} for row in found if row["classes"][0] is not None}
 
 
@@ -142,9 +150,10 @@ def _within(n_words: Column, distance: Column, limits: dict[int, float]) -> Colu
     return reduce(and_, ((n_words < least) | (distance <= limit) for least, limit in limits.items()))
 
 
-def quality_verdict(text: Column, references: dict[str, dict[str, list[float]]]) -> Column:
+def quality_verdict(text: Column, lang: Column, references: dict[str, dict[str, list[float]]]) -> Column:
     """A struct with the measures of a text, ``base_failed`` and ``kept``."""
     text = F.coalesce(text, F.lit(""))
+    comparable = lang.isNull() | lang.isin(list(references))
 
     def measured(ws: Column) -> Column:
         return F.struct(
@@ -166,8 +175,8 @@ def quality_verdict(text: Column, references: dict[str, dict[str, list[float]]])
         distances = F.struct(*(distance.alias(name) for name, distance in nearest.items()))
         return bind(distances, lambda d: F.struct(
             *measures, base_failed.alias("base_failed"),
-            (~base_failed & _within(m["n_words"], d["classes"], CHARACTER_LIMITS)
-             & _within(m["n_words"], d["common"], WORD_LIMITS)).alias("kept"),
+            (~base_failed & (~comparable | (_within(m["n_words"], d["classes"], CHARACTER_LIMITS)
+                                            & _within(m["n_words"], d["common"], WORD_LIMITS)))).alias("kept"),
             d["classes"].alias("character_distance"), d["common"].alias("word_distance")))
 
     return bind(bind(words(text), measured), judged)
@@ -176,11 +185,11 @@ def quality_verdict(text: Column, references: dict[str, dict[str, list[float]]])
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with all their columns."""
     references = language_references(docs)
-    return docs.filter(quality_verdict(F.col("text"), references)["kept"])
+    return docs.filter(quality_verdict(F.col("text"), F.col("lang"), references)["kept"])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text", "lang")
-    verdict = quality_verdict(F.col("text"), language_references(docs))
+    verdict = quality_verdict(F.col("text"), F.col("lang"), language_references(docs))
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")

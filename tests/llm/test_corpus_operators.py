@@ -142,7 +142,7 @@ def test_encodings_equal_the_library(docs, rows):
 
 
 def test_quality_measures(docs, rows):
-    verdict = quality.quality_verdict(F.col("text"), quality.language_references(docs))
+    verdict = quality.quality_verdict(F.col("text"), F.col("lang"), quality.language_references(docs))
     for row in docs.select("text", verdict.alias("v")).collect():
         words, windows = (row["text"] or "").encode().split(), {}
         for i in range(len(words) - 4):
@@ -150,9 +150,35 @@ def test_quality_measures(docs, rows):
         repeated = {i + k for starts in windows.values() if len(starts) > 1 for i in starts for k in range(5)}
         assert (row["v"]["n_words"], row["v"]["n_repeat_words"]) == (len(words), len(repeated))
         assert row["v"]["base_failed"] == (len(words) < 10 or 5 * len(repeated) > len(words))
+        text = row["text"] or ""
+        lines = [line for line in text.split("\n") if line.strip(" \t\n\v\f\r")]
+        assert row["v"]["word_chars"] == len("".join(word.decode() for word in words))
+        assert row["v"]["n_symbols"] == sum(text.count(c) for c in "#*$%&|<>")
+        assert row["v"]["n_dup_lines"] == len(lines) - len(set(lines))
     assert quality.keep_good_documents(docs).columns == docs.columns
 
 
+def test_quality_rules_keep_prose_of_every_language(spark):
+    """Word salad made up for the test, in languages without a list of common words."""
+    vocabulary = {
+        "it": "il di che è la per un in non sono una del casa strada gatto mare lavoro tempo anni vita piccolo grande "
+              "parlare vedere sempre molto dopo prima quando città amico giorno notte acqua libro scuola treno".split(),
+        "ru": "и в не на что он с как это по но она дом дорога кошка море работа время годы жизнь маленький большой "
+              "говорить видеть всегда очень после прежде когда город друг день ночь вода книга школа поезд".split()}
+
+    def salad(lang, seed):
+        rng = random.Random(f"{lang}{seed}")
+        return " ".join(rng.choice(vocabulary[lang]) + ("." if i % 12 == 11 else "") for i in range(130))
+
+    made = [(salad(lang, i), lang, True) for lang, n in (("it", 60), ("ru", 60)) for i in range(n)]
+    made += [(salad("ru", i), "few", True) for i in range(100, 103)]
+    made += [(prose(i, 130), "en", True) for i in range(60)]
+    made += [(" ".join(f"#{i * 7919 % 10_007}|%" for i in range(k, k + 130)), "it", False) for k in range(3)]
+    docs = spark.createDataFrame(made, "text string, lang string, good boolean")
+    verdict = quality.quality_verdict(F.col("text"), F.col("lang"), quality.language_references(docs))
+    assert docs.where(verdict["kept"] != F.col("good")).select("lang", verdict).collect() == []
+
+
 def test_classifier_finds_held_out_insults(spark):
     texts = [prose(i, 80) + (" you utter fool" if i % 3 == 0 else "") for i in range(600)]
     rows, languages = zip(*toxicity._word_rows(text.encode() for text in texts[:450]))
