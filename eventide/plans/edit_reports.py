@@ -16,24 +16,27 @@ def first_arrivals(edits: DataFrame) -> DataFrame:
     return edits.groupBy("edit_id").agg(F.min(F.struct("seq", *rest)).alias("first")).select("edit_id", "first.*")
 
 
-def daily_report(edits: DataFrame) -> DataFrame:
-    """Activity per wiki and UTC day of ``ts``: edits, bots, editors, bytes and the most edited title.
-
-    An editor is new on the first day with an edit in that wiki.  Edits are
-    first counted per title and per editor, so no busy wiki meets in one task.
-    """
-    rows = first_arrivals(edits).where("ts is not null").withColumn("day_start", floor_time(F.col("ts"), DAY_US))
+def title_activity(edits: DataFrame) -> DataFrame:
+    """Counts per wiki, UTC day and title; those of separate feeds add up."""
     change = F.col("byte_diff").cast("long")
-    titles = rows.groupBy("wiki", "day_start", "title").agg(
+    return edits.where("ts is not null").groupBy("wiki", floor_time(F.col("ts"), DAY_US).alias("day_start"), "title").agg(
         F.count(F.lit(1)).alias("edits"), F.count_if("is_bot").alias("bot_edits"),
         F.sum(F.greatest(change, F.lit(0))).alias("bytes_added"),
-        F.sum(F.greatest(-change, F.lit(0))).alias("bytes_removed"),
-    ).withColumn("top", F.when(F.col("title").isNotNull(), F.struct((-F.col("edits")).alias("n"), "title")))
-    editors = rows.where("user is not null").select("wiki", "user", "day_start").distinct()
-    first_day = F.min("day_start").over(Window.partitionBy("wiki", "user"))
-    editors = editors.select("wiki", "day_start", F.lit(1).alias("editors"),
-                             (F.col("day_start") == first_day).cast("int").alias("new_editors"))
-    parts = titles.drop("title").unionByName(editors, allowMissingColumns=True)
+        F.sum(F.greatest(-change, F.lit(0))).alias("bytes_removed"))
+
+
+def editor_days(edits: DataFrame) -> DataFrame:
+    """The UTC days on which each editor edits in a wiki."""
+    return edits.where("ts is not null and user is not null").select(
+        "wiki", "user", floor_time(F.col("ts"), DAY_US).alias("day_start")).distinct()
+
+
+def report_days(titles: DataFrame, editors: DataFrame) -> DataFrame:
+    """The report from counts per title and from editor days, which tell each editor's ``first_day`` in the wiki."""
+    ranked = titles.withColumn("top", F.when(F.col("title").isNotNull(), F.struct((-F.col("edits")).alias("n"), "title")))
+    present = editors.select("wiki", "day_start", F.lit(1).alias("editors"),
+                             (F.col("day_start") == F.col("first_day")).cast("int").alias("new_editors"))
+    parts = ranked.drop("title").unionByName(present, allowMissingColumns=True)
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name)
             for name in ("edits", "bot_edits", "editors", "new_editors", "bytes_added", "bytes_removed")]
     return parts.groupBy("wiki", "day_start").agg(*sums, F.min("top").alias("top")).select(
@@ -41,6 +44,17 @@ def daily_report(edits: DataFrame) -> DataFrame:
         F.col("top.title").alias("top_title"), (-F.col("top.n")).alias("top_edits"))
 
 
+def daily_report(edits: DataFrame) -> DataFrame:
+    """Activity per wiki and UTC day of ``ts``: edits, bots, editors, bytes and the most edited title.
+
+    An editor is new on the first day with an edit in that wiki.  Edits are
+    first counted per title and per editor, so no busy wiki meets in one task.
+    """
+    rows = first_arrivals(edits)
+    first_day = F.min("day_start").over(Window.partitionBy("wiki", "user"))
+    return report_days(title_activity(rows), editor_days(rows).withColumn("first_day", first_day))
+
+
 def wiki_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily report of every wiki in the edit feed."""
     return daily_report(read_table(spark, data_dir, "edit_events", "edit_id", "seq", "ts", "user", "title", "wiki",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventide.plans.edit_reports import editor_days, first_arrivals, report_days, title_activity
 from eventide.plans.edit_time import DELAY_US, hourly_lateness, lateness_totals
 from eventide.plans.edit_windows import user_sessions
 from eventide.plans.products import cell_writes, cells_left
@@ -26,6 +27,11 @@ LEDGER = ("wiki string, window_start timestamp, on_time long, late long, dropped
 DROPPED = "seq long, wiki string, ts timestamp, wm timestamp, window_end timestamp"
 SESSIONS = ("user string, session_start timestamp, session_end timestamp, edits long, bytes long, "
             "live boolean")
+TITLES = ("wiki string, day_start timestamp, title string, edits long, bot_edits long, bytes_added long, "
+          "bytes_removed long")
+EDITOR_DAYS = "wiki string, user string, day_start timestamp"
+REPORTS = ("wiki string, day_start timestamp, edits long, bot_edits long, editors long, new_editors long, "
+           "bytes_added long, bytes_removed long, top_title string, top_edits long")
 CELL_WRITES = ("id long, deletes boolean, qualifier string, "
                "last struct<at: struct<t: long, p: int, o: long>, value: string>")
 
@@ -132,6 +138,47 @@ def editor_sessions_so_far(spark: SparkSession, folder: str, ended: bool = False
     return current.join(F.broadcast(marks), F.unix_micros("session_end") <= F.col("high_us") - DELAY_US).drop("high_us")
 
 
+def publish_daily_reports(edits: DataFrame, folder: str, checkpoint: str | None = None,
+                          until_read: bool = False) -> StreamingQuery:
+    """Daily activity per wiki, in which late edits replace the days they change and no others.
+
+    The feed comes in ``seq`` order, so an edit that an earlier batch held is a
+    redelivery.  A batch changes the days of its edits; where it gives an editor
+    an earlier first day, the former first day loses a new editor.  Counts per
+    title and editor days are kept, so no edit is read twice.
+    """
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ids = BatchTable(spark, f"{folder}/ids", "edit_id long")
+        titles = BatchTable(spark, f"{folder}/titles", TITLES)
+        editors = BatchTable(spark, f"{folder}/editors", EDITOR_DAYS)
+        new = first_arrivals(batch).join(ids.read(before=batch_id), "edit_id", "left_anti")
+        titles.write(title_activity(new), batch_id)
+        editors.write(editor_days(new), batch_id)
+        ids.write(new.select("edit_id"), batch_id)
+
+        is_new = F.col("batch") == batch_id
+        first_days = editors.read(before=batch_id + 1).groupBy("wiki", "user").agg(
+            F.min("day_start").alias("first_day"), F.min(F.when(~is_new, F.col("day_start"))).alias("former"))
+        changed = titles.read(before=batch_id + 1).where(is_new).select("wiki", "day_start").unionByName(
+            first_days.where("former > first_day").select("wiki", F.col("former").alias("day_start"))).distinct()
+        counts = ("edits", "bot_edits", "bytes_added", "bytes_removed")
+        day_titles = titles.read(before=batch_id + 1).join(changed, ["wiki", "day_start"], "left_semi").groupBy(
+            "wiki", "day_start", "title").agg(*[F.sum(name).alias(name) for name in counts])
+        day_editors = editors.read(before=batch_id + 1).join(changed, ["wiki", "day_start"], "left_semi").select(
+            "wiki", "user", "day_start").distinct().join(first_days, ["wiki", "user"])
+        BatchTable(spark, f"{folder}/reports", REPORTS).write(report_days(day_titles, day_editors), batch_id)
+
+    return _start(edits, per_batch, checkpoint, "publish_daily_reports", until_read)
+
+
+def published_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest report of every wiki and day."""
+    stored = BatchTable(spark, f"{folder}/reports", REPORTS).read()
+    latest = stored.groupBy("wiki", "day_start").agg(F.max_by(F.struct(*stored.columns), "batch").alias("report"))
+    return latest.select("report.*").drop("batch")
+
+
 def keep_product_cells(messages: DataFrame, folder: str, rejects_sink: Callable[[DataFrame], None],
                        checkpoint: str | None = None, until_read: bool = False) -> StreamingQuery:
     """A wide-column table of products, written in batches; messages that name no product go to ``rejects_sink``."""

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.plans import edit_time, edit_windows, products, topics
+from eventide.plans import edit_reports, edit_time, edit_windows, products, topics
 from eventide.sinks.batches import BatchTable
 from eventide.sources.topics import decode_users
 from eventide.streaming import tables
@@ -61,6 +61,33 @@ def test_late_edits_correct_sessions(spark, data_root, scratch_dir):
     assert rows(tables.editor_sessions_so_far(spark, out)) == rows(passed)
 
 
+def test_daily_reports_equal_those_of_the_whole_feed(spark, data_root, scratch_dir):
+    out = os.path.join(scratch_dir, "out")
+    replay(spark, read(data_root, "edit_events").sort_by("seq"), [600, 1500], scratch_dir,
+           lambda edits: tables.publish_daily_reports(edits, out, os.path.join(scratch_dir, "progress"), until_read=True))
+    assert rows(tables.published_reports(spark, out)) == rows(
+        edit_reports.wiki_daily_report(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_a_late_edit_replaces_only_the_days_it_changes(spark, scratch_dir):
+    """Edits made up for the test: in the second batch, ann turns out to have edited before day 3."""
+    days = [3, 4, 5, 2, 5]
+    day_us = 86_400_000_000
+    data = pa.table({"edit_id": [1, 2, 3, 4, 3], "seq": [1, 2, 3, 4, 5], "wiki": ["w"] * 5,
+                     "ts": pa.array([day * day_us for day in days], pa.timestamp("us", "UTC")),
+                     "user": ["ann", "bob", "ann", "ann", "ann"], "title": ["t"] * 5, "byte_diff": [1, 2, 3, -4, 3],
+                     "is_bot": [False] * 5})
+    out = os.path.join(scratch_dir, "out")
+    replay(spark, data, [3], scratch_dir, lambda edits: tables.publish_daily_reports(
+        edits, out, os.path.join(scratch_dir, "progress"), until_read=True))
+    day = F.unix_date(F.col("day_start").cast("date"))
+    stored = BatchTable(spark, f"{out}/reports", tables.REPORTS).read()
+    assert rows(stored.select("batch", day, "edits", "new_editors")) == [
+        (0, 3, 1, 1), (0, 4, 1, 1), (0, 5, 1, 0), (1, 2, 1, 1), (1, 3, 1, 0)]
+    assert rows(tables.published_reports(spark, out).select(day, "new_editors", "bytes_removed")) == [
+        (2, 1, 4), (3, 0, 0), (4, 1, 0), (5, 0, 0)]
+
+
 def test_product_cells_are_written_once(spark, data_root, scratch_dir):
     out, rejects = os.path.join(scratch_dir, "out"), []
     data = read(data_root, "product_messages").sort_by(ARRIVAL)
