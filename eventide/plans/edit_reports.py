@@ -11,9 +11,13 @@ from eventide.sources.tables import read_table
 
 
 def first_arrivals(edits: DataFrame) -> DataFrame:
-    """Of each ``edit_id`` the row with the smallest ``seq``."""
+    """Of each ``edit_id`` the row with the smallest ``seq``.
+
+    Few edits arrive twice, so rows are dealt out by ``edit_id`` as they are:
+    combining them before would sort every input split as a whole.
+    """
     rest = [c for c in edits.columns if c not in ("edit_id", "seq")]
-    return edits.groupBy("edit_id").agg(F.min(F.struct("seq", *rest)).alias("first")).select("edit_id", "first.*")
+    return edits.repartition("edit_id").groupBy("edit_id").agg(F.min(F.struct("seq", *rest)).alias("first")).select("edit_id", "first.*")
 
 
 def title_activity(edits: DataFrame) -> DataFrame:
@@ -32,16 +36,24 @@ def editor_days(edits: DataFrame) -> DataFrame:
 
 
 def report_days(titles: DataFrame, editors: DataFrame) -> DataFrame:
-    """The report from counts per title and from editor days, which tell each editor's ``first_day`` in the wiki."""
-    ranked = titles.withColumn("top", F.when(F.col("title").isNotNull(), F.struct((-F.col("edits")).alias("n"), "title")))
+    """The report from counts per title and from editor days, which tell each editor's ``first_day`` in the wiki.
+
+    The totals, one row per wiki and day, tell the most edits of any title;
+    only titles that reach them are then compared by name.
+    """
+    most = F.when(F.col("title").isNotNull(), F.col("edits")).otherwise(0).alias("most")
     present = editors.select("wiki", "day_start", F.lit(1).alias("editors"),
                              (F.col("day_start") == F.col("first_day")).cast("int").alias("new_editors"))
-    parts = ranked.drop("title").unionByName(present, allowMissingColumns=True)
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name)
-            for name in ("edits", "bot_edits", "editors", "new_editors", "bytes_added", "bytes_removed")]
-    return parts.groupBy("wiki", "day_start").agg(*sums, F.min("top").alias("top")).select(
-        "wiki", "day_start", "edits", "bot_edits", "editors", "new_editors", "bytes_added", "bytes_removed",
-        F.col("top.title").alias("top_title"), (-F.col("top.n")).alias("top_edits"))
+    parts = titles.withColumn("most", most).drop("title").unionByName(present, allowMissingColumns=True)
+    counts = ("edits", "bot_edits", "editors", "new_editors", "bytes_added", "bytes_removed")
+    days = parts.groupBy("wiki", "day_start").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts], F.max("most").alias("most")).alias("d")
+    named = titles.select("wiki", "day_start", "title", most).alias("t")
+    same = (F.col("t.wiki").eqNullSafe(F.col("d.wiki")) & (F.col("t.day_start") == F.col("d.day_start"))
+            & (F.col("t.most") == F.col("d.most")))
+    return named.join(F.broadcast(days), same).groupBy("d.wiki", "d.day_start", *counts, "d.most").agg(
+        F.min("title").alias("top_title")).select(
+        "wiki", "day_start", *counts, "top_title", F.nullif("most", F.lit(0)).alias("top_edits"))
 
 
 def daily_report(edits: DataFrame) -> DataFrame:
