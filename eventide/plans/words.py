@@ -17,6 +17,9 @@ from eventide.operators.scan import Running, range_buckets, running
 from eventide.operators.windows import sliding
 from eventide.sources.tables import read_table, spread
 
+# Lines that one task counts in sliding windows, where each word of a line counts several times.
+LINES_PER_TASK = 20_000
+
 # DuckDB form of the word split: full lower-casing (DuckDB's lower uses simple
 # case mapping, so the one multi-character mapping, U+0130 to "i" + U+0307, is
 # applied first), drop trailing separators, split on runs of characters outside
@@ -61,7 +64,7 @@ def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_word_counts(lines: DataFrame) -> DataFrame:
     """The windowed count itself; also runs on a streaming DataFrame of lines."""
-    tokens = spread(lines).select("ts", F.explode(whitespace_tokens(F.col("value"))).alias("word"))
+    tokens = spread(lines, LINES_PER_TASK).select("ts", F.explode(whitespace_tokens(F.col("value"))).alias("word"))
     return (tokens.groupBy(sliding("ts", "5 seconds", "1 second").alias("w"), "word")
             .agg(F.count(F.lit(1)).alias("count"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -122,7 +125,7 @@ FROM t WHERE word <> '' GROUP BY word
 def trending_words_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five words in every 1-hour window sliding by 15 minutes."""
     lines = read_table(spark, data_dir, "text_lines", "ts", "value")
-    words = spread(lines).select("ts", F.explode(word_tokens(F.col("value"), drop_empty=True)).alias("word"))
+    words = spread(lines, LINES_PER_TASK).select("ts", F.explode(word_tokens(F.col("value"), drop_empty=True)).alias("word"))
     counts = (words.groupBy(sliding("ts", "1 hour", "15 minutes").start.alias("window_start"), "word")
               .agg(F.count(F.lit(1)).alias("count")))
     rank = F.row_number().over(Window.partitionBy("window_start")

@@ -1,10 +1,14 @@
-"""Edit reports: odd rows, and how much one task holds."""
+"""Edit reports and sliding counts: odd rows, and how much one task holds."""
 
 import contextlib
 import datetime
 import random
 
+from pyspark.sql import functions as F
+
+from eventide.plans import words
 from eventide.plans.edit_reports import daily_report, first_arrivals
+from eventide.sources.tables import spread
 
 EDITS = "seq long, edit_id long, wiki string, title string, user string, byte_diff int, comment string"
 
@@ -63,3 +67,15 @@ def test_daily_report_sorts_no_totals(spark):
     with setting(spark, spark__sql__adaptive__enabled="false"):
         lines = plan_lines(daily_report(edits))
     assert not any("SortAggregate" in line and "sum(" in line for line in lines)
+
+
+def test_sliding_counts_bound_the_lines_of_a_task(spark, monkeypatch):
+    slots = spark.sparkContext.defaultParallelism
+    lines = spark.range(0, 40 * slots, 1, slots).select(
+        F.timestamp_seconds("id").alias("ts"), F.lit("b a").alias("value"))
+    assert spread(lines).rdd.getNumPartitions() == slots
+    assert spread(lines, 10).rdd.getNumPartitions() == 4 * slots
+    monkeypatch.setattr(words, "LINES_PER_TASK", 10)
+    counted = words.sliding_word_counts(lines)
+    assert any(f"RoundRobinPartitioning({4 * slots})" in line for line in plan_lines(counted))
+    assert counted.agg(F.sum("count")).first()[0] == 5 * 2 * 40 * slots
